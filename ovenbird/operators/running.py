@@ -24,6 +24,11 @@ class Measure(NamedTuple):
     value: Column | str
     aggregate: Callable[[Column | str], Column]
     combine: Callable[[Column, Column], Column]
+    last_row: int = Window.currentRow
+
+    def before(self) -> "Measure":
+        """The same measure without the current row."""
+        return self._replace(last_row=-1)
 
 
 def total(value: Column | str) -> Measure:
@@ -63,9 +68,10 @@ def _accumulate(
     blocked: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: dict[str, Measure]
 ) -> DataFrame:
     earlier_blocks = Window.partitionBy(*keys).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*keys, _BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
     summaries, carried, results = [], [], {}
-    for name, (value, aggregate, combine) in measures.items():
+    for name, (value, aggregate, combine, last_row) in measures.items():
+        so_far = in_block.rowsBetween(Window.unboundedPreceding, last_row)
         summaries.append(aggregate(value).alias(name))
         carried.append(aggregate(name).over(earlier_blocks).alias(name))
         results[name] = combine(F.col(f"_carried.{name}"), aggregate(value).over(so_far))

@@ -78,7 +78,17 @@ def only_if_ok(verdicts: DataFrame, *columns: str) -> DataFrame:
 
 def reject(verdicts: DataFrame, condition: Column, field: str, code: str) -> DataFrame:
     """Reject the requests that have passed so far and meet the condition."""
-    hit = is_ok() & condition
+    return _overrule(verdicts, is_ok() & condition, field, code)
+
+
+def reject_repeats(verdicts: DataFrame, target: str) -> DataFrame:
+    """For deletions: once a request has passed, all later ones for its ``target`` find nothing, whoever sends them."""
+    verdicts = materialize(verdicts)
+    gone = accepted(verdicts).groupBy(target).agg(F.min("seq").alias("_gone_at"))
+    return _overrule(lookup(verdicts, gone, target), F.expr("seq > _gone_at"), target, NOT_FOUND).drop("_gone_at")
+
+
+def _overrule(verdicts: DataFrame, hit: Column, field: str, code: str) -> DataFrame:
     error = F.array(F.struct(F.lit(field).alias("field"), F.lit(code).alias("code")))
     return verdicts.withColumns(
         {
@@ -115,6 +125,12 @@ def check_unique(
     return judged.select(verdicts.columns)
 
 
+def together(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The verdicts on two kinds of request, with the columns that both have."""
+    shared = [column for column in first.columns if column in second.columns]
+    return first.select(shared).union(second.select(shared))
+
+
 def quarantine(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rejected requests as they came in, with their outcome and errors."""
     return requests.join(verdicts.where(~is_ok()).select("seq", "outcome", "errors"), "seq")

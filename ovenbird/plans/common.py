@@ -5,9 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ovenbird.functions.dates import Moment, to_datetime
+from ovenbird.operators.ledger import post_entries
+from ovenbird.operators.recipes import recipe_lines
 from ovenbird.operators.verdicts import of_kind, quarantine
-from ovenbird.schemas import REQUESTS
-from ovenbird.sources.snapshots import Snapshot, Write, append
+from ovenbird.schemas import LEDGER, REQUESTS
+from ovenbird.sources.snapshots import Snapshot, Write, append, replace
 
 QUARANTINE = "quarantine"
 
@@ -26,6 +29,27 @@ def report(rows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def counting_lines(tables: Snapshot) -> DataFrame:
+    """The recipe lines of active ingredients, with those ingredients' details."""
+    return recipe_lines(tables["receta_ingredientes"], tables["ingredientes"])
+
+
+def ledger_around(tables: Snapshot, start: Moment | None, end: Moment | None) -> DataFrame:
+    """The ledger, without the month folders that lie wholly outside a period."""
+    months = F.lit(True)
+    if start:
+        months &= F.col("month") >= to_datetime(start).isoformat()[:7]
+    if end:
+        months &= F.col("month") <= to_datetime(end).isoformat()[:7]
+    return tables.read(LEDGER, months)
+
+
+def stock_writes(tables: Snapshot, stock: DataFrame, entries: DataFrame) -> dict[str, Write]:
+    """The writes that replace the stock and post the ledger entries that explain the change."""
+    posted = post_entries(entries, tables[LEDGER])
+    return {"stock": replace(stock), LEDGER: append(posted, month_from="fecha_movimiento")}
+
+
 def logged(tables: Snapshot, *operations: str) -> DataFrame:
     """All logged requests for these operations."""
     return of_kind(tables[REQUESTS], *operations)

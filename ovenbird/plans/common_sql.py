@@ -49,3 +49,42 @@ def failed_fields(**rules: str) -> str:
     """The names of the rules that do not hold, joined by commas."""
     names = ", ".join(f"CASE WHEN ({rule}) IS NOT TRUE THEN '{name}' END" for name, rule in rules.items())
     return f"concat_ws(',', {names})"
+
+
+def text(name: str) -> str:
+    """A field of the request's body, trimmed."""
+    return trim(field(name))
+
+
+def quantity(value: str) -> str:
+    """A quantity to 3 places; null if it is junk or above what the stock can hold."""
+    rounded = number(value, "DECIMAL(18,3)")
+    return f"(CASE WHEN {rounded} <= 99999999.99 THEN {rounded} END)"
+
+
+def next_id(table: str, order: str, column: str = "id") -> str:
+    """Ids that count on from a table's highest."""
+    return f"(SELECT coalesce(max({column}), 0) FROM {table}) + row_number() OVER (ORDER BY {order})"
+
+
+def edited(columns: str, old: str = "t", new: str = "w") -> str:
+    """These space-separated columns from the winning request ``new`` where there is one, else from ``old``."""
+    return ", ".join(f"IF({new}.seq IS NULL, {old}.{name}, {new}.{name}) AS {name}" for name in columns.split())
+
+
+def doubles(columns: str) -> str:
+    """These space-separated decimal columns as doubles, under their own names."""
+    return ", ".join(f"{double(name)} AS {name}" for name in columns.split())
+
+
+ORDER_STATUSES = "('pendiente', 'preparando', 'en_camino', 'entregado', 'cancelado')"
+
+# The first line of each order.
+HEADS = "heads AS (SELECT * FROM ordenes QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY line_no) = 1)"
+
+BALANCES = "balances AS (SELECT ingrediente_id, sum(cantidad_disponible) AS balance FROM stock GROUP BY 1)"
+
+# The recipe lines of active ingredients.
+COUNTING = """counting AS (
+    SELECT l.*, i.nombre AS ingrediente, unidad_medida, costo_unitario
+    FROM receta_ingredientes l JOIN ingredientes i ON i.id = l.ingrediente_id AND i.activo)"""

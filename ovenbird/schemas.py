@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 
 AMOUNT = "decimal(10,2)"
 
+# Quantities that add up are kept wider than the services keep them, so that valid receipts cannot overflow.
+QUANTITY = "decimal(18,2)"
+
 LEDGER = "movimientos_inventario"
 REQUESTS = "solicitudes"
 
@@ -49,12 +52,12 @@ TABLES = {
         "proveedor": "string",
         "activo": "boolean",
         "fecha_creacion": "timestamp_ntz",
-        "stock_actual": "int",
+        "stock_actual": "bigint",
     },
     "stock": {
         "id": "bigint",
         "ingrediente_id": "bigint",
-        "cantidad_disponible": AMOUNT,
+        "cantidad_disponible": QUANTITY,
         "min_threshold": AMOUNT,
         "lote": "string",
         "fecha_vencimiento": "date",
@@ -81,7 +84,7 @@ TABLES = {
         "ingrediente_id": "bigint",
         "tipo_movimiento": "string",
         "motivo": "string",
-        "cantidad": AMOUNT,
+        "cantidad": QUANTITY,
         "referencia": "string",
         "usuario": "string",
         "fecha_movimiento": "timestamp_ntz",

@@ -34,13 +34,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_roots[application]}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the stored copy, in session ``spark`` if one is given.
 
-    A written table cuts the lineage as a checkpoint does. Its readers also get column pruning, and the
-    planner gets its true size when it chooses between join strategies.
+    A written table cuts the lineage as a checkpoint does. Its readers also get column pruning, and folder pruning
+    on ``split_by``, and the planner gets its true size when it chooses between join strategies.
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)
