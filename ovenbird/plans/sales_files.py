@@ -13,7 +13,7 @@ from ovenbird.sources.snapshots import Snapshot, replace
 
 log = logging.getLogger(__name__)
 
-_KPI_INPUTS = (
+KPI_INPUTS = (
     "order_id",
     "pizza_name",
     "pizza_category",
@@ -35,7 +35,7 @@ def run_sales_etl(
     marker file, keeps whatever KPIs were published before and returns no rows.
     """
     export = exports.read_sales_csv(spark, data_path, multiline=multiline)
-    lines = materialize(sales.clean_sales(export, month_first).select(*_KPI_INPUTS))
+    lines = materialize(sales.clean_sales(export, month_first).select(*KPI_INPUTS))
     counts = sales.row_quality_counts(lines).first()
     log.info("%s: total_rows=%d valid_rows=%d", data_path, counts.total_rows, counts.valid_rows)
     tables = kpis.all_kpis(sales.valid_sales(lines))

@@ -41,6 +41,7 @@ class Write:
     rows: DataFrame
     keeps_old_rows: bool
     key: Sequence[str] = ()
+    removed: Column | bool = False
     month_from: str | None = None
     format: str = "parquet"
 
@@ -57,7 +58,7 @@ def append(rows: DataFrame, month_from: str | None = None) -> Write:
 
 def merge(rows: DataFrame, *key: str, removed: Column | bool = False) -> Write:
     """Each row takes the place of the stored row with its key, or removes it where ``removed`` holds."""
-    return Write(rows.withColumn(_REMOVED, F.lit(removed)), keeps_old_rows=True, key=key)
+    return Write(rows, keeps_old_rows=True, key=key, removed=removed)
 
 
 @dataclass(frozen=True)
@@ -99,8 +100,8 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(name)
 
-    def read(self, name: str, months: Column | None = None) -> DataFrame:
-        """A table's current rows.
+    def read(self, name: str, months: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """A table's current rows, or only those that agree with some row of ``keys`` in all its columns.
 
         ``months``, a condition on ``month`` (yyyy-MM), skips the other months' folders where the table is split
         by month. It only saves work: rows of other months may still be returned.
@@ -114,6 +115,8 @@ class Snapshot:
             monthly = reader.load(list(stored.monthly_folders))
             scans.append((monthly if months is None else monthly.where(months)).drop("month"))
         rows = reduce(DataFrame.unionByName, scans)
+        if keys is not None:
+            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
         if not stored.key:
             return rows
         current = _newest(rows, stored.key) if len(stored.folders) > 1 else rows
@@ -167,7 +170,7 @@ class Snapshot:
         rows = schemas.conform(write.rows, name) if name in schemas.TABLES else write.rows
         old = self.tables.get(name) if write.keeps_old_rows else None
         if write.key:
-            rows = rows.withColumn(_VERSION, F.lit(self.version + 1))
+            rows = rows.withColumns({_REMOVED: F.lit(write.removed), _VERSION: F.lit(self.version + 1)})
             if old and len(old.folders) >= MAX_MERGE_FOLDERS:
                 current = self.read(name).withColumns({_REMOVED: F.lit(False), _VERSION: F.lit(self.version)})
                 rows, old = _newest(rows.unionByName(current), write.key), None
