@@ -28,13 +28,11 @@ def export_date(text: Column, month_first: bool = False) -> Column:
     A date with slashes is read day first unless only the other order is possible, so 1/2/2024 is in
     February and 1/13/2024 in January. ``month_first`` reverses that preference.
     """
-    first = F.substring_index(text, "/", 1).try_cast("int")
-    second = F.substring_index(F.substring_index(text, "/", 2), "/", -1).try_cast("int")
-    preferred, other = (first, second) if month_first else (second, first)
-    month_day = F.when(preferred <= 12, F.concat_ws("-", preferred, other)).otherwise(
-        F.concat_ws("-", other, preferred)
-    )
-    reordered = F.concat_ws("-", F.substring_index(text, "/", -1), month_day)
+    first, year = F.substring_index(text, "/", 1), F.substring(text, -4, 4)
+    second = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    month, day = (first, second) if month_first else (second, first)
+    reordered = F.when(month.try_cast("int") <= 12, F.concat_ws("-", year, month, day))
+    reordered = reordered.otherwise(F.concat_ws("-", year, day, month))
     return F.when(text.rlike(ISO_DATE), text).when(text.rlike(SLASH_DATE), reordered).try_cast("date")
 
 
@@ -49,6 +47,11 @@ def at_time(day: Column, time_text: Column) -> Column:
     return F.concat(day.cast("string"), F.lit(" "), time_text).try_cast("timestamp_ntz")
 
 
+def hour_on(day: Column, time_text: Column) -> Column:
+    """The hour of :func:`at_time`, without the cost of building the timestamp."""
+    return F.when(F.isnotnull(day), F.substring_index(time_text, ":", 1).cast("int"))
+
+
 def written_date(text: Column) -> Column:
     """The date as written in an ISO date or date-time, whatever its offset; null if it is not real."""
     return F.when(text.rlike(ISO_DATE_TIME), F.substring(text, 1, 10).try_cast("date"))

@@ -44,11 +44,18 @@ def repeated_keys(rows: DataFrame, table: str) -> DataFrame:
     return repeats.select(F.lit(table).alias("table_name"), "id", "first_id", "copies")
 
 
+def _with_lookalikes(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose hash of these columns is not unique. The rest need neither their text folded nor shuffled."""
+    hashed = rows.withColumn("digest", F.xxhash64(*columns))
+    return lookup(hashed, hashed.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
+
+
 def audit_duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The repeated logical keys of all tables. Retired recipes and couriers without an email have none."""
     keyed_rows = {name: tables[name] for name in LOGICAL_KEYS}
     keyed_rows["recetas"] = keyed_rows["recetas"].where("activa")
     keyed_rows["repartidores"] = keyed_rows["repartidores"].where(trim("correo") != "")
+    keyed_rows[LEDGER] = _with_lookalikes(keyed_rows[LEDGER], "ingrediente_id", "cantidad", "fecha_movimiento")
     return reduce(DataFrame.union, (repeated_keys(rows, name) for name, rows in keyed_rows.items()))
 
 

@@ -95,7 +95,7 @@ def default_order_lines(requests: DataFrame) -> DataFrame:
 
 def normalize_order_lines(requests: DataFrame) -> DataFrame:
     """The complete lines of :func:`default_order_lines`, with the size also as tickets print it."""
-    lines = default_order_lines(requests).where("complete").drop("body", "complete")
+    lines = default_order_lines(requests).where("complete").drop("body", "cuerpo", "complete")
     return lines.withColumn("size_label", size_label(F.col("pizza_size")))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.functions.dates import at_time, export_date, export_time
+from ovenbird.functions.dates import at_time, export_date, export_time, hour_on
 from ovenbird.functions.evaluation import computed_once
 from ovenbird.functions.numbers import to_number, to_truncated_int
 from ovenbird.functions.text import non_empty
@@ -26,11 +26,10 @@ def type_measures(sales: DataFrame) -> DataFrame:
 
 def parse_order_time(sales: DataFrame, month_first: bool = False) -> DataFrame:
     """Add ``order_date_std``, ``order_ts`` and ``order_hour``. A good date with a bad time means midnight."""
-    date_text = F.col("order_date")
-    return (
-        sales.withColumn("order_date_std", computed_once(export_date(date_text, month_first)))
-        .withColumn("order_ts", at_time(F.col("order_date_std"), export_time(date_text, F.col("order_time"))))
-        .withColumn("order_hour", F.hour("order_ts"))
+    time = export_time(F.col("order_date"), F.col("order_time"))
+    dated = sales.withColumn("order_date_std", computed_once(export_date(F.col("order_date"), month_first)))
+    return dated.withColumns(
+        {"order_ts": at_time(F.col("order_date_std"), time), "order_hour": hour_on(F.col("order_date_std"), time)}
     )
 
 
@@ -74,4 +73,4 @@ def merge_corrections(export: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     current = merged.select("order_details_id", "winner.content.*", "winner.archivo", "copies", "corrected")
-    return current, export.where(~has_id)
+    return current, export.where(~has_id).select(*EXPORT_COLUMNS, "archivo")

@@ -1,5 +1,7 @@
 """Deeper cuts of the valid sales lines: subtotals, trends, toppings and mergeable estimates."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +24,31 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     """Sales, units and distinct orders by month, category and size, with every subtotal.
 
     ``level`` adds 4, 2 and 1 for month, category and size left out, which tells a subtotal from a null label.
+    A distinct count over a cube would shuffle every line eight times. Orders that touch the same cells count alike
+    at every level, so only one order of each such pattern is expanded, with the number that it stands for.
     """
-    cube = lines.withColumn("month", month_of("order_date_std")).cube("month", "pizza_category", "pizza_size")
-    return cube.agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.round(F.sum("amount"), 2).alias("sales"),
-        F.sum("quantity_i").alias("qty"),
-        F.count_distinct("order_id").alias("orders"),
+    dimensions = ["month", "pizza_category", "pizza_size"]
+    sums = [F.sum(name).alias(name) for name in ("amount", "quantity_i")]
+    cells = materialize(lines.withColumn("month", month_of("order_date_std")).groupBy("order_id", *dimensions).agg(*sums))
+    patterns = (
+        cells.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*dimensions))).alias("cells"))
+        .groupBy("cells")
+        .agg(F.count("*").alias("orders"), F.min("order_id").alias("pattern"))
+        .select("pattern", "orders", F.inline("cells"))
+    )
+    levels = [["pattern", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
+    return (
+        patterns.unionByName(cells.groupBy(dimensions).agg(*sums), allowMissingColumns=True)
+        .groupingSets(levels, "pattern", *dimensions)
+        .agg(F.grouping_id().cast("int").alias("level"), *sums, F.max("orders").alias("orders"))
+        .groupBy("level", *dimensions)
+        .agg(
+            F.round(F.sum("amount"), 2).alias("sales"),
+            F.sum("quantity_i").alias("qty"),
+            F.zeroifnull(F.sum("orders")).alias("orders"),
+        )
     )
 
 

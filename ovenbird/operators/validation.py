@@ -243,7 +243,7 @@ def check_order_columns(lines: DataFrame) -> DataFrame:
 def validate_order_patches(requests: DataFrame) -> DataFrame:
     """Sparse patches and status changes of an order. ``patch`` maps the fields that a request names to their values."""
     only_status = F.create_map(F.lit("estado"), sent("estado"))
-    patch = F.when(F.col("operacion") == "order.status", only_status).otherwise(F.col("body"))
+    patch = F.when(F.col("operacion") == "order.status", only_status).otherwise(json_fields("cuerpo"))
 
     def unset_or_in(field: str, allowed: tuple[str, ...]) -> Column:
         return F.expr(f"map_contains_key(patch, '{field}') IS NOT TRUE") | F.col("patch")[field].isin(*allowed)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.evaluation import computed_once
 from ovenbird.operators.joins import lookup, mark_found
+from ovenbird.schemas import BODY_FIELDS
 from ovenbird.sources.scratch import materialize
 
 OK = "OK"
@@ -37,20 +38,22 @@ def json_fields(text: Column | str) -> Column:
 
 
 def with_body(requests: DataFrame) -> DataFrame:
-    """Replace ``cuerpo`` by its parsed form, ``body``, which :func:`sent` reads."""
-    return requests.withColumn("body", computed_once(json_fields("cuerpo"))).drop("cuerpo")
+    """Add ``body``, the parsed form of ``cuerpo`` that :func:`sent` reads. It is null unless that is a whole JSON object."""
+    schema = ", ".join(f"{field} string" for field in (*BODY_FIELDS, "unreadable"))
+    parsed = F.from_json("cuerpo", schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"})
+    return requests.withColumn("body", computed_once(parsed)).withColumn("body", F.expr("IF(body.unreadable IS NULL, body, NULL)"))
 
 
 def sent(field: str) -> Column:
     """A field of the body as text; null if it is absent or JSON null."""
-    return F.try_element_at("body", F.lit(field))
+    return F.col(f"body.{field}")
 
 
 def flag(rows: DataFrame, codes: Mapping[str, Column]) -> DataFrame:
     """Start the verdicts from each field's error code, null where it passes. Any error makes a row INVALID."""
     found = F.array(*(F.struct(F.lit(name).alias("field"), code.alias("code")) for name, code in codes.items()))
     flagged = rows.withColumn("errors", F.filter(found, lambda error: F.isnotnull(error["code"])))
-    return flagged.withColumn("outcome", F.when(F.size("errors") == 0, OK).otherwise(INVALID)).drop("body")
+    return flagged.withColumn("outcome", F.when(F.size("errors") == 0, OK).otherwise(INVALID)).drop("body", "cuerpo")
 
 
 def require(rows: DataFrame, **rules: Column) -> DataFrame:

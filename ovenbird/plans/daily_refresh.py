@@ -42,9 +42,7 @@ def daily_changes(state: Snapshot, lines: DataFrame, load: int) -> dict[str, Wri
     if DAILY in state:
         counted = state.read(COUNTED_ORDERS, months=months_in(tickets, "order_date_std"))
         new_orders = materialize(new_orders.join(counted, ticket_key, "left_anti"))
-        parts = parts.unionByName(state[DAILY], allowMissingColumns=True).join(
-            tickets.select("order_date_std").distinct(), "order_date_std", "left_semi"
-        )
+        parts = parts.unionByName(state.read(DAILY, keys=tickets.select("order_date_std")), allowMissingColumns=True)
     parts = parts.unionByName(new_orders.selectExpr("order_date_std", "1L AS orders"), allowMissingColumns=True)
     days = parts.groupBy("order_date_std").agg(
         F.sum("amount").alias("amount"),
@@ -52,7 +50,8 @@ def daily_changes(state: Snapshot, lines: DataFrame, load: int) -> dict[str, Wri
         F.zeroifnull(F.sum("orders")).alias("orders"),
         F.max("last_load").alias("last_load"),
     )
+    by_month = new_orders.withColumn("first_day", F.trunc("order_date_std", "month")).hint("rebalance", "first_day")
     return {
         DAILY: merge(kpis.with_daily_ratios(days), "order_date_std"),
-        COUNTED_ORDERS: append(new_orders, month_from="order_date_std"),
+        COUNTED_ORDERS: append(by_month.drop("first_day"), month_from="order_date_std"),
     }

@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.operators import baskets, kpis, sales, sales_analysis
 from ovenbird.plans.common import report
-from ovenbird.sources.scratch import materialize
+from ovenbird.session import on_all_cores
 from ovenbird.sources.snapshots import Snapshot, append, replace
 
 
+def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored sales lines, typed, with exact money."""
+    return sales.clean_sales(on_all_cores(Snapshot.open(spark, data_dir)["ventas"], "order_date"))
+
+
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales lines that have a time and an amount, with exact money."""
-    return sales.valid_sales(sales.clean_sales(Snapshot.open(spark, data_dir)["ventas"]))
+    """The cleaned sales lines that have a time and an amount."""
+    return sales.valid_sales(cleaned_lines(spark, data_dir))
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line with typed numbers, a timestamp and an amount, and whether it is usable."""
-    lines = sales.clean_sales(Snapshot.open(spark, data_dir)["ventas"])
+    lines = cleaned_lines(spark, data_dir)
     measures = ("quantity_i", "unit_price_f", "total_price_f", "amount")
     return report(lines, *sales.LABELS, *measures, "order_ts", "order_date_std", "order_hour", "valid")
 
 
 def row_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many export lines there are, and how many of them reach the KPIs."""
-    return sales.row_quality_counts(sales.clean_sales(Snapshot.open(spark, data_dir)["ventas"]))
+    return sales.row_quality_counts(cleaned_lines(spark, data_dir))
 
 
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +62,16 @@ def merge_sales_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     tables = Snapshot.open(spark, data_dir)
     current, without_id = sales.merge_corrections(tables["ventas"])
-    current = materialize(current)
-    tables.publish(out_dir, "merge_sales_corrections", {"ventas": replace(current), "sales_quarantine": append(without_id)})
+    writes = {"ventas": replace(current, extra=("copies", "corrected")), "sales_quarantine": append(without_id)}
+    merged = tables.publish(out_dir, "merge_sales_corrections", writes)["ventas"]
     return report(
-        current, "order_details_id", "order_id", "pizza_id", "quantity", "total_price", "archivo", "copies", "corrected"
+        merged, "order_details_id", "order_id", "pizza_id", "quantity", "total_price", "archivo", "copies", "corrected"
     )
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units and orders by month, category and size, with every subtotal."""
-    cube = sales_analysis.sales_cube(valid_lines(spark, data_dir))
-    return report(cube, "level", "month", "pizza_category", "pizza_size", "sales", "qty", "orders")
+    return report(sales_analysis.sales_cube(valid_lines(spark, data_dir)))
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:

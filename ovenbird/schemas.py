@@ -4,6 +4,8 @@ Column names and status values are in Spanish because the tills and services tha
 Back-office timestamps hold UTC; sales times are the wall clock of the shop.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 AMOUNT = "decimal(10,2)"
@@ -151,6 +153,16 @@ TABLES = {
     },
 }
 
+# The fields that the JSON body of a request may have, whatever its operation.
+BODY_FIELDS = (
+    *("nombre", "unidad_medida", "costo_unitario", "alergenos", "vida_util", "proveedor"),
+    *("cantidad_disponible", "min_threshold", "lote", "fecha_vencimiento"),
+    *("tipo_movimiento", "motivo", "cantidad", "referencia", "usuario"),
+    *("tipo_pizza", "tamano", "precio_base", "tolerancia_merma", "ingredientes"),
+    *("line_no", "pizza_id", "pizza_name", "pizza_size", "pizza_category", "quantity", "unit_price", "total_price"),
+    *("modo_entrega", "orden_direccion", "estado", "nuevoEstado", "correo", "telefono", "email", "rol"),
+)
+
 # The operational tables, parents before their children.
 PRIMARY_KEYS = {
     "ingredientes": ("id",),
@@ -171,9 +183,10 @@ def ddl(table: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in TABLES[table].items())
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Exactly the declared columns of ``table``, in order and type. A missing column is an error."""
+def conform(rows: DataFrame, table: str, extra: Sequence[str] = ()) -> DataFrame:
+    """The declared columns of ``table`` in order and type, then the ``extra`` ones. A missing column is an error."""
     missing = [column for column in TABLES[table] if column not in rows.columns]
     if missing:
         raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
-    return rows.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[table].items()))
+    declared = [f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[table].items()]
+    return rows.selectExpr(*declared, *extra)

@@ -1,11 +1,11 @@
-"""Session defaults, and running independent Spark actions side by side."""
+"""Session defaults, and keeping the cluster busy when single steps are too small to do so."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these. Master, memory and shuffle width belong to the cluster's own configuration.
 DEFAULTS = {
@@ -14,6 +14,9 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -28,3 +31,9 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Any]])
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(act)) for name, act in actions.items()}
         return {name: future.result() for name, future in running.items()}
+
+
+def on_all_cores(scan: DataFrame, by: str) -> DataFrame:
+    """Spread a scan that has far fewer splits than there are cores, ahead of costly parsing. A large scan is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, by) if scan.rdd.getNumPartitions() * 4 <= cores else scan

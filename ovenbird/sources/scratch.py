@@ -42,5 +42,5 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, split_by: st
     """
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path, partitionBy=split_by)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path, partitionBy=split_by)
     return spark.read.schema(rows.schema).parquet(path)

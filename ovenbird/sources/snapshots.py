@@ -44,11 +44,15 @@ class Write:
     removed: Column | bool = False
     month_from: str | None = None
     format: str = "parquet"
+    extra: Sequence[str] = ()
 
 
-def replace(rows: DataFrame, month_from: str | None = None, format: str = "parquet") -> Write:
-    """These rows become the table, in one folder per month of the column ``month_from`` if that is given."""
-    return Write(rows, keeps_old_rows=False, month_from=month_from, format=format)
+def replace(rows: DataFrame, month_from: str | None = None, format: str = "parquet", extra: Sequence[str] = ()) -> Write:
+    """These rows become the table, in one folder per month of the column ``month_from`` if that is given.
+
+    A table with a declared schema is stored with just those columns, and any that are named in ``extra``.
+    """
+    return Write(rows, keeps_old_rows=False, month_from=month_from, format=format, extra=extra)
 
 
 def append(rows: DataFrame, month_from: str | None = None) -> Write:
@@ -167,7 +171,7 @@ class Snapshot:
         return Snapshot(self.spark, folder, tables, notes, self.version + 1, origin)
 
     def _store(self, name: str, write: Write, path: str) -> StoredTable:
-        rows = schemas.conform(write.rows, name) if name in schemas.TABLES else write.rows
+        rows = schemas.conform(write.rows, name, write.extra) if name in schemas.TABLES else write.rows
         old = self.tables.get(name) if write.keeps_old_rows else None
         if write.key:
             rows = rows.withColumns({_REMOVED: F.lit(write.removed), _VERSION: F.lit(self.version + 1)})
@@ -176,7 +180,7 @@ class Snapshot:
                 rows, old = _newest(rows.unionByName(current), write.key), None
         folders, monthly = (list(old.folders), list(old.monthly_folders)) if old else ([], [])
         if write.month_from:
-            by_month = rows.withColumn("month", month_or_unknown(write.month_from)).hint("rebalance", "month")
+            by_month = rows.withColumn("month", month_or_unknown(write.month_from))
             by_month.write.partitionBy("month").format(write.format).save(path)
             monthly.append(path)
         else:

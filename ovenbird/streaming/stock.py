@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import month_or_unknown
 from ovenbird.operators import stock_changes
-from ovenbird.operators.joins import mark_found
 from ovenbird.operators.ledger import flow_totals
 from ovenbird.operators.stock_changes import COUNTED, LOT_KEY
 from ovenbird.operators.validation import validate_stock
 from ovenbird.operators.verdicts import accepted, of_kind, quarantine
 from ovenbird.plans.common import QUARANTINE, report
-from ovenbird.schemas import LEDGER, REQUESTS
+from ovenbird.schemas import LEDGER, REQUESTS, TABLES
 from ovenbird.sources.scratch import materialize
 from ovenbird.sources.snapshots import Snapshot, Write, append, merge, months_in
 from ovenbird.streaming.runner import Pace, arrivals, keep_current
@@ -66,15 +65,19 @@ def stream_ledger_totals(spark: SparkSession, data_dir: str, out_dir: str, pace:
     The archive itself tells which entries are known, and only the months that a batch touches are read from it.
     """
     key = ["ingrediente_id", "month"]
-
-    def entries(rows: DataFrame) -> DataFrame:
-        return rows.select(F.struct(*rows.drop("id").columns).alias("entry"))
+    content = [column for column in TABLES[LEDGER] if column != "id"]
+    digest = F.xxhash64(*content).alias("digest")
 
     def step(state: Snapshot, batch: DataFrame) -> dict[str, Write]:
-        archived = state.read(LEDGER, months_in(batch, "fecha_movimiento")) if LEDGER in state else batch.limit(0)
-        posted = mark_found(entries(batch).groupBy("entry").count(), entries(archived).distinct(), "entry", "known")
+        posted = batch.selectExpr(*content, "1 AS arrived")
+        if LEDGER in state:
+            archived = state.read(LEDGER, months_in(batch, "fecha_movimiento")).select("*", digest)
+            lookalikes = archived.join(batch.select(digest).distinct(), "digest", "left_semi")
+            posted = posted.union(lookalikes.selectExpr(*content, "0 AS arrived"))
         totals = (
-            posted.selectExpr("entry.*", "count", "IF(known, 0, 1) AS fresh")
+            posted.groupBy(content)
+            .agg(F.sum("arrived").alias("count"), F.min("arrived").alias("fresh"))
+            .where("count > 0")
             .withColumns({"month": month_or_unknown("fecha_movimiento"), "cantidad": F.expr("cantidad * fresh")})
             .groupBy(key)
             .agg(
