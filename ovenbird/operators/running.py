@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ovenbird.sources.scratch import materialize
 
-# One block of the request log spans 2 ** 15 arrival numbers.
-ARRIVAL_BLOCK_BITS = 15
+# A block of the request log spans about a million arrival numbers. That bounds the requests in a window, and a key
+# has at most one summary per block: ten million for a log whose numbers span 10 ** 13.
+ARRIVAL_BLOCK_BITS = 20
 
 _BLOCK = "_block"
 

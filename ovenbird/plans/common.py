@@ -1,15 +1,17 @@
-"""What all batch jobs share: the shape of a report, and how handled requests are committed."""
+"""What all batch jobs share: common inputs, the shape of a report, and how handled requests are committed."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import Moment, to_datetime
 from ovenbird.operators.ledger import post_entries
 from ovenbird.operators.recipes import recipe_lines
+from ovenbird.operators.sales import clean_sales, valid_sales
 from ovenbird.operators.verdicts import of_kind, quarantine
 from ovenbird.schemas import LEDGER, REQUESTS
+from ovenbird.session import on_all_cores
 from ovenbird.sources.snapshots import Snapshot, Write, append, replace
 
 QUARANTINE = "quarantine"
@@ -29,6 +31,16 @@ def report(rows: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stored sales lines, typed, with exact money."""
+    return clean_sales(on_all_cores(Snapshot.open(spark, data_dir)["ventas"], "order_date"))
+
+
+def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned sales lines that have a time and an amount."""
+    return valid_sales(cleaned_lines(spark, data_dir))
+
+
 def counting_lines(tables: Snapshot) -> DataFrame:
     """The recipe lines of active ingredients, with those ingredients' details."""
     return recipe_lines(tables["receta_ingredientes"], tables["ingredientes"])

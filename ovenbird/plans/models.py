@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.functions.dates import Moment
 from ovenbird.models import cancellations, categories, customers, forecasts
-from ovenbird.plans.common import DEFAULT_AS_OF, report
-from ovenbird.plans.sales import valid_lines
+from ovenbird.plans.common import DEFAULT_AS_OF, report, valid_lines
 from ovenbird.schemas import LEDGER
 from ovenbird.sources.snapshots import Snapshot
 

@@ -3,21 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.operators import baskets, kpis, sales, sales_analysis
-from ovenbird.plans.common import report
-from ovenbird.session import on_all_cores
+from ovenbird.plans.common import cleaned_lines, report, valid_lines
 from ovenbird.sources.snapshots import Snapshot, append, replace
 
 
-def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stored sales lines, typed, with exact money."""
-    return sales.clean_sales(on_all_cores(Snapshot.open(spark, data_dir)["ventas"], "order_date"))
-
-
-def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sales lines that have a time and an amount."""
-    return sales.valid_sales(cleaned_lines(spark, data_dir))
-
-
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line with typed numbers, a timestamp and an amount, and whether it is usable."""
     lines = cleaned_lines(spark, data_dir)
