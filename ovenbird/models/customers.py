@@ -55,10 +55,10 @@ def segment_customers(orders: DataFrame, as_of: Moment, segments: int = 5) -> Da
         "spend": F.sum("total_price"),
     }
     customers = materialize(purchases(orders).groupBy("customer").agg(*(value.alias(name) for name, value in measures.items())))
-    if customers.isEmpty():
+    logs = {f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in measures}
+    if customers.select(*logs.values()).distinct().limit(2).count() < 2:
         return customers.withColumn("segment", F.lit(0))
 
-    logs = {f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in measures}
     points = VectorAssembler(inputCols=list(logs), outputCol="point").transform(customers.withColumns(logs))
     points = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points).transform(points)
     starts = {

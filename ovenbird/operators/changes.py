@@ -58,18 +58,22 @@ def set_status(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return replace_rows(table, changes, key, ["estado"])
 
 
-def patch_rows(table: DataFrame, patches: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def patch_rows(
+    table: DataFrame, patches: DataFrame, key: str, columns: Sequence[str], written_at: str | None = None
+) -> DataFrame:
     """Set only the columns that the map ``patch`` names, the last write winning per column.
 
-    An explicit null clears a column. Adds ``last_seq``, the last patch that set anything, or null.
+    An explicit null clears a column. If the table's column ``written_at`` holds the ``seq`` that last wrote a whole
+    row, earlier patches pass that row by. Adds ``last_seq``, the key's last patch that set anything, or null.
     """
+    applies = f"> {written_at}" if written_at else "IS NOT NULL"
     last_writes = [
         F.expr(f"max(IF(map_contains_key(patch, '{column}'), struct(seq, patch['{column}'] AS value), NULL))")
         for column in columns
     ]
     latest = patches.groupBy(key).agg(F.array(*last_writes).alias("_writes"))
     values = {
-        column: F.expr(f"IF(_writes[{place}] IS NULL, {column}, _writes[{place}].value)")
+        column: F.expr(f"IF(_writes[{place}].seq {applies}, _writes[{place}].value, {column})")
         for place, column in enumerate(columns)
     }
     return lookup(table, latest, key).withColumns({**values, "last_seq": F.array_max("_writes.seq")}).drop("_writes")
@@ -92,6 +96,6 @@ def soft_delete(table: DataFrame, ids: DataFrame, active: str) -> DataFrame:
     return marked.withColumn(active, F.col(active) & ~F.col("_retired")).drop("_retired")
 
 
-def delete_rows(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+def delete_rows(table: DataFrame, keys: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """The table without the rows whose key is listed."""
     return lookup(table, keys.select(key).distinct(), key, "left_anti")

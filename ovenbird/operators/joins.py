@@ -1,6 +1,7 @@
-"""Joins that hold up when one key has a large share of the rows."""
+"""Combining frames, with joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,3 +23,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 def mark_found(rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag: str = "found") -> DataFrame:
     """``rows`` with the columns of their row in ``table``, and a flag that tells whether there is one."""
     return lookup(rows, table.withColumn(flag, F.lit(True)), on).withColumn(flag, F.isnotnull(flag))
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, with null in the columns that a frame lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

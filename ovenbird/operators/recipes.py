@@ -130,13 +130,16 @@ def check_recipe_stock(requests: DataFrame, recipes: DataFrame, lines: DataFrame
     return lookup(only_if_ok(verdicts, "cantidad"), answers, question)
 
 
+def searchable(recipes: DataFrame) -> DataFrame:
+    """Add the ``text`` in which a search looks, and the ``rank`` that decides between several matches."""
+    return recipes.withColumns({"text": F.lower("nombre"), "rank": F.struct(*_catalog_order(), "nombre")})
+
+
 def match_recipe_name(rows: DataFrame, term: Column, recipes: DataFrame) -> DataFrame:
     """Add ``match``: id and name of the first active recipe whose name contains ``term``, ignoring case, or null."""
-    names = active_recipes(recipes).select(
-        F.lower("nombre").alias("text"), F.struct(*_catalog_order(), "nombre").alias("rank")
-    )
     probes = rows.withColumn("term", F.lower(term))
-    best = best_containing(probes, names).selectExpr("term", "struct(rank.receta_id, rank.nombre) AS match")
+    best = best_containing(probes, searchable(active_recipes(recipes)))
+    best = best.selectExpr("term", "struct(rank.receta_id, rank.nombre) AS match")
     return lookup(probes, best, "term").drop("term")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ovenbird import schemas
 from ovenbird.functions.dates import written_date
 from ovenbird.functions.numbers import to_number, to_whole
-from ovenbird.functions.text import non_empty, or_default, trim, trim_lower
+from ovenbird.functions.text import fold, non_empty, or_default, trim, trim_fold, trim_lower
 from ovenbird.operators.verdicts import STRICT_JSON, flag, json_fields, of_kind, require, sent, with_body
 
 MAX_AMOUNT = Decimal("99999999.99")
@@ -271,6 +271,29 @@ def validate_users(requests: DataFrame) -> DataFrame:
     )
 
 
+def validate_user_removals(requests: DataFrame) -> DataFrame:
+    """Removals of staff, who are named by email. ``email_key`` is that email as it is compared."""
+    return require(_cleaned(requests, email_key=trim_fold(sent("email"))), email=F.col("email_key") != "")
+
+
+def validate_delivery_reports(requests: DataFrame) -> DataFrame:
+    """Couriers' reports on a delivery, whose status must be one that its order can take."""
+    reports = _cleaned(requests, estado=sent("nuevoEstado"), **courier_contact())
+    return require(reports, nuevoEstado=F.col("estado").isin(*schemas.ORDER_STATUSES))
+
+
+def validate_courier_reports(requests: DataFrame) -> DataFrame:
+    """Couriers' reports on themselves, whose status is free text."""
+    return require(_cleaned(requests, estado=sent("estado"), **courier_contact()), estado=_filled("estado", 20))
+
+
+def courier_contact() -> dict[str, Column]:
+    """How a report names its sender: ``matched_by`` email if it gives one, else by phone, and that ``contact``."""
+    email, phone = non_empty(sent("correo")), non_empty(sent("telefono"))
+    matched_by = F.when(F.isnotnull(email), "correo").when(F.isnotnull(phone), "telefono")
+    return {"matched_by": matched_by, "contact": fold(F.coalesce(email, phone))}
+
+
 def validate_purchases(requests: DataFrame) -> DataFrame:
     """New purchase orders. Any whole quantity passes, and the status is pending unless it is given."""
     return require(

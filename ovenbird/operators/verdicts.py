@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.evaluation import computed_once
-from ovenbird.operators.joins import lookup, mark_found
+from ovenbird.operators.joins import lookup, mark_found, stack
 from ovenbird.schemas import BODY_FIELDS
 from ovenbird.sources.scratch import materialize
 
@@ -84,6 +84,11 @@ def reject(verdicts: DataFrame, condition: Column, field: str, code: str) -> Dat
     return _overrule(verdicts, is_ok() & condition, field, code)
 
 
+def reject_listed(verdicts: DataFrame, listed: DataFrame, field: str, code: str) -> DataFrame:
+    """Reject the requests that have passed so far and whose ``seq`` is listed. They gain the list's other columns."""
+    return reject(mark_found(verdicts, listed, "seq", "_listed"), F.col("_listed"), field, code).drop("_listed")
+
+
 def reject_repeats(verdicts: DataFrame, target: str) -> DataFrame:
     """For deletions: once a request has passed, all later ones for its ``target`` find nothing, whoever sends them."""
     verdicts = materialize(verdicts)
@@ -128,10 +133,9 @@ def check_unique(
     return judged.select(verdicts.columns)
 
 
-def together(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The verdicts on two kinds of request, with the columns that both have."""
-    shared = [column for column in first.columns if column in second.columns]
-    return first.select(shared).union(second.select(shared))
+def together(*verdicts: DataFrame) -> DataFrame:
+    """The verdicts on several kinds of request, without their fields."""
+    return stack(*(kind.select("seq", "outcome", "errors") for kind in verdicts))
 
 
 def quarantine(requests: DataFrame, verdicts: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ def create_ingredients(spark: SparkSession, data_dir: str, out_dir: str | None =
     requests = pending(tables, "ingredient.create")
     verdicts, rows = catalog_changes.create_ingredients(requests, tables["ingredientes"])
     commit(tables, out_dir, "create_ingredients", requests, verdicts, {"ingredientes": append(rows)})
-    created = ("id", "nombre", "costo_unitario", "fecha_creacion")
-    return report(only_if_ok(verdicts, *created), "seq", "outcome", *created)
+    created = ("id", "nombre", "costo_unitario")
+    return report(only_if_ok(verdicts, *created, "ts"), "seq", "outcome", *created, "ts AS fecha_creacion")
 
 
 def update_ingredients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ COMMAS = (
 SEMICOLONS = (
     "pizza_name;order_id;order_date;order_time;quantity;total_price\n"
     '"Dos; ""x"", más";1;2025-01-02;09:00:00;1;2,5\n'
-    " Uno\;1;1/1/2025;20:1:1;2;10\n"
+    " Uno\\;1;1/1/2025;20:1:1;2;10\n"
     "Tres;3;2025-01-01;20:00:00;1;5\n"
 )
 
