@@ -26,7 +26,7 @@ PRIOR_ORDERS = 20
 
 
 def predict_cancellation(orders: DataFrame, cutoff: Moment) -> DataFrame:
-    """Fit a logistic regression to the orders finished before ``cutoff``, and score the finished orders from then on."""
+    """Fit a logistic regression to the finished orders before ``cutoff``, and score those from then on."""
     heads = orders.groupBy("order_id").agg(
         *of_first_line("created_at", "estado", "modo_entrega", "orden_direccion", "nombre"),
         F.count("*").alias("lines"),
@@ -52,4 +52,6 @@ def predict_cancellation(orders: DataFrame, cutoff: Moment) -> DataFrame:
         return scored.select("order_id", "cancelled", F.lit((cancelled + 1) / (seen + 2)).alias("probability"))
     regression = LogisticRegression(weightCol="count", regParam=PRIOR_ORDERS / seen, tol=1e-4)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), regression]).fit(profiles)
-    return model.transform(scored).select("order_id", "cancelled", vector_to_array("probability")[1].alias("probability"))
+    return model.transform(scored).select(
+        "order_id", "cancelled", vector_to_array("probability")[1].alias("probability")
+    )

@@ -27,7 +27,7 @@ def product_profiles(export: DataFrame) -> DataFrame:
         F.expr(f"min(IF(trait = '{trait}' AND value IS NOT NULL, struct(-votes, value), NULL)).value AS {trait}")
         for trait in ("label", "list")
     ]
-    role = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN length(list) % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
+    role = f"IF(label IS NULL, 'unlabelled', IF(length(list) % {HOLD_OUT_EVERY} = 0, 'test', 'train'))"
     return votes.groupBy("pizza_name").agg(*winners).fillna("", ["list"]).withColumn("role", F.expr(role))
 
 

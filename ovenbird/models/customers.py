@@ -32,18 +32,26 @@ def recommend_pizzas(orders: DataFrame, cutoff: Moment, count: int = 3) -> DataF
     known = history.where("bought > 0")
 
     popularity = known.groupBy("pizza_name").agg(F.sum("bought").alias("sold"))
-    best_sellers = popularity.orderBy(F.desc("sold"), "pizza_name").limit(count).agg(F.collect_list("pizza_name")).scalar()
-    fallbacks = known.select("customer").distinct().withColumn("names", best_sellers)
+    best_sellers = popularity.orderBy(F.desc("sold"), "pizza_name").limit(count).agg(F.collect_list("pizza_name"))
+    fallbacks = known.select("customer").distinct().withColumn("names", best_sellers.scalar())
     candidates = (
-        history.unionByName(fallbacks.selectExpr("customer", "explode(names) AS pizza_name", "0 AS bought", "false AS hit"))
+        history.unionByName(
+            fallbacks.selectExpr("customer", "explode(names) AS pizza_name", "0 AS bought", "false AS hit")
+        )
         .groupBy("customer", "pizza_name")
-        .agg(F.sum("bought").alias("bought"), F.bool_or("hit").alias("hit"), F.expr("some(bought > 0 OR NOT hit) AS eligible"))
+        .agg(
+            F.sum("bought").alias("bought"),
+            F.bool_or("hit").alias("hit"),
+            F.expr("some(bought > 0 OR NOT hit) AS eligible"),
+        )
         .where("eligible")
     )
     all_sold = known.agg(F.sum("bought")).scalar()
     scored = lookup(candidates, popularity, "pizza_name")
     scored = scored.withColumn("score", F.col("bought") + POPULARITY_WEIGHT * F.col("sold") / all_sold)
-    position = F.row_number().over(Window.partitionBy("customer").orderBy(F.desc("score"), F.desc("sold"), "pizza_name"))
+    position = F.row_number().over(
+        Window.partitionBy("customer").orderBy(F.desc("score"), F.desc("sold"), "pizza_name")
+    )
     return scored.select("customer", position.alias("position"), "pizza_name", "hit").where(F.col("position") <= count)
 
 
@@ -54,7 +62,9 @@ def segment_customers(orders: DataFrame, as_of: Moment, segments: int = 5) -> Da
         "orders": F.count_distinct("order_id"),
         "spend": F.sum("total_price"),
     }
-    customers = materialize(purchases(orders).groupBy("customer").agg(*(value.alias(name) for name, value in measures.items())))
+    customers = materialize(
+        purchases(orders).groupBy("customer").agg(*(value.alias(name) for name, value in measures.items()))
+    )
     logs = {f"log_{name}": F.expr(f"log1p(greatest({name}, 0))") for name in measures}
     if customers.select(*logs.values()).distinct().limit(2).count() < 2:
         return customers.withColumn("segment", F.lit(0))

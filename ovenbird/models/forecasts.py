@@ -39,7 +39,8 @@ def forecast_category_sales(lines: DataFrame, start: Moment) -> DataFrame:
         F.min("offset").alias("first_seen"),
         F.map_from_entries(F.collect_list(F.when(in_view, F.struct("offset", "sales")))).alias("sales"),
     )
-    adjusted = "transform(sequence(earliest, -1), day -> try_divide(double(coalesce(sales[day], 0)), profile[pmod(day, 7)]))"
+    without_weekday = "try_divide(double(coalesce(sales[day], 0)), profile[pmod(day, 7)])"
+    adjusted = f"transform(sequence(earliest, -1), day -> {without_weekday})"
     return (
         series.where("first_seen < 0")
         .withColumns({"profile": profile, "earliest": earliest})
@@ -71,7 +72,9 @@ def forecast_ingredient_demand(ledger: DataFrame, ingredients: DataFrame, start:
         return F.expr(f"double(coalesce(sum(CAST({term} AS DECIMAL(18,12))), 0))")
 
     def smoothed(origin: int) -> Column:
-        terms = (f"IF(week < {origin}, logged * {1 - decay} * pow({decay}, {origin} - 1 - week), 0)" for decay in DECAYS)
+        terms = (
+            f"IF(week < {origin}, logged * {1 - decay} * pow({decay}, {origin} - 1 - week), 0)" for decay in DECAYS
+        )
         return F.array(*map(steady_sum, terms))
 
     fitted = weekly.groupBy("ingrediente_id").agg(

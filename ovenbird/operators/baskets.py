@@ -63,7 +63,9 @@ def _count_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
         "pizza_a", "pizza_b", "explode(coalesce(array_union(held_a, held_b), held_a, held_b)) AS order_id"
     )
     for side in "ab":
-        probes = probes.join(large.toDF("order_id", f"pizza_{side}", "size"), ["order_id", f"pizza_{side}"], "left_semi")
+        probes = probes.join(
+            large.toDF("order_id", f"pizza_{side}", "size"), ["order_id", f"pizza_{side}"], "left_semi"
+        )
 
     counts = found.unionByName(probes.selectExpr("pizza_a", "pizza_b", "1 AS baskets"))
     totals = counts.groupBy("pizza_a", "pizza_b").agg(F.sum("baskets").alias("baskets"))
@@ -117,12 +119,16 @@ def frequent_sets(members: DataFrame, min_baskets: int = 10, min_share: float =
             tails.where("size(tail) > 1")
             .withColumn("place", F.expr("explode(sequence(1, size(tail) - 1))"))
             .selectExpr(
-                "concat(prefix, slice(tail, place, 1)) AS prefix", "slice(tail, place + 1, size(tail)) AS tail", "weight"
+                "concat(prefix, slice(tail, place, 1)) AS prefix",
+                "slice(tail, place + 1, size(tail)) AS tail",
+                "weight",
             )
             .groupBy("prefix", "tail")
             .agg(F.sum("weight").alias("weight"))
         )
-        counts = grown.withColumn("name", F.explode("tail")).groupBy("prefix", "name").agg(F.sum("weight").alias("baskets"))
+        counts = grown.withColumn("name", F.explode("tail")).groupBy("prefix", "name").agg(
+            F.sum("weight").alias("baskets")
+        )
         frequent = materialize(counts.where(F.col("baskets") >= threshold))
         if frequent.isEmpty():
             return reduce(DataFrame.unionByName, found).withColumn("support", F.col("baskets") / all_baskets)

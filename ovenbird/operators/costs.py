@@ -8,7 +8,7 @@ from ovenbird.operators.running import highest, lowest, running
 
 
 def cost_changes(edits: DataFrame, ingredients: DataFrame) -> DataFrame:
-    """Each ingredient's stored cost, with a null ``valid_from``, and the cost that valid edits set at each later moment."""
+    """Each ingredient's stored cost, with a null ``valid_from``, and the costs that valid edits set later."""
     edited = (
         edits.groupBy("ingrediente_id", F.col("ts").alias("valid_from"))
         .agg(F.max("seq").alias("cost_seq"), F.max_by("costo_unitario", "seq").alias("costo_unitario"))
@@ -27,7 +27,9 @@ def value_issues(issues: DataFrame, changes: DataFrame) -> DataFrame:
 
     This as-of join merges both sides into one timeline and carries the latest cost forward along it.
     """
-    costs = changes.selectExpr("ingrediente_id", "valid_from AS ts", "struct(valid_from, cost_seq, costo_unitario) AS cost")
+    costs = changes.selectExpr(
+        "ingrediente_id", "valid_from AS ts", "struct(valid_from, cost_seq, costo_unitario) AS cost"
+    )
     timeline = costs.unionByName(issues.select("ingrediente_id", "ts", "seq", "cantidad"), allowMissingColumns=True)
     priced = running(timeline, ["ingrediente_id"], ["ts", "seq"], cost=highest("cost"))
     return priced.where("seq IS NOT NULL AND cost IS NOT NULL").selectExpr(

@@ -32,5 +32,7 @@ def households(orders: DataFrame) -> DataFrame:
     hosted = hosts.groupBy(F.col("host").alias("customer")).agg(F.count("*").alias("hosted"))
     members = links.select("customer").distinct().join(hosted, "customer", "left").join(roots, "customer", "left")
     members = materialize(members.withColumn("household", F.coalesce("root", "customer")))
-    sizes = members.groupBy("household").agg(F.count("*").alias("members"), F.zeroifnull(F.sum("hosted")).alias("addresses"))
+    sizes = members.groupBy("household").agg(
+        F.count("*").alias("members"), F.zeroifnull(F.sum("hosted")).alias("addresses")
+    )
     return lookup(members.select("customer", "household"), sizes, "household")

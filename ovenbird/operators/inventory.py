@@ -24,7 +24,9 @@ def active_ingredients(ingredients: DataFrame, *columns: str) -> DataFrame:
 
 def stock_on_hand(stock: DataFrame) -> DataFrame:
     """Each ingredient's ``balance`` over all its ``lots``, expired ones included."""
-    return stock.groupBy("ingrediente_id").agg(F.sum("cantidad_disponible").alias("balance"), F.count("*").alias("lots"))
+    return stock.groupBy("ingrediente_id").agg(
+        F.sum("cantidad_disponible").alias("balance"), F.count("*").alias("lots")
+    )
 
 
 def with_balance(rows: DataFrame, balances: DataFrame) -> DataFrame:
@@ -41,14 +43,17 @@ def check_ingredient_stock(demands: DataFrame, stock: DataFrame) -> DataFrame:
 def ingredient_list(ingredients: DataFrame, stock: DataFrame) -> DataFrame:
     """The active ingredients with their stock, and their ``position`` in name order."""
     listed = lookup(active_ingredients(ingredients, "nombre", "unidad_medida"), stock_on_hand(stock), "ingrediente_id")
-    listed = listed.withColumns({"lots": F.zeroifnull("lots"), "balance": F.zeroifnull("balance"), "name": fold("nombre")})
+    listed = listed.withColumns(
+        {"lots": F.zeroifnull("lots"), "balance": F.zeroifnull("balance"), "name": fold("nombre")}
+    )
     return running(listed, [], ["name", "ingrediente_id"], position=total(F.lit(1))).drop("name")
 
 
 def stock_detail(stock: DataFrame, ingredients: DataFrame, ingredient_id: int | None = None) -> DataFrame:
     """The lots of all active ingredients or of one, with the quantities also rounded to suit the unit."""
     lots = stock if ingredient_id is None else stock.where(F.col("ingrediente_id") == ingredient_id)
-    return lots.join(active_ingredients(ingredients, "nombre", "unidad_medida", "proveedor"), "ingrediente_id").withColumns(
+    details = active_ingredients(ingredients, "nombre", "unidad_medida", "proveedor")
+    return lots.join(details, "ingrediente_id").withColumns(
         {
             "decimals": unit_decimals("unidad_medida"),
             "disponible": round_by_unit("cantidad_disponible", "unidad_medida"),

@@ -84,7 +84,9 @@ def movement_history(entries: DataFrame, ingredients: DataFrame, limit: int = 50
     Spark applies the limit to every input partition before it shuffles, so a busy ingredient sends few rows.
     """
     newest_first = [F.desc("fecha_movimiento"), F.desc("id")]
-    ranked = entries.withColumn("position", F.row_number().over(Window.partitionBy("ingrediente_id").orderBy(newest_first)))
+    ranked = entries.withColumn(
+        "position", F.row_number().over(Window.partitionBy("ingrediente_id").orderBy(newest_first))
+    )
     names = ingredient_columns(ingredients, "nombre AS ingrediente_nombre", "unidad_medida")
     recent = materialize(ranked.where(F.col("position") <= limit).join(names, "ingrediente_id"))
     newest = recent.select("id", "fecha_movimiento").orderBy(newest_first).limit(limit)
@@ -128,7 +130,9 @@ def outliers(ledger: DataFrame, factor: int = 20, min_entries: int = 5) -> DataF
 def _side_by_side(expected: DataFrame, issued: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sums of both frames' other columns per key, 0 where a side has nothing, in a single shuffle."""
     both = expected.unionByName(issued, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns if name not in keys))
+    return both.groupBy(*keys).agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns if name not in keys)
+    )
 
 
 def reconcile_order_issues(orders: DataFrame, stored_lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -152,13 +156,22 @@ def usage_variance(orders: DataFrame, recipes: DataFrame, stored_lines: DataFram
         .groupBy("receta_id", month_of("created_at").alias("month"))
         .agg(F.sum("quantity").alias("pizzas"))
     )
-    waste = recipes.selectExpr("id AS receta_id", f"coalesce(tolerancia_merma, {DEFAULT_WASTE_PERCENT}) * 0.01 AS waste")
+    waste = recipes.selectExpr(
+        "id AS receta_id", f"coalesce(tolerancia_merma, {DEFAULT_WASTE_PERCENT}) * 0.01 AS waste"
+    )
     expected = sold.join(waste, "receta_id").join(stored_lines, "receta_id")
     expected = expected.selectExpr(
-        "ingrediente_id", "month", "pizzas * cantidad_requerida AS expected", "pizzas * cantidad_requerida * waste AS allowance"
+        "ingrediente_id",
+        "month",
+        "pizzas * cantidad_requerida AS expected",
+        "pizzas * cantidad_requerida * waste AS allowance",
     )
     issued = issues(ledger).where("fecha_movimiento IS NOT NULL")
-    issued = issued.select("ingrediente_id", month_of("fecha_movimiento").alias("month"), F.col("cantidad").alias("issued"))
-    compared = _side_by_side(expected, issued, ["ingrediente_id", "month"]).withColumn("variance", F.expr("issued - expected"))
+    issued = issued.select(
+        "ingrediente_id", month_of("fecha_movimiento").alias("month"), F.col("cantidad").alias("issued")
+    )
+    compared = _side_by_side(expected, issued, ["ingrediente_id", "month"]).withColumn(
+        "variance", F.expr("issued - expected")
+    )
     # Comparing two decimals of full width would round the allowance to the variance's 2 places; subtracting does not.
     return compared.withColumn("over_tolerance", F.expr("variance - allowance > 0"))

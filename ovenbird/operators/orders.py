@@ -40,7 +40,7 @@ def search_orders(orders: DataFrame, text: str) -> DataFrame:
 
 
 def orders_by_cashier(orders: DataFrame, questions: DataFrame) -> DataFrame:
-    """The lines of each cashier whose email is the ``correo`` of a question, once, with the number of such ``requests``."""
+    """The lines of each cashier whose email is the ``correo`` of a question, with the number of such ``requests``."""
     asked = questions.groupBy(fold("correo").alias("_cashier")).agg(F.count("*").alias("requests"))
     return lookup(orders.withColumn("_cashier", fold("correo_cajero")), asked, "_cashier", "inner").drop("_cashier")
 
@@ -87,7 +87,9 @@ def default_order_lines(requests: DataFrame) -> DataFrame:
             "total_price": total_price,
             "modo_entrega": or_default(sent("modo_entrega"), "para_llevar"),
             "estado": F.lit("pendiente"),
-            **{field: non_empty(sent(field)) for field in ("pizza_name", "pizza_category", "nombre", "orden_direccion")},
+            **{
+                field: non_empty(sent(field)) for field in ("pizza_name", "pizza_category", "nombre", "orden_direccion")
+            },
             "complete": F.isnotnull(non_empty(sent("pizza_size"))) & F.isnotnull(total_price),
         }
     )

@@ -26,7 +26,9 @@ def purchase_order_detail(purchases: DataFrame, ingredients: DataFrame) -> DataF
 def maintain_purchase_orders(requests: DataFrame, purchases: DataFrame, ingredients: DataFrame) -> Changed:
     """Append new purchase orders and set the status of stored ones. ``action`` tells what happened to a row."""
     creations = validate_purchases(of_kind(requests, "purchase.create"))
-    creations = materialize(check_references(creations, ingredient_columns(ingredients), "ingrediente_id", INVALID_REFERENCE))
+    creations = materialize(
+        check_references(creations, ingredient_columns(ingredients), "ingrediente_id", INVALID_REFERENCE)
+    )
     statuses = validate_purchase_statuses(of_kind(requests, "purchase.status"))
     statuses = materialize(check_references(statuses, purchases.selectExpr("id AS pedido_id"), "pedido_id"))
 

@@ -116,7 +116,7 @@ def available_menu(availability: DataFrame) -> DataFrame:
 
 
 def check_recipe_stock(requests: DataFrame, recipes: DataFrame, lines: DataFrame, stock: DataFrame) -> DataFrame:
-    """Answer whether so many pizzas of a recipe could be made. Nothing is deducted, so equal questions share one check."""
+    """Answer whether so many pizzas could be made. Nothing is deducted, so equal questions share one check."""
     known = active_recipes(recipes).select("receta_id")
     verdicts = materialize(check_references(validate_stock_checks(requests), known, "receta_id"))
     question = ["receta_id", "cantidad"]
@@ -144,10 +144,12 @@ def match_recipe_name(rows: DataFrame, term: Column, recipes: DataFrame) -> Data
 
 
 def match_recipe_type_size(rows: DataFrame, recipes: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add id, price and cost of the oldest active recipe with each row's ``tipo_pizza`` and ``tamano``, ignoring case."""
+    """Add id, price and cost of the oldest active recipe of each row's type and size, ignoring case."""
     keys = {"_type": non_empty(F.lower("tipo_pizza")), "_size": non_empty(F.upper("tamano"))}
     oldest = active_recipes(recipes).withColumns(keys).groupBy(*keys)
-    oldest = oldest.agg(F.min("receta_id").alias("receta_id"), F.min_by("precio_base", "receta_id").alias("precio_base"))
+    oldest = oldest.agg(
+        F.min("receta_id").alias("receta_id"), F.min_by("precio_base", "receta_id").alias("precio_base")
+    )
     return lookup(rows.withColumns(keys), recipe_costs(oldest, lines), list(keys)).drop(*keys)
 
 

@@ -20,7 +20,9 @@ def type_measures(sales: DataFrame) -> DataFrame:
 
     A price may use a decimal comma, so thousands separators are not understood: 1,234 is 1.234.
     """
-    prices = {f"{name}_f": to_number(F.expr(f"replace({name}, ',', '.')"), MONEY) for name in ("unit_price", "total_price")}
+    prices = {
+        f"{name}_f": to_number(F.expr(f"replace({name}, ',', '.')"), MONEY) for name in ("unit_price", "total_price")
+    }
     return sales.withColumns({"quantity_i": to_truncated_int(F.col("quantity")), **prices})
 
 

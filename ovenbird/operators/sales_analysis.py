@@ -29,7 +29,9 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     """
     dimensions = ["month", "pizza_category", "pizza_size"]
     sums = [F.sum(name).alias(name) for name in ("amount", "quantity_i")]
-    cells = materialize(lines.withColumn("month", month_of("order_date_std")).groupBy("order_id", *dimensions).agg(*sums))
+    cells = materialize(
+        lines.withColumn("month", month_of("order_date_std")).groupBy("order_id", *dimensions).agg(*sums)
+    )
     patterns = (
         cells.where("order_id IS NOT NULL")
         .groupBy("order_id")
@@ -62,7 +64,9 @@ def sales_trend(lines: DataFrame) -> DataFrame:
     calendar = daily.agg(F.sequence(F.min("day"), F.max("day"))).scalar()
     categories = daily.select("pizza_category").distinct().withColumn("calendar", calendar)
     every_day = categories.select("pizza_category", F.explode("calendar").alias("day"), F.lit(0).alias("amount"))
-    series = daily.unionByName(every_day).groupBy("pizza_category", "day").agg(F.round(F.sum("amount"), 2).alias("sales"))
+    series = daily.unionByName(every_day).groupBy("pizza_category", "day").agg(
+        F.round(F.sum("amount"), 2).alias("sales")
+    )
 
     by_day = Window.partitionBy("pizza_category").orderBy("day")
     in_month = Window.partitionBy("pizza_category", F.trunc("day", "month")).orderBy("day")

@@ -21,7 +21,9 @@ DEFAULT_WASTE_PERCENT = 5
 # Something, an at sign, and something with a dot inside, none of it white space.
 EMAIL = r"(?U)^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
-ORDER_TEXT_FIELDS = ("pizza_size", "pizza_category", "pizza_name", "orden_direccion", "estado", "modo_entrega", "nombre")
+ORDER_TEXT_FIELDS = (
+    "pizza_size", "pizza_category", "pizza_name", "orden_direccion", "estado", "modo_entrega", "nombre"
+)
 ORDER_FIELDS = ("pizza_id", "quantity", "unit_price", "total_price", *ORDER_TEXT_FIELDS)
 
 
@@ -134,7 +136,9 @@ def validate_recipes(requests: DataFrame) -> DataFrame:
         "tipo_pizza",
         tamano=sent("tamano"),
         precio_base=to_number(sent("precio_base"), schemas.AMOUNT),
-        tolerancia_merma=to_number(F.coalesce(sent("tolerancia_merma"), F.lit(str(DEFAULT_WASTE_PERCENT))), "decimal(5,2)"),
+        tolerancia_merma=to_number(
+            F.coalesce(sent("tolerancia_merma"), F.lit(str(DEFAULT_WASTE_PERCENT))), "decimal(5,2)"
+        ),
         ingredientes=F.transform(lines, cleaned_line),
     )
     bad = F.expr("filter(ingredientes, line -> (line.ingrediente_id > 0 AND line.cantidad_requerida > 0) IS NOT TRUE)")

@@ -38,10 +38,12 @@ def json_fields(text: Column | str) -> Column:
 
 
 def with_body(requests: DataFrame) -> DataFrame:
-    """Add ``body``, the parsed form of ``cuerpo`` that :func:`sent` reads. It is null unless that is a whole JSON object."""
+    """Add ``body``, the parsed ``cuerpo`` that :func:`sent` reads. It is null unless that is a whole JSON object."""
     schema = ", ".join(f"{field} string" for field in (*BODY_FIELDS, "unreadable"))
     parsed = F.from_json("cuerpo", schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"})
-    return requests.withColumn("body", computed_once(parsed)).withColumn("body", F.expr("IF(body.unreadable IS NULL, body, NULL)"))
+    return requests.withColumn("body", computed_once(parsed)).withColumn(
+        "body", F.expr("IF(body.unreadable IS NULL, body, NULL)")
+    )
 
 
 def sent(field: str) -> Column:

@@ -77,7 +77,9 @@ def pending(tables: Snapshot, *operations: str) -> DataFrame:
 
 
 def commit(
-    tables: Snapshot, out_dir: str | None, job: str, requests: DataFrame, verdicts: DataFrame, writes: Mapping[str, Write]
+    tables: Snapshot, out_dir: str | None, job: str, requests: DataFrame, verdicts: DataFrame, writes: Mapping[
+        str, Write
+    ]
 ) -> Snapshot:
     """Publish what a job did with ``requests``, quarantine the rejected ones, and note that all are handled."""
 

@@ -17,7 +17,9 @@ def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active ingredients, numbered in name order, with their total stock."""
     tables = Snapshot.open(spark, data_dir)
     listed = inventory.ingredient_list(tables["ingredientes"], tables["stock"])
-    return report(listed, "ingrediente_id", "position", "nombre", "unidad_medida", "lots", "balance AS total_disponible")
+    return report(
+        listed, "ingrediente_id", "position", "nombre", "unidad_medida", "lots", "balance AS total_disponible"
+    )
 
 
 def stock_detail(spark: SparkSession, data_dir: str, ingredient_id: int | None = None) -> DataFrame:
@@ -77,7 +79,7 @@ def expiry_exposure(spark: SparkSession, data_dir: str, as_of: Moment = DEFAULT_
 def movement_summary(
     spark: SparkSession, data_dir: str, start: Moment = "2025-01-01", end: Moment = "2025-12-31"
 ) -> DataFrame:
-    """Receipts and issues per ingredient from ``start`` to ``end``. Both are required, and a date means its midnight."""
+    """Receipts and issues per ingredient in a period. Both ends are required, and a date means its midnight."""
     tables = Snapshot.open(spark, data_dir)
     return report(ledger.movement_summary(ledger_around(tables, start, end), tables["ingredientes"], start, end))
 
@@ -123,7 +125,9 @@ def reconcile_order_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly issues per ingredient against what the orders should have used, to find waste beyond tolerance."""
     tables = Snapshot.open(spark, data_dir)
-    return report(ledger.usage_variance(tables["ordenes"], tables["recetas"], tables["receta_ingredientes"], tables[LEDGER]))
+    return report(
+        ledger.usage_variance(tables["ordenes"], tables["recetas"], tables["receta_ingredientes"], tables[LEDGER])
+    )
 
 
 def issue_costs_as_of(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -35,6 +35,8 @@ def recommend_pizzas(spark: SparkSession, data_dir: str, cutoff: Moment = "2025-
     return customers.recommend_pizzas(Snapshot.open(spark, data_dir)["ordenes"], cutoff, count)
 
 
-def segment_customers(spark: SparkSession, data_dir: str, as_of: Moment = DEFAULT_AS_OF, segments: int = 5) -> DataFrame:
+def segment_customers(
+    spark: SparkSession, data_dir: str, as_of: Moment = DEFAULT_AS_OF, segments: int = 5
+) -> DataFrame:
     """Group customers by how recently, how often and how much they order."""
     return report(customers.segment_customers(Snapshot.open(spark, data_dir)["ordenes"], as_of, segments))

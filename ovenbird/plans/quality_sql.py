@@ -63,7 +63,8 @@ STOCK_REQUESTS = f"""stock_requests AS (
                  try_cast(IF(regexp_full_match({_EXPIRY}, '{_ISO}'), left({_EXPIRY}, 10), NULL) AS DATE) AS fecha_vencimiento
           FROM solicitudes WHERE operacion IN ('stock.upsert', 'stock.receive', 'stock.issue')))"""
 
-VALIDATE_STOCK_REQUESTS = f"WITH {STOCK_REQUESTS} SELECT seq, operacion, errors = '' AS valid, errors FROM stock_requests"
+VALIDATE_STOCK_REQUESTS = f"""WITH {STOCK_REQUESTS}
+SELECT seq, operacion, errors = '' AS valid, errors FROM stock_requests"""
 
 _RECIPE_ERRORS = failed_fields(
     nombre="length(nombre) BETWEEN 1 AND 100",
@@ -90,7 +91,8 @@ recipe_requests AS (
     LEFT JOIN (SELECT seq, count(*) FILTER ((ingrediente_id > 0 AND cantidad_requerida > 0) IS NOT TRUE) AS bad
                FROM sent_lines GROUP BY seq) USING (seq))"""
 
-VALIDATE_RECIPE_REQUESTS = f"WITH {RECIPE_REQUESTS} SELECT seq, errors = '' AS valid, errors, bad_lines FROM recipe_requests"
+VALIDATE_RECIPE_REQUESTS = f"""WITH {RECIPE_REQUESTS}
+SELECT seq, errors = '' AS valid, errors, bad_lines FROM recipe_requests"""
 
 _HAS_TOTAL = f"{number(field('total_price'), 'DOUBLE')} IS NOT NULL"
 _FORM_ERRORS = failed_fields(
@@ -148,7 +150,9 @@ AUDIT_DUPLICATE_KEYS = " UNION ALL ".join(
         _repeats("repartidores", "", "correo", f"{trim('correo')} <> ''", "repartidor_id"),
         _repeats("usuarios", "", "email"),
         _repeats(
-            "movimientos_inventario", "ingrediente_id cantidad fecha_movimiento", "tipo_movimiento motivo referencia usuario"
+            "movimientos_inventario",
+            "ingrediente_id cantidad fecha_movimiento",
+            "tipo_movimiento motivo referencia usuario",
         ),
     ]
 )

@@ -26,7 +26,9 @@ def recipe_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Publish the active recipes as the nested JSON ``recipe_documents``, and report them with their lines as text."""
     tables = Snapshot.open(spark, data_dir)
     documents = materialize(recipes.recipe_catalog(tables["recetas"], counting_lines(tables)))
-    tables.publish(out_dir, "recipe_catalog", {"recipe_documents": replace(recipes.in_catalog_order(documents), format="json")})
+    tables.publish(
+        out_dir, "recipe_catalog", {"recipe_documents": replace(recipes.in_catalog_order(documents), format="json")}
+    )
     line_text = "line -> concat_ws(' ', line.nombre, line.cantidad_requerida, line.unidad_medida)"
     return report(
         documents,
@@ -48,7 +50,9 @@ def recipe_availability(spark: SparkSession, data_dir: str, out_dir: str | None
     """Whether each active recipe can be made and what it lacks. Publishes the counts as ``availability_summary``."""
     tables = Snapshot.open(spark, data_dir)
     checked = materialize(availability(tables))
-    tables.publish(out_dir, "recipe_availability", {"availability_summary": replace(recipes.availability_summary(checked))})
+    tables.publish(
+        out_dir, "recipe_availability", {"availability_summary": replace(recipes.availability_summary(checked))}
+    )
     return report(checked)
 
 

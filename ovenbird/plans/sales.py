@@ -79,7 +79,9 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> Da
     return baskets.basket_pairs(baskets.basket_members(valid_lines(spark, data_dir)), min_baskets)
 
 
-def frequent_pizza_sets(spark: SparkSession, data_dir: str, min_baskets: int = 10, min_share: float = 0.001) -> DataFrame:
+def frequent_pizza_sets(
+    spark: SparkSession, data_dir: str, min_baskets: int = 10, min_share: float = 0.001
+) -> DataFrame:
     """Sets of pizzas of any size that are ordered together often enough to sell as a combo."""
     sets = baskets.frequent_sets(baskets.basket_members(valid_lines(spark, data_dir)), min_baskets, min_share)
     return report(sets, "array_join(names, ' | ') AS pizzas", "size(names) AS set_size", "baskets", "support")

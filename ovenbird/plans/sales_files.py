@@ -61,7 +61,9 @@ def ingest_exports(
     described = exports.describe_exports(spark, exports_dir)
     rows = exports.read_exports(spark, exports_dir, described, multiline)
     nothing_yet = Snapshot(spark, files.qualified(spark, exports_dir))
-    loaded = nothing_yet.publish(out_dir, "ingest_exports", {"ventas": replace(rows)}, lambda: {"files": described.count()})
+    loaded = nothing_yet.publish(
+        out_dir, "ingest_exports", {"ventas": replace(rows)}, lambda: {"files": described.count()}
+    )
 
     totals = sales.clean_sales(loaded["ventas"]).groupBy("archivo").agg(
         F.count("*").alias("total_rows"),

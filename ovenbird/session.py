@@ -15,7 +15,9 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,6 +36,6 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Any]])
 
 
 def on_all_cores(scan: DataFrame, by: str) -> DataFrame:
-    """Spread a scan that has far fewer splits than there are cores, ahead of costly parsing. A large scan is left alone."""
+    """Spread a scan with far fewer splits than cores ahead of costly parsing. A large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, by) if scan.rdd.getNumPartitions() * 4 <= cores else scan

@@ -47,7 +47,9 @@ class Write:
     extra: Sequence[str] = ()
 
 
-def replace(rows: DataFrame, month_from: str | None = None, format: str = "parquet", extra: Sequence[str] = ()) -> Write:
+def replace(
+    rows: DataFrame, month_from: str | None = None, format: str = "parquet", extra: Sequence[str] = ()
+) -> Write:
     """These rows become the table, in one folder per month of the column ``month_from`` if that is given.
 
     A table with a declared schema is stored with just those columns, and any that are named in ``extra``.

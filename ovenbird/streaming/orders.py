@@ -98,7 +98,7 @@ def _stretches(lines: DataFrame) -> DataFrame:
 
 
 def _shift_changes(stretches: DataFrame) -> DataFrame:
-    """The shifts that gained lines, and a row without an end for each stored shift that became part of an earlier one."""
+    """The shifts that gained lines, and a row without an end for each stored shift that an earlier one absorbed."""
     in_time = Window.partitionBy("cashier").orderBy("first_at")
     pause = F.col("first_at") - F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(pause <= F.make_dt_interval(hours=F.lit(SHIFT_GAP_HOURS)), None).otherwise(F.col("first_at"))

@@ -26,7 +26,9 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
 
 def assert_same_rows(result: DataFrame, expected: Iterable[tuple | dict]) -> None:
     """The result holds exactly these rows. A row given as a dict may have further columns."""
-    wanted = Counter(tuple(row.get(name) for name in result.columns) if isinstance(row, dict) else row for row in expected)
+    wanted = Counter(
+        tuple(row.get(name) for name in result.columns) if isinstance(row, dict) else row for row in expected
+    )
     found = Counter(map(tuple, result.collect()))
     missing, surplus = (sorted(rows, key=repr)[:5] for rows in (wanted - found, found - wanted))
     assert not (missing or surplus), f"{result.columns}\nmissing: {missing}\nsurplus: {surplus}"

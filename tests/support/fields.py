@@ -69,7 +69,9 @@ class Body:
 
     def whole(self, name: str, bits: int = 64, positive: bool = True) -> int:
         value = self.number(name)
-        ensure(value is not None and value % 1 == 0 and (1 if positive else -(2 ** (bits - 1))) <= value < 2 ** (bits - 1))
+        ensure(
+            value is not None and value % 1 == 0 and (1 if positive else -(2 ** (bits - 1))) <= value < 2 ** (bits - 1)
+        )
         return int(value)
 
 

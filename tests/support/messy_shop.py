@@ -34,7 +34,9 @@ def messy_tables(seed: int, requests: int = 1200) -> dict[str, list[dict]]:
 
 
 def _moment(random: Random) -> datetime | None:
-    return None if random.random() < 0.1 else random.choice(MOMENTS) + timedelta(hours=random.choice([0, 0, 1, 4, 5, 9]))
+    return None if random.random() < 0.1 else random.choice(MOMENTS) + timedelta(
+        hours=random.choice([0, 0, 1, 4, 5, 9])
+    )
 
 
 def _sales(random: Random) -> list[dict]:
@@ -102,7 +104,9 @@ def _inventory(random: Random) -> dict[str, list[dict]]:
             for number in range(1, 13)
         ],
         "receta_ingredientes": [
-            recipe_line(number, pick([*range(1, 11), 99]), pick([1, 1, 2, 3, 4, 5, 6, 99]), pick([0, 0.25, 0.5, 1, -0.25]))
+            recipe_line(
+                number, pick([*range(1, 11), 99]), pick([1, 1, 2, 3, 4, 5, 6, 99]), pick([0, 0.25, 0.5, 1, -0.25])
+            )
             for number in range(1, 31)
         ],
         LEDGER: [
@@ -162,7 +166,13 @@ def _service(random: Random) -> dict[str, list[dict]]:
             for number, status in enumerate(["inactivo", "Activo", "activo", None, "INACTIVO", "ocupado"] * 4, 1)
         ],
         "usuarios": [
-            user(number, email=email, telefono=pick(PHONES), rol=pick(["Admin", "cajero"]), estado=pick(["activo ", "inactivo"]))
+            user(
+                number,
+                email=email,
+                telefono=pick(PHONES),
+                rol=pick(["Admin", "cajero"]),
+                estado=pick(["activo ", "inactivo"]),
+            )
             for number, email in enumerate(EMAILS[:7], 1)
         ],
     }
@@ -181,16 +191,26 @@ def _bodies(random: Random) -> dict[str, dict | None]:
         "modo_entrega": pick(["domicilio", "para_llevar", ""]),
         "orden_direccion": pick(ADDRESSES),
     }
-    moved = {"tipo_movimiento": pick(["ENTRADA", "SALIDA"]), "motivo": " Ajuste", "usuario": "store", "referencia": None}
+    moved = {
+        "tipo_movimiento": pick(["ENTRADA", "SALIDA"]), "motivo": " Ajuste", "usuario": "store", "referencia": None
+    }
     food = {"nombre": pick(FOODS) + pick(["", " 2", " 3"]), "unidad_medida": "kg", "costo_unitario": pick([1.005, "2"])}
     food |= {"vida_util": 3, "alergenos": pick([None, " "]), "proveedor": "Peña"}
     lines = [{"ingrediente_id": random.randint(1, 13), "cantidad_requerida": pick([0.004, 0.125, 1])} for _ in range(2)]
-    dish = {"nombre": f"Pizza {pick(TYPES)} ", "tipo_pizza": pick(TYPES), "tamano": pick(RECIPE_SIZES), "precio_base": 12}
-    dish |= {"tolerancia_merma": pick([None, 0, 100.004]), "ingredientes": pick([lines] * 6 + [[], [*lines, 3, None, {}]])}
-    staff = {"nombre": "Eva", "email": pick(EMAILS), "telefono": "5559", "rol": pick(USER_ROLES).title(), "estado": "activo"}
+    dish = {
+        "nombre": f"Pizza {pick(TYPES)} ", "tipo_pizza": pick(TYPES), "tamano": pick(RECIPE_SIZES), "precio_base": 12
+    }
+    dish |= {
+        "tolerancia_merma": pick([None, 0, 100.004]), "ingredientes": pick([lines] * 6 + [[], [*lines, 3, None, {}]])
+    }
+    staff = {
+        "nombre": "Eva", "email": pick(EMAILS), "telefono": "5559", "rol": pick(USER_ROLES).title(), "estado": "activo"
+    }
     sender = {"correo": pick([*EMAILS, "", None]), "telefono": pick(PHONES)}
     patch = {**line, "estado": pick(ORDER_STATUSES)}
-    expiry = pick(["2026-01-08", "2025-01-01", "2026-03-01T23:00:00.5-05:00", "2026-01-31", "2026-02-30", "2026-01-08T"])
+    expiry = pick(
+        ["2026-01-08", "2025-01-01", "2026-03-01T23:00:00.5-05:00", "2026-01-31", "2026-02-30", "2026-01-08T"]
+    )
     return {
         "order.create": {**line, "pizza_size": pick(["PEQUEÑA", "MEDIANA", "grande", "FAMILY", " "])},
         "order.update": {**patch, "pizza_size": "L", "line_no": random.randint(1, 6)},
@@ -206,8 +226,12 @@ def _bodies(random: Random) -> dict[str, dict | None]:
         "stock.receive": {**moved, "cantidad": pick([0.001, 1.5, 4]), "lote": pick([None, None, *CODES])},
         "stock.issue": {**moved, "cantidad": pick([0.001, 0.5, 1.0045, 2.5, 5, 12])},
         "recipe.check": {"cantidad": pick([None, 1, 40, 10**15])},
-        "recipe.prepare": {"cantidad": pick([1, 2, 9, 25, 10**18]), "usuario": "cook", "referencia": pick([None, " ", " R"])},
-        "recipe.search": {"nombre": pick([*TYPES, "A", "_", "a g", "nona", "Pizza Cuatro quesos", "pizza napolitana grandes"])},
+        "recipe.prepare": {
+            "cantidad": pick([1, 2, 9, 25, 10**18]), "usuario": "cook", "referencia": pick([None, " ", " R"])
+        },
+        "recipe.search": {
+            "nombre": pick([*TYPES, "A", "_", "a g", "nona", "Pizza Cuatro quesos", "pizza napolitana grandes"])
+        },
         "recipe.by_type": {"tipo_pizza": pick(TYPES).upper(), "tamano": pick(["pequeña", "MEDIANA"])},
         "purchase.create": {"cantidad": pick([-2, "5"]), "estado": pick([None, "", "entregado"])},
         "purchase.receive": {"cantidad": pick([5, 2**31 - 1])},
@@ -216,7 +240,11 @@ def _bodies(random: Random) -> dict[str, dict | None]:
         "courier.status": {**sender, "estado": pick(["activo", "inactivo", "ACTIVO", " "])},
         "user.delete": {"email": pick(EMAILS)},
         "user.find": {"email": pick([*EMAILS, None, None, " "]), "telefono": pick(PHONES)},
-        **{f"{kind}.{verb}": body for kind, body in (("ingredient", food), ("recipe", dish)) for verb in ("create", "update")},
+        **{
+            f"{kind}.{verb}": body
+            for kind, body in (("ingredient", food), ("recipe", dish))
+            for verb in ("create", "update")
+        },
         **dict.fromkeys(["user.create", "user.update"], staff),
         **dict.fromkeys(f"{kind}.get" for kind in ("order", "ingredient", "recipe", "user")),
         **dict.fromkeys(f"{kind}.delete" for kind in ("order", "ingredient", "recipe", "courier")),
@@ -225,7 +253,9 @@ def _bodies(random: Random) -> dict[str, dict | None]:
 
 def _requests(random: Random, count: int) -> list[dict]:
     weights = {"order.create": 6, "stock.issue": 5, "stock.receive": 2, "stock.upsert": 2, "recipe.prepare": 3}
-    weights |= {"order.update": 3, "delivery.status": 2, "recipe.delete": 0.3, "user.delete": 0.15, "courier.delete": 0.5}
+    weights |= {
+        "order.update": 3, "delivery.status": 2, "recipe.delete": 0.3, "user.delete": 0.15, "courier.delete": 0.5
+    }
     rows, seq = [], 0
     for _ in range(count):
         bodies = _bodies(random)
@@ -243,7 +273,11 @@ def _requests(random: Random, count: int) -> list[dict]:
             **{name: random.choice([*range(12), None]) for name in ("pedido_id", "repartidor_id", "usuario_id")},
         }
         seq += random.randint(1, 3)
-        sent = datetime(2026, 1, 2) + timedelta(minutes=random.randrange(0, 3000, 50), microseconds=random.choice([0, 999]))
-        sender, order_id = random.choice([*EMAILS[:2] * 5, EMAILS[2], EMAILS[9], None]), random.choice([*ORDERS, "", None])
+        sent = datetime(2026, 1, 2) + timedelta(
+            minutes=random.randrange(0, 3000, 50), microseconds=random.choice([0, 999])
+        )
+        sender, order_id = random.choice(
+            [*EMAILS[:2] * 5, EMAILS[2], EMAILS[9], None]
+        ), random.choice([*ORDERS, "", None])
         rows.append(request(seq, operation, body, ts=sent, actor=sender, order_id=order_id, **ids))
     return rows

@@ -29,7 +29,7 @@ def _recipe_key(recipe: dict) -> tuple:
 
 
 class BackOffice:
-    """Applies the named operations of a folder's log. Each handled request, with its results, ends up in ``answers``."""
+    """Applies the named operations of a folder's log. ``answers`` holds each handled request with its results."""
 
     def __init__(self, data_dir: str, *operations: str):
         self.tables = read_tables(data_dir)
@@ -75,7 +75,9 @@ class BackOffice:
 
     def take(self, request: dict, ingredient_id: int, **entry) -> list[int]:
         """Post an issue and drain the lots for it. Returns the lots that gave something."""
-        self.insert(LEDGER, ingrediente_id=ingredient_id, tipo_movimiento=ISSUE, fecha_movimiento=request["ts"], **entry)
+        self.insert(
+            LEDGER, ingrediente_id=ingredient_id, tipo_movimiento=ISSUE, fecha_movimiento=request["ts"], **entry
+        )
         wanted, used = entry["cantidad"], []
         for lot in sorted(self.rows("stock", "ingrediente_id", ingredient_id), key=_nulls_first("fecha_vencimiento")):
             if (part := min(wanted, lot["cantidad_disponible"])) > 0:
@@ -98,13 +100,21 @@ class BackOffice:
         short = [name for (ingredient_id, name), need in sorted(needs.items()) if need > self.balance(ingredient_id)]
         request["faltantes"] = ", ".join(short) if short else None
         ensure(not short, "stock_insuficiente")
-        entry = {"motivo": f"Preparación de receta: {recipe['nombre']} x{pizzas}", "usuario": request["actor"] or "Sistema"}
+        entry = {
+            "motivo": f"Preparación de receta: {recipe['nombre']} x{pizzas}", "usuario": request["actor"] or "Sistema"
+        }
         for line, ingredient in lines:
-            self.take(request, ingredient["id"], cantidad=line["cantidad_requerida"] * pizzas, referencia=reference, **entry)
+            self.take(
+                request, ingredient["id"], cantidad=line["cantidad_requerida"] * pizzas, referencia=reference, **entry
+            )
         return lines
 
     def lots_named(self, request: dict, code: str) -> list[dict]:
-        return [lot for lot in self.rows("stock", "ingrediente_id", request["ingrediente_id"]) if fold(lot["lote"]) == fold(code)]
+        return [
+            lot
+            for lot in self.rows("stock", "ingrediente_id", request["ingrediente_id"])
+            if fold(lot["lote"]) == fold(code)
+        ]
 
     def stock_ingredient(self, request: dict) -> int:
         ensure((request["ingrediente_id"] or 0) > 0)
@@ -124,7 +134,9 @@ class BackOffice:
         ensure(lots, "NOT_FOUND")
         lots[0]["cantidad_disponible"] += entry["cantidad"]
         lots[0]["received"] = lots[0].get("received", 0) + entry["cantidad"]
-        self.insert(LEDGER, ingrediente_id=ingredient_id, tipo_movimiento=RECEIPT, fecha_movimiento=request["ts"], **entry)
+        self.insert(
+            LEDGER, ingrediente_id=ingredient_id, tipo_movimiento=RECEIPT, fecha_movimiento=request["ts"], **entry
+        )
 
     def stock_issue(self, request: dict, body: Body) -> None:
         request["lots_used"] = 0
@@ -132,10 +144,14 @@ class BackOffice:
         request["balance"] = float(self.balance(ingredient_id))
         ensure(entry["cantidad"] <= self.balance(ingredient_id), "stock_insuficiente")
         used = self.take(request, ingredient_id, **entry)
-        request.update(balance=float(self.balance(ingredient_id)), lots_used=len(used), last_lot_id=used[-1] if used else None)
+        request.update(
+            balance=float(self.balance(ingredient_id)), lots_used=len(used), last_lot_id=used[-1] if used else None
+        )
 
     def recipe_prepare(self, request: dict, body: Body) -> None:
-        pizzas, reference = body.whole("cantidad"), body.optional("referencia", 100) or f"ORDEN-{_millis(request['ts'])}"
+        pizzas, reference = body.whole("cantidad"), body.optional(
+            "referencia", 100
+        ) or f"ORDEN-{_millis(request['ts'])}"
         ensure(body.text("usuario", 50) and (request["receta_id"] or 0) > 0)
         lines = self.make(request, self.find("recetas", request["receta_id"], "activa"), pizzas, reference)
         cost = sum(line["cantidad_requerida"] * ingredient["costo_unitario"] for line, ingredient in lines) * pizzas
@@ -147,7 +163,11 @@ class BackOffice:
         line = fields.new_order_line(body)
         ensure(request["actor"] is not None)
         if recipe_id is None and line["pizza_name"]:
-            named = [row for row in self.rows("recetas", "activa", True) if line["pizza_name"].lower() in row["nombre"].lower()]
+            named = [
+                row
+                for row in self.rows("recetas", "activa", True)
+                if line["pizza_name"].lower() in row["nombre"].lower()
+            ]
             recipe_id = min(named, key=_recipe_key)["id"] if named else None
         request.update(order_id=order_id, receta_id=recipe_id)
         if recipe_id is not None:
@@ -230,7 +250,9 @@ class BackOffice:
 
     def ingredient_delete(self, request: dict, _: Body) -> None:
         own = self.find("ingredientes", request["ingrediente_id"], "activo")
-        ensure(all(lot["cantidad_disponible"] <= 0 for lot in self.rows("stock", "ingrediente_id", own["id"])), "HAS_STOCK")
+        ensure(
+            all(lot["cantidad_disponible"] <= 0 for lot in self.rows("stock", "ingrediente_id", own["id"])), "HAS_STOCK"
+        )
         using = {line["receta_id"] for line in self.rows("receta_ingredientes", "ingrediente_id", own["id"])}
         ensure(not any(recipe["id"] in using for recipe in self.rows("recetas", "activa", True)), "IN_RECIPE")
         own["activo"] = False

@@ -51,7 +51,9 @@ def read_tables(folder: str) -> dict[str, list[dict]]:
 
 
 def sale(**values) -> dict:
-    plain = {"order_id": "1", "quantity": "1", "order_date": "2025-01-01", "order_time": "12:00:00", "total_price": "10"}
+    plain = {
+        "order_id": "1", "quantity": "1", "order_date": "2025-01-01", "order_time": "12:00:00", "total_price": "10"
+    }
     return {**plain, "pizza_name": "Plain", "pizza_category": "Classic", "pizza_size": "M", **values}
 
 

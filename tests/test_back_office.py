@@ -38,7 +38,9 @@ def run(spark, shop, tmp_path):
 
 
 def test_lots_drain_by_expiry_and_the_rest_is_a_shortfall(run):
-    lots = [lot(1, 1, 5, fecha_vencimiento=date(2026, 3, 1)), lot(2, 1, 3, fecha_vencimiento=date(2020, 1, 1)), lot(3, 1, 2)]
+    lots = [
+        lot(1, 1, 5, fecha_vencimiento=date(2026, 3, 1)), lot(2, 1, 3, fecha_vencimiento=date(2020, 1, 1)), lot(3, 1, 2)
+    ]
     demands = [movement(1, "stock.issue", 1, 6), movement(2, "stock.issue", 1, 7)]
     picks, out = run(stock_changes.allocate_lots, stock=[*lots, lot(4, 2, 9)], solicitudes=demands)
     assert rows_of(picks, "seq", "stock_id", "cantidad", "restante") == [
@@ -52,7 +54,9 @@ def test_lots_drain_by_expiry_and_the_rest_is_a_shortfall(run):
 
 
 def test_counts_replace_or_insert_and_leave_the_ledger_alone(run):
-    counts = [stock_count(1, 1, " l1 ", 4), stock_count(2, 1, "Ñ", 1), stock_count(3, 1, "n", 2), stock_count(4, 9, "X", 1)]
+    counts = [
+        stock_count(1, 1, " l1 ", 4), stock_count(2, 1, "Ñ", 1), stock_count(3, 1, "n", 2), stock_count(4, 9, "X", 1)
+    ]
     _, out = run(stock_changes.upsert_stock, ingredientes=[ingredient(1)], stock=[lot(1, 1, 10)], solicitudes=counts)
     assert rows_of(out["stock"], "id", "lote", "cantidad_disponible") == [(1, "L1", 4), (2, "Ñ", 2)]
     assert rows_of(out[QUARANTINE], "seq", "errors") == [(4, [("ingrediente_id", "NOT_FOUND")])]
@@ -105,7 +109,9 @@ def test_recipe_documents_nest_their_lines_in_order(run, tmp_path):
     )
     parts = sorted((tmp_path / "out/recipe_documents").glob("*/*.json"))
     first, second = (json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").splitlines())
-    yam = {"ingrediente_id": 2, "nombre": "Ñame", "cantidad_requerida": 0.25, "unidad_medida": "kg", "costo_unitario": 8}
+    yam = {
+        "ingrediente_id": 2, "nombre": "Ñame", "cantidad_requerida": 0.25, "unidad_medida": "kg", "costo_unitario": 8
+    }
     assert (first["receta_id"], first["costo_estimado"], first["ingredientes"][0]) == (2, 4, yam)
     assert second["ingredientes"] == []
 
@@ -119,20 +125,28 @@ def test_an_order_gets_one_delivery_and_stands_without_a_courier(run, courier_st
     assert rows_of(out["ordenes"], "order_id", "line_no") == [("A", 1), ("A", 2), ("B", 1)]
     opened = rows_of(out["domicilios"], "order_id", "fecha_asignacion", "hora_entrega", "repartidor_id")
     waiting = rows_of(out["delivery_quarantine"], "order_id")
-    assert (opened, waiting) == (([("A", date(2024, 1, 1), "01:30:00", 7)], []) if courier_status == "activo" else ([], [("A",)]))
+    assert (opened, waiting) == (
+        ([("A", date(2024, 1, 1), "01:30:00", 7)], []) if courier_status == "activo" else ([], [("A",)])
+    )
 
 
 def test_a_patch_clears_optional_fields_but_not_required_ones(run):
     bodies = [{"nombre": None}, {}, {"orden_direccion": "New", "estado": None}]
     patches = [request(seq, "order.patch", body, order_id="A") for seq, body in enumerate(bodies)]
-    _, out = run(orders.patch_orders, ordenes=[order_line("A", nombre="Eva", orden_direccion="Old")], solicitudes=patches)
+    _, out = run(
+        orders.patch_orders, ordenes=[order_line("A", nombre="Eva", orden_direccion="Old")], solicitudes=patches
+    )
     assert rows_of(out["ordenes"], "nombre", "orden_direccion", "estado") == [(None, "Old", "pendiente")]
     assert rows_of(out[QUARANTINE], "seq", "errors") == [(2, [("estado", "INVALID")])]
 
 
 def test_only_its_own_cashier_deletes_an_order(run):
-    asked = [request(1, "order.delete", order_id="B", actor="other@shop.example"), request(2, "order.delete", order_id="A")]
-    _, out = run(orders.delete_orders, ordenes=[order_line("A"), order_line("A", 2), order_line("B")], solicitudes=asked)
+    asked = [
+        request(1, "order.delete", order_id="B", actor="other@shop.example"), request(2, "order.delete", order_id="A")
+    ]
+    _, out = run(
+        orders.delete_orders, ordenes=[order_line("A"), order_line("A", 2), order_line("B")], solicitudes=asked
+    )
     assert rows_of(out["ordenes"], "order_id") == [("B",)]
     assert rows_of(out[QUARANTINE], "seq", "outcome") == [(1, "FORBIDDEN")]
 
@@ -146,7 +160,14 @@ def test_searching_ignores_case_and_accents(spark, shop, text, found):
 def test_saving_a_recipe_replaces_its_lines_with_unused_ids(run):
     def saved(kind, *ingredient_ids):
         lines = [{"ingrediente_id": number, "cantidad_requerida": 1} for number in ingredient_ids]
-        return {"nombre": kind, "tipo_pizza": kind, "tamano": "GRANDE", "precio_base": 9, "tolerancia_merma": 0, "ingredientes": lines}
+        return {
+            "nombre": kind,
+            "tipo_pizza": kind,
+            "tamano": "GRANDE",
+            "precio_base": 9,
+            "tolerancia_merma": 0,
+            "ingredientes": lines,
+        }
 
     _, out = run(
         catalog.save_recipes,
@@ -183,7 +204,9 @@ def test_purging_cascades_to_purchase_orders_but_stops_at_lots(run):
         catalog.purge_retired_ingredients,
         ingredientes=[ingredient(1, activo=False), ingredient(2, activo=False), ingredient(3)],
         stock=[lot(1, 2, 0)],
-        pedidos=[{"id": number, "ingrediente_id": number, "cantidad": 1, "estado": "pendiente"} for number in (1, 2, 3)],
+        pedidos=[
+            {"id": number, "ingrediente_id": number, "cantidad": 1, "estado": "pendiente"} for number in (1, 2, 3)
+        ],
     )
     assert rows_of(outcomes) == [(1, "DELETED", 1), (2, "REFERENCED_ROW", 0)]
     assert rows_of(out["ingredientes"], "id") == rows_of(out["pedidos"], "id") == [(2,), (3,)]

@@ -29,7 +29,9 @@ def test_running_measures_carry_over_block_boundaries(spark, by_arrival):
     rows = [(random.choice("aaab"), seq, random.choice([None, *range(-5, 20)])) for seq in range(-40, 200, 3)]
     measures = {"sum": total("value"), "low": lowest("value").before(), "high": highest("value")}
     frame = spark.createDataFrame(rows, "key string, seq long, value long")
-    result = running_by_arrival(frame, ["key"], **measures) if by_arrival else running(frame, ["key"], ["seq"], **measures)
+    result = running_by_arrival(frame, ["key"], **measures) if by_arrival else running(
+        frame, ["key"], ["seq"], **measures
+    )
 
     def values(key, before):
         return [value for other, seq, value in rows if other == key and seq < before and value is not None]
@@ -49,7 +51,9 @@ def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
         }
     )
-    rows = spark.range(30_000, numPartitions=6).selectExpr("id", "CASE WHEN id % 4 > 0 THEN 0 WHEN id > 0 THEN id END AS key")
+    rows = spark.range(30_000, numPartitions=6).selectExpr(
+        "id", "CASE WHEN id % 4 > 0 THEN 0 WHEN id > 0 THEN id END AS key"
+    )
     matched = lookup(rows, rows.groupBy("key").count(), "key").agg(F.count("count"), F.max("id"))
     assert "skew=true" in executed_plan(matched)
     assert tuple(matched.first()) == (29_999, 29_999)
@@ -68,7 +72,9 @@ def test_admission_settles_a_chain_in_which_every_request_depends_on_the_one_bef
 def test_a_refused_issue_leaves_the_balance_to_later_ones(spark):
     random = Random(5)
     needs = [random.randint(0, 30) for _ in range(300)]
-    claims = spark.createDataFrame(list(enumerate(needs)), "seq long, need long").selectExpr("*", "1L AS ingrediente_id")
+    claims = spark.createDataFrame(list(enumerate(needs)), "seq long, need long").selectExpr(
+        "*", "1L AS ingrediente_id"
+    )
     balances = accumulate(needs, lambda left, need: left - need if need <= left else left, initial=2000)
     expected = [(seq,) for seq, (need, left) in enumerate(zip(needs, balances)) if need > left]
     assert rows_of(admission.admit(claims.withColumn("balance", F.lit(2000)), coupled=False).refused) == expected
@@ -79,7 +85,9 @@ def test_substring_matching_equals_trying_every_pair(spark):
     texts = [("".join(random.choices("ab %🍕", k=random.randint(0, 40))), rank) for rank in range(60)]
     cuts = [text[start : start + random.randint(1, 25)] for text, _ in texts for start in (0, 7)]
     terms = [*cuts, *(f"{cut}b" for cut in cuts), "_", "", None]
-    result = best_containing(spark.createDataFrame(zip(terms), "term string"), spark.createDataFrame(texts, "text string, rank int"))
+    result = best_containing(
+        spark.createDataFrame(zip(terms), "term string"), spark.createDataFrame(texts, "text string, rank int")
+    )
     ranks = {term: [rank for text, rank in texts if term in text] for term in terms if term}
     assert dict(rows_of(result)) == {term: min(found) for term, found in ranks.items() if found}
 

@@ -33,9 +33,12 @@ def test_the_sales_forecast_beats_repeating_the_last_week(spark, data_root, scal
     data_dir = str(data_root / scale)
     days = models.forecast_category_sales(spark, data_dir).toPandas()
     assert (days.forecast - days.actual).abs().sum() < (days.baseline - days.actual).abs().sum()
-    daily = f"WITH {cleaned_lines()} SELECT lower(trim(pizza_category)), order_date_std, round(sum(amount), 2) FROM lines GROUP BY ALL"
+    daily = f"""WITH {cleaned_lines()}
+        SELECT lower(trim(pizza_category)), order_date_std, round(sum(amount), 2) FROM lines GROUP BY ALL"""
     sold = {(category, day): float(amount) for category, day, amount in run_sql(daily, data_dir)[1]}
-    last_week = {(key[0], key[1].weekday()): amount for key, amount in sold.items() if "2025-11-27" <= str(key[1]) < "2025-12-04"}
+    last_week = {
+        (key[0], key[1].weekday()): amount for key, amount in sold.items() if "2025-11-27" <= str(key[1]) < "2025-12-04"
+    }
     assert len(days) == 28 * len({category for category, _ in sold if category})
     for row in days.itertuples():
         assert row.actual == sold.get((row.category, row.day), 0)
@@ -54,11 +57,17 @@ def test_the_demand_forecast_beats_the_last_week_and_zero(spark, data_root, scal
 
 
 def test_demand_is_summed_in_weeks_from_monday(spark, shop):
-    days = {datetime(2025, 11, 23): 1, datetime(2025, 11, 30, 23): 2, datetime(2025, 12, 1): 4, datetime(2025, 12, 28): 8}
+    days = {
+        datetime(2025, 11, 23): 1, datetime(2025, 11, 30, 23): 2, datetime(2025, 12, 1): 4, datetime(2025, 12, 28): 8
+    }
     ledger = [entry(amount, 1, amount, fecha_movimiento=day) for day, amount in days.items()]
     unseen = entry(9, 2, 1, fecha_movimiento=datetime(2025, 12, 2))
-    weeks = models.forecast_ingredient_demand(spark, shop(ingredientes=[ingredient(1), ingredient(2)], **{LEDGER: [*ledger, unseen]}))
-    assert [(week.day, actual, baseline) for week, actual, baseline in rows_of(weeks, "week", "actual", "baseline")] == [
+    weeks = models.forecast_ingredient_demand(
+        spark, shop(ingredientes=[ingredient(1), ingredient(2)], **{LEDGER: [*ledger, unseen]})
+    )
+    assert [
+        (week.day, actual, baseline) for week, actual, baseline in rows_of(weeks, "week", "actual", "baseline")
+    ] == [
         (1, 4, 2),
         (8, 0, 2),
         (15, 0, 2),
@@ -69,7 +78,9 @@ def test_demand_is_summed_in_weeks_from_monday(spark, shop):
 def test_cancellation_scores_rank_and_fit_later_orders(spark, large):
     scored = models.predict_order_cancellation(spark, large).toPandas()
     cancelled, kept = scored.cancelled.sum(), (~scored.cancelled).sum()
-    area_under_curve = (scored.probability.rank()[scored.cancelled].sum() - cancelled * (cancelled + 1) / 2) / (cancelled * kept)
+    area_under_curve = (
+        scored.probability.rank()[scored.cancelled].sum() - cancelled * (cancelled + 1) / 2
+    ) / (cancelled * kept)
 
     def log_loss(probability):
         return -np.log(np.where(scored.cancelled, probability, 1 - probability)).mean()
@@ -87,21 +98,29 @@ def test_categories_are_right_for_most_held_out_products(spark, large):
 
 
 def test_a_product_takes_its_most_frequent_label_and_list(spark, shop):
-    variants = [("A", " Sweet", "Miel"), ("A", "sweet", "Miel"), ("A", "Hot", "Chile"), ("B", "Z", None), ("B", "Y", None)]
+    variants = [
+        ("A", " Sweet", "Miel"), ("A", "sweet", "Miel"), ("A", "Hot", "Chile"), ("B", "Z", None), ("B", "Y", None)
+    ]
     rows = [sale(pizza_name=name, pizza_category=label, pizza_ingredients=items) for name, label, items in variants]
     products = models.fill_pizza_categories(spark, shop(ventas=[*rows, sale(pizza_name="C", pizza_category=" ")]))
-    assert rows_of(products) == [("A", "train", "sweet", "sweet"), ("B", "test", "y", "sweet"), ("C", "unlabelled", None, "sweet")]
+    assert rows_of(products) == [
+        ("A", "train", "sweet", "sweet"), ("B", "test", "y", "sweet"), ("C", "unlabelled", None, "sweet")
+    ]
 
 
 def test_recommendations_hit_more_often_than_the_best_sellers(spark, large):
-    _, lines = run_sql("SELECT nombre, pizza_name, created_at >= '2025-10-01' FROM ordenes WHERE estado <> 'cancelado'", large)
+    _, lines = run_sql(
+        "SELECT nombre, pizza_name, created_at >= '2025-10-01' FROM ordenes WHERE estado <> 'cancelado'", large
+    )
     lines = [(fold(line[0].strip()), *line[1:]) for line in lines if None not in line and line[0].strip()]
     known = {customer for customer, _, later in lines if not later}
     bought_later = {(customer, pizza) for customer, pizza, later in lines if later and customer in known}
     best_sellers = dict(Counter(pizza for _, pizza, later in lines if not later).most_common(3))
 
     suggested = models.recommend_pizzas(spark, large).collect()
-    assert sorted(row[:2] for row in suggested) == [(customer, place) for customer in sorted(known) for place in (1, 2, 3)]
+    assert sorted(row[:2] for row in suggested) == [
+        (customer, place) for customer in sorted(known) for place in (1, 2, 3)
+    ]
     assert len({(row.customer, row.pizza_name) for row in suggested}) == len(suggested)
     assert all(row.hit == ((row.customer, row.pizza_name) in bought_later) for row in suggested)
     assert sum(row.hit for row in suggested) > sum(pizza in best_sellers for _, pizza in bought_later)
@@ -113,16 +132,22 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, data_root
     logs = np.log1p(customers[["recency_days", "orders", "spend"]].clip(lower=0).to_numpy())
     points, segments = (logs - logs.mean(axis=0)) / logs.std(axis=0), customers.segment.to_numpy()
     assert set(segments) == set(range(5))
-    distances = np.stack([((points - points[segments == segment].mean(axis=0)) ** 2).sum(axis=1) for segment in range(5)])
+    distances = np.stack(
+        [((points - points[segments == segment].mean(axis=0)) ** 2).sum(axis=1) for segment in range(5)]
+    )
     assert (distances.argmin(axis=0) == segments).mean() >= 0.95
     assert distances[segments, np.arange(len(points))].sum() <= 0.35 * (points**2).sum()
 
 
 def test_changing_the_held_out_period_changes_no_prediction(spark, shop, data_sets):
     tables = read_tables(data_sets["sample"])
-    tables["ventas"] += [sale(order_date="2025-12-04", pizza_category=name, total_price="5000") for name in ("Picante", "New")]
+    tables["ventas"] += [
+        sale(order_date="2025-12-04", pizza_category=name, total_price="5000") for name in ("Picante", "New")
+    ]
     tables[LEDGER].append(entry(10**12, 1, 5000, fecha_movimiento=datetime(2025, 12, 1)))
-    rebought = shop(**tables | {"ordenes": [*tables["ordenes"], order_line("new", nombre="Mostrador", pizza_name="New")]})
+    rebought = shop(
+        **tables | {"ordenes": [*tables["ordenes"], order_line("new", nombre="Mostrador", pizza_name="New")]}
+    )
     for line in tables["ordenes"]:
         if line["estado"] == "entregado" and (line["created_at"] or datetime.min) >= datetime(2025, 7, 1):
             line["estado"] = "cancelado"

@@ -53,7 +53,9 @@ def test_times_are_read_day_first_and_fall_back_to_midnight(spark, shop):
 
 def test_month_first_reverses_only_the_ambiguous_dates(spark, shop):
     lines = [{"order_date": "1/2/2015"}, {"order_date": "13/2/2015"}]
-    assert cleaned_values(spark, shop, "order_date_std", lines, month_first=True) == [date(2015, 1, 2), date(2015, 2, 13)]
+    assert cleaned_values(spark, shop, "order_date_std", lines, month_first=True) == [
+        date(2015, 1, 2), date(2015, 2, 13)
+    ]
 
 
 def test_a_day_without_order_ids_has_its_sales_as_the_ticket(spark, shop):
@@ -62,7 +64,9 @@ def test_a_day_without_order_ids_has_its_sales_as_the_ticket(spark, shop):
 
 
 def test_a_quotient_just_below_half_a_cent_is_rounded_only_once(spark):
-    pairs = spark.createDataFrame([(1, 49_996, 10**7), (2, 1, 200), (3, -1, 200), (4, 1, 0)], "id int, top long, bottom long")
+    pairs = spark.createDataFrame(
+        [(1, 49_996, 10**7), (2, 1, 200), (3, -1, 200), (4, 1, 0)], "id int, top long, bottom long"
+    )
     quotient = divide_to_cents(F.col("top").cast("decimal(38,2)"), F.col("bottom")).cast("double")
     assert rows_of(pairs.select("id", quotient.alias("quotient"))) == [(1, 0), (2, 0.01), (3, -0.01), (4, None)]
 
@@ -96,7 +100,9 @@ def test_loads_correct_earlier_days_and_count_only_once(spark, shop, tmp_path):
 def test_large_baskets_count_in_full(spark, shop):
     random, names = Random(3), [f"Pizza {number}" for number in range(30)]
     baskets = [names, names[:20], *(random.sample(names, random.randint(1, 9)) for _ in range(25)), *[names[:5]] * 8]
-    data_dir = shop(ventas=[sale(order_id=str(order), pizza_name=name) for order, held in enumerate(baskets) for name in held])
+    data_dir = shop(
+        ventas=[sale(order_id=str(order), pizza_name=name) for order, held in enumerate(baskets) for name in held]
+    )
     assert_matches_sql(sales.basket_pairs(spark, data_dir), sales_sql.BASKET_PAIRS, data_dir)
     sets = sales.frequent_pizza_sets(spark, data_dir)
     assert_matches_sql(sets, sales_sql.FREQUENT_PIZZA_SETS, data_dir)

@@ -43,7 +43,9 @@ def streamed(spark, shop, messy, tmp_path, monkeypatch):
     def stream(job, *names: str, in_order: bool = False):
         tables, out_dir = read_tables(messy), str(tmp_path / "state")
         data_dir = shop(**tables | dict.fromkeys(names))
-        arriving = {name: tables[name] if in_order else Random(1).sample(tables[name], len(tables[name])) for name in names}
+        arriving = {
+            name: tables[name] if in_order else Random(1).sample(tables[name], len(tables[name])) for name in names
+        }
 
         def deliver_third(number: int) -> None:
             for name, rows in arriving.items():
@@ -109,7 +111,12 @@ def test_cashier_shifts(streamed, messy):
 def test_a_late_line_joins_two_stored_shifts(spark, shop, tmp_path):
     data_dir = shop(ordenes=None)
     for number, hours in enumerate([(0, 8, 12.001), (4,)]):
-        deliver(data_dir, "ordenes", number, [order_line(str(hour), created_at=NOON + timedelta(hours=hour)) for hour in hours])
+        deliver(
+            data_dir,
+            "ordenes",
+            number,
+            [order_line(str(hour), created_at=NOON + timedelta(hours=hour)) for hour in hours],
+        )
     shifts = orders.stream_cashier_shifts(spark, data_dir, str(tmp_path / "state"), ONE_FILE_AT_A_TIME)
     assert rows_of(shifts, "first_at", "lines") == [(NOON, 3), (NOON + timedelta(hours=12.001), 1)]
 
