@@ -5,14 +5,16 @@ from ovenbird.plans.quality_sql import INGREDIENT_REQUESTS, RECIPE_REQUESTS
 
 _WITH_STORABLE = f"""WITH {INGREDIENT_REQUESTS},
 storable AS (
-    SELECT *, {fold("nombre")} AS name FROM ingredient_requests WHERE errors = '' AND coalesce(length(alergenos), 0) <= 255),
+    SELECT *, {fold("nombre")} AS name
+    FROM ingredient_requests WHERE errors = '' AND coalesce(length(alergenos), 0) <= 255),
 names AS (SELECT id, {fold("nombre")} AS name FROM ingredientes)"""
 
 CREATE_INGREDIENTS = f"""{_WITH_STORABLE},
 firsts AS (
     SELECT * FROM storable ANTI JOIN names USING (name) WHERE operacion = 'ingredient.create'
     QUALIFY seq = min(seq) OVER (PARTITION BY name)),
-created AS (SELECT seq, {next_id("ingredientes", "seq")} AS id, nombre, costo_unitario, ts AS fecha_creacion FROM firsts)
+created AS (
+    SELECT seq, {next_id("ingredientes", "seq")} AS id, nombre, costo_unitario, ts AS fecha_creacion FROM firsts)
 SELECT seq, CASE WHEN id IS NOT NULL THEN 'OK' WHEN seq IN (SELECT seq FROM storable) THEN 'DUPLICATE_ENTRY'
                  ELSE 'INVALID' END AS outcome,
        id, nombre, {doubles("costo_unitario")}, fecha_creacion
@@ -71,7 +73,8 @@ uses AS (
 tried AS (
     SELECT seq, operacion, s.ingrediente_id AS target_id,
            CASE WHEN NOT EXISTS (SELECT 1 FROM ingredientes WHERE id = s.ingrediente_id AND activo) THEN 'NOT_FOUND'
-                WHEN s.ingrediente_id IN (SELECT ingrediente_id FROM stock WHERE cantidad_disponible > 0) THEN 'HAS_STOCK'
+                WHEN s.ingrediente_id IN (SELECT ingrediente_id FROM stock WHERE cantidad_disponible > 0)
+                THEN 'HAS_STOCK'
                 WHEN EXISTS (SELECT 1 FROM uses u WHERE u.ingrediente_id = s.ingrediente_id
                              AND (until IS NULL OR until > s.seq)) THEN 'IN_RECIPE'
                 ELSE 'OK' END AS alone

@@ -5,7 +5,8 @@ from ovenbird.plans.common_sql import HEADS, ORDER_STATUSES, field, fold, next_i
 _SENDERS = f"""
 reports AS (
     SELECT * EXCLUDE (repartidor_id),
-           CASE WHEN {field("correo")} <> '' THEN 'correo' WHEN {field("telefono")} <> '' THEN 'telefono' END AS matched_by,
+           CASE WHEN {field("correo")} <> '' THEN 'correo'
+                WHEN {field("telefono")} <> '' THEN 'telefono' END AS matched_by,
            {fold(f"IF(matched_by = 'correo', {field('correo')}, {field('telefono')})")} AS contact
     FROM solicitudes WHERE operacion IN ('delivery.status', 'courier.status')),
 contacts AS (
@@ -60,7 +61,8 @@ WITH promised AS (
     WHERE regexp_full_match(hora_entrega, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
       AND lower({trim("estado")}) IS DISTINCT FROM 'cancelado'),
 loads AS (
-    SELECT a.domicilio_id, a.repartidor_id, strftime(a.fecha_asignacion, '%Y-%m') AS month, a.opened, count(*) AS open_now
+    SELECT a.domicilio_id, a.repartidor_id, strftime(a.fecha_asignacion, '%Y-%m') AS month, a.opened,
+           count(*) AS open_now
     FROM promised a JOIN promised b ON a.repartidor_id = b.repartidor_id AND b.opened <= a.opened AND a.opened < b.due
     GROUP BY ALL)
 SELECT repartidor_id, month, count(*) AS deliveries, max(open_now) AS peak,

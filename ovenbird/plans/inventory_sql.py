@@ -90,7 +90,8 @@ usual AS (
     FROM entries GROUP BY 1, 2)
 SELECT id, ingrediente_id, tipo_movimiento, {doubles("cantidad median")}, group_size,
        {double("e.cantidad")} / {double("u.median")} AS ratio
-FROM entries e JOIN usual u USING (ingrediente_id, tipo_movimiento) WHERE group_size >= 5 AND e.cantidad > 20 * u.median"""
+FROM entries e JOIN usual u USING (ingrediente_id, tipo_movimiento)
+WHERE group_size >= 5 AND e.cantidad > 20 * u.median"""
 
 RECONCILE_ORDER_ISSUES = f"""
 WITH needed AS (
@@ -113,7 +114,8 @@ WITH uses AS (
            quantity * CAST(cantidad_requerida AS DECIMAL(20,2)) AS amount
     FROM ordenes JOIN receta_ingredientes USING (receta_id) JOIN recetas r ON r.id = receta_id
     WHERE estado <> 'cancelado' AND created_at IS NOT NULL),
-needed AS (SELECT ingrediente_id, month, sum(amount) AS amount, sum(amount * waste) * 0.01 AS slack FROM uses GROUP BY 1, 2),
+needed AS (
+    SELECT ingrediente_id, month, sum(amount) AS amount, sum(amount * waste) * 0.01 AS slack FROM uses GROUP BY 1, 2),
 taken AS (
     SELECT ingrediente_id, strftime(fecha_movimiento, '%Y-%m') AS month, sum(cantidad) AS amount
     FROM movimientos_inventario WHERE tipo_movimiento = 'SALIDA' AND fecha_movimiento IS NOT NULL GROUP BY 1, 2),

@@ -24,7 +24,8 @@ totals AS (
     SELECT order_id, count(*) AS lines, {double("sum(total_price)")} AS total,
            string_agg(concat_ws(' ', pizza_name, {_SIZE_LABEL}, 'x' || quantity), ', ' ORDER BY line_no) AS pizzas
     FROM ordenes GROUP BY 1)
-SELECT order_id, nombre, estado, correo_cajero, created_at, lines, total, pizzas FROM heads JOIN totals USING (order_id)"""
+SELECT order_id, nombre, estado, correo_cajero, created_at, lines, total, pizzas
+FROM heads JOIN totals USING (order_id)"""
 
 SEARCH_ORDERS = f"""
 SELECT order_id, line_no, nombre, pizza_name, {doubles("total_price")}, estado
@@ -51,12 +52,16 @@ def _amount(name: str) -> str:
 
 
 NORMALIZED = f"""normalized AS (
-    SELECT seq, ts, coalesce(nullif(order_id, ''), 'ORD-' || epoch_ms(date_trunc('millisecond', ts)) || '-' || seq) AS order_id,
+    SELECT seq, ts,
+           coalesce(nullif(order_id, ''), 'ORD-' || epoch_ms(date_trunc('millisecond', ts)) || '-' || seq) AS order_id,
            nullif({field("pizza_name")}, '') AS pizza_name,
-           CASE WHEN size IN ('PEQUEÑA', 'PEQUEÑO', 'SMALL', 'S') THEN 'S' WHEN size IN ('GRANDE', 'LARGE', 'L') THEN 'L'
+           CASE WHEN size IN ('PEQUEÑA', 'PEQUEÑO', 'SMALL', 'S') THEN 'S'
+                WHEN size IN ('GRANDE', 'LARGE', 'L') THEN 'L'
                 WHEN size IN ('FAMILIAR', 'FAMILY', 'XL', 'EXTRA_LARGE') THEN 'XL' ELSE 'M' END AS pizza_size,
-           {_SIZE_LABEL} AS size_label, CAST(round(coalesce(nullif({_amount("quantity")}, 0), 1)) AS INTEGER) AS quantity,
-           round(coalesce({_amount("unit_price")}, 0), 2) AS unit_price, round({_amount("total_price")}, 2) AS total_price,
+           {_SIZE_LABEL} AS size_label,
+           CAST(round(coalesce(nullif({_amount("quantity")}, 0), 1)) AS INTEGER) AS quantity,
+           round(coalesce({_amount("unit_price")}, 0), 2) AS unit_price,
+           round({_amount("total_price")}, 2) AS total_price,
            coalesce(nullif({field("modo_entrega")}, ''), 'para_llevar') AS modo_entrega,
            nullif({field("nombre")}, '') AS nombre, nullif({field("orden_direccion")}, '') AS orden_direccion,
            'pendiente' AS estado
@@ -106,7 +111,8 @@ writes AS (
                                WHEN 'orden_direccion' THEN coalesce(length(value), 0) <= 255
                                WHEN 'estado' THEN coalesce(value, '') IN {ORDER_STATUSES}
                                ELSE coalesce(value, '') IN ('para_llevar', 'domicilio') END) OVER (PARTITION BY seq))
-SELECT order_id, line_no, {_PATCHED}, max(seq) AS last_seq FROM ordenes LEFT JOIN writes USING (order_id) GROUP BY 1, 2"""
+SELECT order_id, line_no, {_PATCHED}, max(seq) AS last_seq
+FROM ordenes LEFT JOIN writes USING (order_id) GROUP BY 1, 2"""
 
 DELETE_ORDERS = f"""WITH {HEADS},
 judged AS (

@@ -42,5 +42,6 @@ SELECT {next_id("pedidos", "seq")}, ingrediente_id, cantidad, estado, 'inserted'
 RECEIVE_SUPPLIER_STOCK = f"""
 WITH delivered AS (SELECT ingrediente_id AS id, {_UNITS} AS units FROM solicitudes
                    WHERE operacion = 'purchase.receive' AND units > 0)
-SELECT id, proveedor, count(units) AS receipts, CAST(min(stock_actual) + coalesce(sum(units), 0) AS BIGINT) AS stock_actual
+SELECT id, proveedor, count(units) AS receipts,
+       CAST(min(stock_actual) + coalesce(sum(units), 0) AS BIGINT) AS stock_actual
 FROM ingredientes LEFT JOIN delivered USING (id) GROUP BY 1, 2"""

@@ -60,7 +60,8 @@ STOCK_REQUESTS = f"""stock_requests AS (
     FROM (SELECT seq, ts, operacion, ingrediente_id, cuerpo, {text("lote")} AS lote,
                  {quantity(field("cantidad"))} AS moved, {quantity(field("cantidad_disponible"))} AS counted,
                  {quantity(field("min_threshold"))} AS threshold,
-                 try_cast(IF(regexp_full_match({_EXPIRY}, '{_ISO}'), left({_EXPIRY}, 10), NULL) AS DATE) AS fecha_vencimiento
+                 try_cast(IF(regexp_full_match({_EXPIRY}, '{_ISO}'), left({_EXPIRY}, 10), NULL) AS DATE)
+                     AS fecha_vencimiento
           FROM solicitudes WHERE operacion IN ('stock.upsert', 'stock.receive', 'stock.issue')))"""
 
 VALIDATE_STOCK_REQUESTS = f"""WITH {STOCK_REQUESTS}
@@ -198,7 +199,8 @@ changes AS (
     FROM solicitudes)
 SELECT seq, operacion,
        CASE WHEN u.id IS NULL THEN 'UNKNOWN_ACTOR' WHEN lower(rol) <> required THEN 'WRONG_ROLE'
-            WHEN operacion IN ('order.update', 'order.delete') AND correo_cajero <> actor THEN 'NOT_OWNER' END AS finding,
+            WHEN operacion IN ('order.update', 'order.delete') AND correo_cajero <> actor
+            THEN 'NOT_OWNER' END AS finding,
        u.id AS usuario_id
 FROM changes LEFT JOIN senders u ON sender = nullif({_lowered("actor")}, '') LEFT JOIN heads USING (order_id)
 WHERE required IS NOT NULL AND finding IS NOT NULL"""

@@ -22,20 +22,23 @@ SELECT id AS line_id, receta_id, ingrediente_id, ingrediente, {doubles("cantidad
 FROM counting"""
 
 RECIPE_CATALOG = f"""{_WITH_RECIPES}
-SELECT r.id AS receta_id, nombre, tipo_pizza, tamano, {doubles("precio_base tolerancia_merma")}, count(l.id) AS line_count,
+SELECT r.id AS receta_id, nombre, tipo_pizza, tamano, {doubles("precio_base tolerancia_merma")},
+       count(l.id) AS line_count,
        coalesce(string_agg({_LINE_TEXT}, '; ' ORDER BY {fold("ingrediente")}, l.id), '') AS ingredientes,
        {doubles("costo_estimado")}
 FROM costed r LEFT JOIN counting l ON l.receta_id = r.id WHERE activa GROUP BY ALL"""
 
 RECIPE_MARGINS = f"""{_WITH_RECIPES}
-SELECT id AS receta_id, nombre, {doubles("precio_base costo_estimado")}, {double("precio_base - costo_estimado")} AS margen,
+SELECT id AS receta_id, nombre, {doubles("precio_base costo_estimado")},
+       {double("precio_base - costo_estimado")} AS margen,
        {ratio_in_cents("100 * (precio_base - costo_estimado)", "precio_base")} AS porcentaje_margen
 FROM costed WHERE activa"""
 
 RECIPE_AVAILABILITY = f"""{_WITH_RECIPES}
 SELECT r.id AS receta_id, nombre, tipo_pizza, tamano, {doubles("precio_base costo_estimado")},
        count(ingrediente_id) = 0 AS disponible,
-       coalesce(string_agg({_LINE_TEXT}, '; ' ORDER BY {fold("ingrediente")}, ingrediente_id), '') AS ingredientes_faltantes
+       coalesce(string_agg({_LINE_TEXT}, '; ' ORDER BY {fold("ingrediente")}, ingrediente_id), '')
+           AS ingredientes_faltantes
 FROM costed r LEFT JOIN needs n ON n.receta_id = r.id AND cantidad_requerida > on_hand WHERE activa GROUP BY ALL"""
 
 AVAILABILITY_SUMMARY = f"""
@@ -65,7 +68,8 @@ SELECT seq, outcome, cantidad, checked, short_ids, short_ids = '' AS stock_sufic
 FROM questions LEFT JOIN answers USING (seq)"""
 
 MATCH_RECIPE_NAME = f"""
-WITH searches AS (SELECT seq, nullif(lower({field("nombre")}), '') AS term FROM solicitudes WHERE operacion = 'recipe.search')
+WITH searches AS (
+    SELECT seq, nullif(lower({field("nombre")}), '') AS term FROM solicitudes WHERE operacion = 'recipe.search')
 SELECT seq, r.id AS receta_id, nombre
 FROM searches LEFT JOIN (SELECT *, lower(nombre) AS lowered FROM recetas WHERE activa) r ON contains(lowered, term)
 QUALIFY row_number() OVER (PARTITION BY seq ORDER BY {_CATALOG_ORDER}) = 1"""
@@ -79,7 +83,8 @@ WHERE operacion = 'recipe.by_type' QUALIFY row_number() OVER (PARTITION BY seq O
 
 MENU_PROFIT = f"""{_WITH_RECIPES},
 sold AS (
-    SELECT receta_id, CAST(sum(quantity) AS BIGINT) AS units, sum(total_price) AS revenue, units * costo_estimado AS cost,
+    SELECT receta_id, CAST(sum(quantity) AS BIGINT) AS units, sum(total_price) AS revenue,
+           units * costo_estimado AS cost,
            CAST(revenue AS DECIMAL(30,4)) - cost AS profit
     FROM ordenes JOIN costed ON id = receta_id WHERE estado <> 'cancelado' GROUP BY receta_id, costo_estimado)
 SELECT receta_id, units, {doubles("revenue cost profit")}, row_number() OVER ranking AS position,

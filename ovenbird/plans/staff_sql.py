@@ -32,14 +32,16 @@ passed AS (
       AND NOT EXISTS (SELECT 1 FROM emails e WHERE e.email_key = r.email_key AND e.id <> r.usuario_id)
     QUALIFY usuario_id = arg_min(usuario_id, seq) OVER (PARTITION BY email_key)),
 winners AS (SELECT * FROM passed QUALIFY seq = max(seq) OVER (PARTITION BY usuario_id)),
-changed AS (SELECT id, {edited("nombre email telefono rol estado")} FROM usuarios t LEFT JOIN winners w ON usuario_id = id),
+changed AS (
+    SELECT id, {edited("nombre email telefono rol estado")} FROM usuarios t LEFT JOIN winners w ON usuario_id = id),
 removed AS (SELECT nullif({fold(text("email"))}, '') AS email_key FROM solicitudes WHERE operacion = 'user.delete')
 SELECT *, '' AS password, lower({trim("estado")}) = 'activo' AS activo
 FROM changed ANTI JOIN removed ON email_key = {fold(trim("email"))}"""
 
 MATCH_USERS = f"""
 WITH probes AS (
-    SELECT seq, CASE WHEN {text("email")} <> '' THEN 'email' WHEN {text("telefono")} <> '' THEN 'telefono' END AS matched_by,
+    SELECT seq, CASE WHEN {text("email")} <> '' THEN 'email'
+                     WHEN {text("telefono")} <> '' THEN 'telefono' END AS matched_by,
            IF(matched_by = 'email', lower({text("email")}), {text("telefono")}) AS contact
     FROM solicitudes WHERE operacion = 'user.find'),
 contacts AS (

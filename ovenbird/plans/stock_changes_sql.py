@@ -15,7 +15,8 @@ WHERE operacion = '{operation}' AND errors = '' AND ingrediente_id IN (SELECT id
 UPSERT_STOCK = f"""WITH {STOCK_REQUESTS},
 counts AS ({passing("stock.upsert")}),
 winners AS (
-    SELECT *, min(seq) OVER lot AS first_seq, arg_min(lote, seq) OVER lot AS first_lote, arg_min(ts, seq) OVER lot AS born
+    SELECT *, min(seq) OVER lot AS first_seq, arg_min(lote, seq) OVER lot AS first_lote,
+           arg_min(ts, seq) OVER lot AS born
     FROM counts WINDOW lot AS (PARTITION BY ingrediente_id, lote_key) QUALIFY seq = max(seq) OVER lot),
 keyed AS (SELECT *, {fold("lote")} AS lote_key FROM stock),
 merged AS (

@@ -15,8 +15,16 @@ from ovenbird.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Quotes are doubled as in RFC 4180. A null marker that never occurs keeps a quoted empty text from becoming null.
-CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "escape": '"', "nullValue": "\0"}
+CSV_OPTIONS = {
+    "header": True,
+    "mode": "PERMISSIVE",
+    # Quotes are doubled, as in RFC 4180.
+    "escape": '"',
+    # A marker that never occurs keeps a quoted empty text from becoming null.
+    "nullValue": "\0",
+    # When it skips a column that holds a quoted empty text, the parser garbles the rest of the line.
+    "columnPruning": False,
+}
 
 
 def detect_separator(header: Column) -> Column:

@@ -8,7 +8,8 @@ from ovenbird.plans.stock_changes_sql import WITH_ISSUES, passing
 LATEST_COUNTS = f"""WITH {STOCK_REQUESTS}
 SELECT ingrediente_id, lote_key, seq AS last_seq, {doubles("cantidad_disponible min_threshold")}, fecha_vencimiento,
        count(*) OVER lot AS counts
-FROM ({passing("stock.upsert")}) WINDOW lot AS (PARTITION BY ingrediente_id, lote_key) QUALIFY seq = max(seq) OVER lot"""
+FROM ({passing("stock.upsert")})
+WINDOW lot AS (PARTITION BY ingrediente_id, lote_key) QUALIFY seq = max(seq) OVER lot"""
 
 
 def _urgency(amount: str) -> str:
@@ -45,7 +46,8 @@ SELECT cashier, min(created_at) AS first_at, max(created_at) AS last_at, count(*
 FROM numbered GROUP BY cashier, shift"""
 
 DELIVERY_FINDINGS = f"""WITH {HEADS},
-sent AS (SELECT order_id, count(*) AS n, max(domicilio_id) AS domicilio_id, max(estado) AS status FROM domicilios GROUP BY 1)
+sent AS (
+    SELECT order_id, count(*) AS n, max(domicilio_id) AS domicilio_id, max(estado) AS status FROM domicilios GROUP BY 1)
 SELECT order_id, coalesce(n, 0) AS deliveries, domicilio_id,
        CASE WHEN line_no IS NULL THEN 'NO_ORDER' WHEN n IS NULL THEN 'NO_DELIVERY' WHEN n > 1 THEN 'DUPLICATE'
             WHEN lower({trim("status")}) IS DISTINCT FROM lower({trim("estado")}) THEN 'STATUS_DIFFERS'

@@ -58,6 +58,11 @@ def test_a_header_with_both_marks_is_comma_separated(spark, tmp_path):
     assert rows_of(read_sales_csv(spark, path), "order_id", "order_time") == [("7", None)]
 
 
+def test_a_quoted_empty_value_in_an_unused_column_harms_no_other(spark, tmp_path):
+    path = write(tmp_path / "a.csv", 'order_id,pizza_id,quantity,pizza_ingredients,pizza_name\n1,"",2,"a ""b""",Uno\n')
+    assert rows_of(read_sales_csv(spark, path), "order_id", "quantity", "pizza_name") == [("1", "2", "Uno")]
+
+
 def test_quoted_line_breaks_survive_on_request(spark, tmp_path):
     path = write(tmp_path / "a.csv", 'order_id,pizza_name\n1,"two\nlines"\n2,""\n3,\n')
     assert rows_of(read_sales_csv(spark, path, multiline=True), "pizza_name") == [(None,), ("",), ("two\nlines",)]
