@@ -1,4 +1,4 @@
-"""Checks of the rules that no database enforces across the services: logical keys, references and access."""
+"""Checks of the rules that files do not enforce: column constraints, logical keys, references and access."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -11,7 +11,7 @@ from ovenbird.functions.text import non_empty, trim, trim_fold, trim_lower
 from ovenbird.operators.joins import lookup
 from ovenbird.operators.orders import order_heads
 from ovenbird.operators.verdicts import of_kind
-from ovenbird.schemas import LEDGER, PRIMARY_KEYS, TABLES
+from ovenbird.schemas import CONSTRAINTS, LEDGER, MAX_AMOUNT, PRIMARY_KEYS, TABLES
 
 # The columns that should identify a row of each table, apart from its id.
 LOGICAL_KEYS = {
@@ -35,6 +35,21 @@ CASHIER_OPERATIONS = ("order.create", "order.update", "order.patch", "order.stat
 OWNER_OPERATIONS = ("order.update", "order.delete")
 
 
+def check_columns(rows: DataFrame, table: str) -> DataFrame:
+    """One row per column rule of a table, with the number of ``violations`` among these rows, from a single scan."""
+    required, lengths, domains = CONSTRAINTS[table]
+    amounts = [name for name, kind in TABLES[table].items() if kind.startswith("decimal")]
+    broken = [
+        *((name, "NULL", f"{name} IS NULL") for name in (*PRIMARY_KEYS[table], *required)),
+        *((name, "LENGTH", f"length({name}) > {longest}") for name, longest in lengths.items()),
+        *((name, "DOMAIN", f"{name} NOT IN {allowed}") for name, allowed in domains.items()),
+        *((name, "RANGE", f"abs({name}) > {MAX_AMOUNT}") for name in amounts),
+    ]
+    counts = ", ".join(f"struct('{table}', '{name}', '{code}', count_if({test}))" for name, code, test in broken)
+    counted = rows.selectExpr(f"array({counts}) AS rules").select(F.inline("rules"))
+    return counted.toDF("table_name", "column_name", "rule", "violations")
+
+
 def repeated_keys(rows: DataFrame, table: str) -> DataFrame:
     """The rows of a table that share their logical key with a row of lower id."""
     parts = [trim_fold(name) if TABLES[table][name] == "string" else F.col(name) for name in LOGICAL_KEYS[table]]

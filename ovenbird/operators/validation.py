@@ -4,8 +4,6 @@ Every function takes requests and returns verdicts with the cleaned fields as co
 reported, in the order of the rules.
 """
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from ovenbird.functions.numbers import to_number, to_whole
 from ovenbird.functions.text import fold, non_empty, or_default, trim, trim_fold, trim_lower
 from ovenbird.operators.verdicts import STRICT_JSON, flag, json_fields, of_kind, require, sent, with_body
 
-MAX_AMOUNT = Decimal("99999999.99")
 DEFAULT_WASTE_PERCENT = 5
 
 # Something, an at sign, and something with a dot inside, none of it white space.
@@ -46,7 +43,7 @@ def _positive(column: str) -> Column:
 def _quantity(text: Column) -> Column:
     """A quantity to 3 places; null if it is junk or too large to store."""
     quantity = to_number(text, "decimal(11,3)")
-    return F.when(quantity <= MAX_AMOUNT, quantity)
+    return F.when(quantity <= schemas.MAX_AMOUNT, quantity)
 
 
 def validate_ingredients(requests: DataFrame) -> DataFrame:
@@ -211,7 +208,7 @@ def check_order_columns(lines: DataFrame) -> DataFrame:
 
     def price(column: str) -> Column:
         amount = to_number(text(column))
-        return F.when(F.abs(amount) <= MAX_AMOUNT, amount.try_cast(schemas.AMOUNT))
+        return F.when(F.abs(amount) <= schemas.MAX_AMOUNT, amount.try_cast(schemas.AMOUNT))
 
     def domain(value: Column, allowed: tuple[str, ...]) -> Column:
         return F.when(F.isnull(value), "NULL").when(~value.isin(*allowed), "DOMAIN")
@@ -312,6 +309,16 @@ def validate_purchase_statuses(requests: DataFrame) -> DataFrame:
     return require(_cleaned(requests, estado=sent("estado")), estado=F.col("estado").isin(*schemas.PURCHASE_STATUSES))
 
 
+def validate_supplier_items(requests: DataFrame) -> DataFrame:
+    """New entries of a supplier's catalog, which need a name, an opening count and the supplier."""
+    return require(
+        _cleaned(requests, "nombre", "proveedor", stock_actual=to_whole(sent("stock_actual"), "int")),
+        nombre=_filled("nombre", 100),
+        stock_actual=F.isnotnull("stock_actual"),
+        proveedor=_filled("proveedor", 100),
+    )
+
+
 def validate_supplier_receipts(requests: DataFrame) -> DataFrame:
     """Deliveries from suppliers, counted in whole units."""
     return require(_cleaned(requests, cantidad=to_whole(sent("cantidad"), "int")), cantidad=_positive("cantidad"))

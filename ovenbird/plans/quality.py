@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird.operators import audits, validation
+from ovenbird.operators.joins import stack
 from ovenbird.operators.verdicts import accepted, is_ok, only_if_ok, quarantine
 from ovenbird.plans.common import logged, report
-from ovenbird.schemas import REQUESTS
+from ovenbird.schemas import CONSTRAINTS, REQUESTS
 from ovenbird.sources.scratch import materialize
 from ovenbird.sources.snapshots import Snapshot, replace
 
@@ -67,6 +68,12 @@ def validate_order_columns(spark: SparkSession, data_dir: str, out_dir: str | No
     return verdicts.select("seq", "valid", F.array_join(coded, ",").alias("errors"))
 
 
+def audit_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each not-null, length, domain and range rule, which the database would refuse in a push."""
+    tables = Snapshot.open(spark, data_dir)
+    return stack(*(audits.check_columns(tables[name], name) for name in CONSTRAINTS))
+
+
 def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that repeat a logical key which the database does not enforce."""
     return audits.audit_duplicate_keys(Snapshot.open(spark, data_dir))

@@ -13,6 +13,7 @@ from ovenbird.plans.common_sql import (
     trim,
     whole,
 )
+from ovenbird.schemas import CONSTRAINTS, PRIMARY_KEYS, TABLES
 
 _INGREDIENT_ERRORS = failed_fields(
     nombre="length(nombre) BETWEEN 1 AND 100",
@@ -135,6 +136,22 @@ ORDER_EDITS = f"""order_edits AS (
 VALIDATE_ORDER_COLUMNS = f"WITH {ORDER_EDITS} SELECT seq, errors = '' AS valid, errors FROM order_edits"
 
 
+def _violations(table: str) -> list[str]:
+    rules = CONSTRAINTS[table]
+    holds = {(name, "NULL"): f"{name} IS NOT NULL" for name in PRIMARY_KEYS[table] + rules.required}
+    holds |= {(name, "LENGTH"): f"length({name}) <= {longest}" for name, longest in rules.lengths.items()}
+    holds |= {(name, "DOMAIN"): f"{name} IN {allowed}" for name, allowed in rules.domains.items()}
+    holds |= {(name, "RANGE"): f"abs({name}) < 100000000" for name, kind in TABLES[table].items() if "decimal" in kind}
+    return [
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, '{code}' AS rule, count(*) AS violations "
+        f"FROM {table} WHERE NOT ({condition})"
+        for (name, code), condition in holds.items()
+    ]
+
+
+AUDIT_COLUMN_RULES = " UNION ALL ".join(query for table in CONSTRAINTS for query in _violations(table))
+
+
 def _repeats(table: str, plain: str, texts: str, where: str = "true", row_id: str = "id") -> str:
     key = ", ".join([*plain.split(), *(fold(trim(name)) for name in texts.split())])
     return f"""

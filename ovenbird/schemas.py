@@ -4,11 +4,14 @@ Column names and status values are in Spanish because the tills and services tha
 Back-office timestamps hold UTC; sales times are the wall clock of the shop.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 AMOUNT = "decimal(10,2)"
+MAX_AMOUNT = Decimal("99999999.99")
 
 # Quantities that add up are kept wider than the services keep them, so that valid receipts cannot overflow.
 QUANTITY = "decimal(18,2)"
@@ -155,7 +158,7 @@ TABLES = {
 
 # The fields that the JSON body of a request may have, whatever its operation.
 BODY_FIELDS = (
-    *("nombre", "unidad_medida", "costo_unitario", "alergenos", "vida_util", "proveedor"),
+    *("nombre", "unidad_medida", "costo_unitario", "alergenos", "vida_util", "proveedor", "stock_actual"),
     *("cantidad_disponible", "min_threshold", "lote", "fecha_vencimiento"),
     *("tipo_movimiento", "motivo", "cantidad", "referencia", "usuario"),
     *("tipo_pizza", "tamano", "precio_base", "tolerancia_merma", "ingredientes"),
@@ -178,6 +181,52 @@ PRIMARY_KEYS = {
 }
 
 
+class Constraints(NamedTuple):
+    """The column rules that the services' database enforces on a table, and files do not."""
+
+    required: tuple[str, ...] = ()
+    lengths: Mapping[str, int] = {}
+    domains: Mapping[str, tuple[str, ...]] = {}
+
+
+CONSTRAINTS = {
+    "ingredientes": Constraints(
+        ("nombre", "unidad_medida", "costo_unitario", "activo", "stock_actual"),
+        {"nombre": 100, "unidad_medida": 50, "alergenos": 255, "proveedor": 100},
+    ),
+    "stock": Constraints(("ingrediente_id", "cantidad_disponible", "min_threshold", "lote"), {"lote": 100}),
+    "recetas": Constraints(
+        ("nombre", "tipo_pizza", "tamano", "precio_base", "activa"), {"nombre": 100, "tipo_pizza": 100, "tamano": 50}
+    ),
+    "receta_ingredientes": Constraints(("receta_id", "ingrediente_id", "cantidad_requerida")),
+    LEDGER: Constraints(
+        ("ingrediente_id", "tipo_movimiento", "cantidad"),
+        {"motivo": 255, "referencia": 100, "usuario": 100},
+        {"tipo_movimiento": (RECEIPT, ISSUE)},
+    ),
+    "pedidos": Constraints(("ingrediente_id", "cantidad", "estado"), domains={"estado": PURCHASE_STATUSES}),
+    "ordenes": Constraints(
+        ("pizza_id", "quantity", "unit_price", "total_price", "pizza_size", "estado", "modo_entrega", "correo_cajero"),
+        {
+            "order_id": 50,
+            "pizza_category": 100,
+            "pizza_name": 100,
+            "orden_direccion": 255,
+            "nombre": 100,
+            "correo_cajero": 100,
+        },
+        {"pizza_size": ORDER_SIZES, "estado": ORDER_STATUSES, "modo_entrega": DELIVERY_MODES},
+    ),
+    "repartidores": Constraints(lengths={"nombre": 100, "correo": 100, "telefono": 50, "estado": 20}),
+    "domicilios": Constraints(("order_id",), {"direccion_entrega": 255, "nombre": 100, "estado": 20}),
+    "usuarios": Constraints(
+        ("nombre", "email", "telefono", "password", "rol", "estado"),
+        {"nombre": 100, "email": 150, "telefono": 20, "password": 255},
+        {"rol": USER_ROLES, "estado": USER_STATUSES},
+    ),
+}
+
+
 def ddl(table: str) -> str:
     """The declared schema of a table, in the form Spark's readers take."""
     return ", ".join(f"{column} {kind}" for column, kind in TABLES[table].items())

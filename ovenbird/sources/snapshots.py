@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ovenbird import schemas
 from ovenbird.functions.dates import month_or_unknown
+from ovenbird.operators.joins import lookup
 from ovenbird.session import run_together
 from ovenbird.sources import files
 from ovenbird.sources.scratch import scratch_path
@@ -122,7 +123,7 @@ class Snapshot:
             scans.append((monthly if months is None else monthly.where(months)).drop("month"))
         rows = reduce(DataFrame.unionByName, scans)
         if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
+            rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
         if not stored.key:
             return rows
         current = _newest(rows, stored.key) if len(stored.folders) > 1 else rows

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from ovenbird.operators.validation import validate_supplier_items
 from ovenbird.plans import catalog, deliveries, inventory, orders, quality, recipes, staff, stock_changes
 from ovenbird.plans.common import QUARANTINE
 from ovenbird.schemas import LEDGER
@@ -240,3 +241,21 @@ def test_a_field_check_splits_the_requests_into_cleaned_and_unchanged(run):
     assert rows_of(out["passed_requests"], "seq", "motivo", "cantidad") == [(1, "Merma", Decimal("1.001"))]
     errors = [("ingrediente_id", "INVALID"), ("cantidad", "INVALID")]
     assert rows_of(out["failed_requests"], "cuerpo", "errors") == [(requests[1]["cuerpo"], errors)]
+
+
+def test_the_column_audit_names_each_broken_rule(spark, shop):
+    lines = [order_line("A", pizza_size="XXL", nombre="ñ" * 100), order_line("B", nombre="ñ" * 101, estado=None)]
+    found = quality.audit_column_rules(spark, shop(ordenes=lines, stock=[lot(1, 1, 10**8)])).where("violations > 0")
+    assert rows_of(found) == [
+        ("ordenes", "estado", "NULL", 1),
+        ("ordenes", "nombre", "LENGTH", 1),
+        ("ordenes", "pizza_size", "DOMAIN", 1),
+        ("stock", "cantidad_disponible", "RANGE", 1),
+    ]
+
+
+def test_a_supplier_item_needs_all_three_fields(spark):
+    bodies = [{"nombre": "Sal", "stock_actual": 0, "proveedor": "Peña"}, {"nombre": " ", "stock_actual": "x"}]
+    requests = spark.createDataFrame(enumerate(map(json.dumps, bodies)), "seq long, cuerpo string")
+    failed = rows_of(validate_supplier_items(requests), "seq", "errors.field")
+    assert failed == [(0, []), (1, ["nombre", "stock_actual", "proveedor"])]
