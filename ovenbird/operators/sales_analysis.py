@@ -1,7 +1,5 @@
 """Deeper cuts of the valid sales lines: subtotals, trends, toppings and mergeable estimates."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,33 +22,37 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     """Sales, units and distinct orders by month, category and size, with every subtotal.
 
     ``level`` adds 4, 2 and 1 for month, category and size left out, which tells a subtotal from a null label.
-    A distinct count over a cube would shuffle every line eight times. Orders that touch the same cells count alike
-    at every level, so only one order of each such pattern is expanded, with the number that it stands for.
+
+    A distinct count over a cube would shuffle every line eight times. Instead, one of an order's cells is marked as
+    opening each group that the order is in. Those marks add up, so the cube runs over the cell totals alone.
     """
-    dimensions = ["month", "pizza_category", "pizza_size"]
+    dimensions, levels = ["month", "pizza_category", "pizza_size"], range(8)
     sums = [F.sum(name).alias(name) for name in ("amount", "quantity_i")]
-    cells = materialize(
-        lines.withColumn("month", month_of("order_date_std")).groupBy("order_id", *dimensions).agg(*sums)
-    )
-    patterns = (
-        cells.where("order_id IS NOT NULL")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*dimensions))).alias("cells"))
-        .groupBy("cells")
-        .agg(F.count("*").alias("orders"), F.min("order_id").alias("pattern"))
-        .select("pattern", "orders", F.inline("cells"))
+    cells = lines.withColumn("month", month_of("order_date_std")).groupBy("order_id", *dimensions).agg(*sums)
+
+    # Every subset of three dimensions is a prefix of one of their three rotations.
+    opens = {}
+    for turn in range(3):
+        rotated = dimensions[turn:] + dimensions[:turn]
+        in_order = Window.partitionBy("order_id").orderBy(*rotated)
+        level, differs = 7, F.row_number().over(in_order) == 1
+        opens.setdefault(level, differs)
+        for name in rotated:
+            level -= 4 >> dimensions.index(name)
+            differs |= ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            opens.setdefault(level, differs)
+
+    marked = cells.withColumns(
+        {f"opens_{level}": (F.isnotnull("order_id") & opens[level]).cast("int") for level in levels}
     )
-    levels = [["pattern", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
-    return (
-        patterns.unionByName(cells.groupBy(dimensions).agg(*sums), allowMissingColumns=True)
-        .groupingSets(levels, "pattern", *dimensions)
-        .agg(F.grouping_id().cast("int").alias("level"), *sums, F.max("orders").alias("orders"))
-        .groupBy("level", *dimensions)
-        .agg(
-            F.round(F.sum("amount"), 2).alias("sales"),
-            F.sum("quantity_i").alias("qty"),
-            F.zeroifnull(F.sum("orders")).alias("orders"),
-        )
+    sums += [F.sum(f"opens_{level}").alias(f"opens_{level}") for level in levels]
+    cube = marked.groupBy(dimensions).agg(*sums).cube(dimensions).agg(F.grouping_id().cast("int").alias("level"), *sums)
+    return cube.select(
+        "level",
+        *dimensions,
+        F.round("amount", 2).alias("sales"),
+        F.col("quantity_i").alias("qty"),
+        F.get(F.array(*(f"opens_{level}" for level in levels)), "level").alias("orders"),
     )
 
 

@@ -18,8 +18,12 @@ def walk_partitions(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        # Several times faster than converting value by value, and still exact for 64-bit ids beside nulls.
+        return zip(*(column.to_pandas(integer_object_nulls=True).tolist() for column in batch.columns))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = step(row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        results = step(row for batch in batches for row in rows_of(batch))
         while chunk := list(islice(results, 10_000)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 

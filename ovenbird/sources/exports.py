@@ -43,7 +43,7 @@ def read_sales_csv(spark: SparkSession, path: str, separator: str | None = None,
 
     Set ``multiline`` if quoted values hold line breaks. Spark can then no longer split a file between tasks.
     """
-    first = _lines(spark, path).select("value", detect_separator(F.col("value"))).first()
+    first = _opening_lines(spark, path).select("value", detect_separator(F.col("value"))).first()
     if first is None:
         return spark.createDataFrame([], schemas.ddl("ventas")).drop("archivo")
     header, detected = first
@@ -52,9 +52,11 @@ def read_sales_csv(spark: SparkSession, path: str, separator: str | None = None,
 
 def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under ``folder``, with its ``header``, its ``separator`` and its export's name, ``archivo``."""
-    opening_lines = _lines(spark, folder).where("_metadata.file_block_start = 0")
-    # One task reads a file's first block in order, so the first value that it aggregates is the header.
-    headers = opening_lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.first("value").alias("header"))
+    # One task reads a file's whole first block in order, so the lowest number that it hands out is the header's.
+    lines = _opening_lines(spark, folder).selectExpr(
+        "value", "_metadata.file_path AS file", "monotonically_increasing_id() AS number"
+    )
+    headers = lines.groupBy("file").agg(F.min_by("value", "number").alias("header"))
     columns = {"separator": detect_separator(F.col("header")), "archivo": _export_name(spark, folder)}
     return materialize(headers.withColumns(columns))
 
@@ -73,8 +75,8 @@ def read_exports(spark: SparkSession, folder: str, described: DataFrame, multili
     return reduce(DataFrame.unionByName, scans).withColumn("archivo", _export_name(spark, folder)).drop("file")
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True).where("trim(value) <> ''")
+def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
 
 
 def _export_name(spark: SparkSession, folder: str) -> Column:

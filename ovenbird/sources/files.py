@@ -1,5 +1,7 @@
 """Small control files, such as manifests and markers, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,3 +53,15 @@ def create_temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return system.makeQualified(location).toString()
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """As :func:`create_temporary_folder`, but the new folder is already removed at the end of the ``with`` block."""
+    folder = create_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -10,6 +12,9 @@ from ovenbird.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A local property, because threads that work for a step inherit those and unrelated threads do not see them.
+_STEP_FOLDER = "ovenbird.scratch.folder"
+
 _roots: dict[str, str] = {}
 _roots_lock = Lock()
 
@@ -25,13 +30,30 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own part of the shared folder."""
+def _current_root(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _roots_lock:
         if application not in _roots:
             _roots[application] = files.create_temporary_folder(spark, shared_folder(spark))
-    return f"{_roots[application]}/{label}-{uuid4().hex}"
+    return spark.sparkContext.getLocalProperty(_STEP_FOLDER) or _roots[application]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path inside this application's own part of the shared folder."""
+    return f"{_current_root(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def step_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of the ``with`` block at its end, so that a long job does not pile them up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STEP_FOLDER)
+    with files.passing_folder(spark, _current_root(spark)) as folder:
+        context.setLocalProperty(_STEP_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STEP_FOLDER, outer)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None, split_by: str | None = None) -> DataFrame:

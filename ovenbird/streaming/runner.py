@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird import schemas
-from ovenbird.sources.scratch import materialize
+from ovenbird.sources.scratch import materialize, step_scratch
 from ovenbird.sources.snapshots import Snapshot, SnapshotSeries, Write
 
 # Turns the stored state and one batch into the writes that give the next state.
@@ -46,13 +46,12 @@ def keep_current(stream: DataFrame, out_dir: str, step: Step, pace: Pace, ordere
     series = SnapshotSeries(spark, out_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # Even a batch that is skipped must be read in full, or Spark's own state would not advance with it.
-        batch = materialize(batch, spark)
-        state = series.latest()
-        if state.tables and batch_id <= state.progress["batch"]:
-            return
-        notes = {"last_seq": _last_seq(state, batch)} if ordered else {}
-        series.advance(state, step(state, batch), batch=batch_id, **notes)
+        with step_scratch(spark):
+            # Even a batch that is skipped must be read in full, or Spark's own state would not advance with it.
+            batch, state = materialize(batch, spark), series.latest()
+            if not state.tables or batch_id > state.progress["batch"]:
+                notes = {"last_seq": _last_seq(state, batch)} if ordered else {}
+                series.advance(state, step(state, batch), batch=batch_id, **notes)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{series.root}/checkpoint")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}

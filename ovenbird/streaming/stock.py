@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import month_or_unknown
 from ovenbird.operators import stock_changes
+from ovenbird.operators.joins import lookup
 from ovenbird.operators.ledger import flow_totals
 from ovenbird.operators.stock_changes import COUNTED, LOT_KEY
 from ovenbird.operators.validation import validate_stock
@@ -72,7 +73,7 @@ def stream_ledger_totals(spark: SparkSession, data_dir: str, out_dir: str, pace:
         posted = batch.selectExpr(*content, "1 AS arrived")
         if LEDGER in state:
             archived = state.read(LEDGER, months_in(batch, "fecha_movimiento")).select("*", digest)
-            lookalikes = archived.join(batch.select(digest).distinct(), "digest", "left_semi")
+            lookalikes = lookup(archived, batch.select(digest).distinct(), "digest", "left_semi")
             posted = posted.union(lookalikes.selectExpr(*content, "0 AS arrived"))
         totals = (
             posted.groupBy(content)

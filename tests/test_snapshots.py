@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ovenbird.plans import deliveries, inventory, stock_changes, tables
 from ovenbird.plans.common import QUARANTINE
 from ovenbird.schemas import LEDGER, REQUESTS
+from ovenbird.session import run_together
 from ovenbird.sources import files, scratch, snapshots
 from ovenbird.sources.snapshots import Snapshot, SnapshotSeries, is_published, merge
 from tests.support.compare import rows_of
@@ -103,6 +104,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_step_discards_its_own_intermediate_results_and_no_others(spark):
+    def stored_file() -> str:
+        return scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()[0]
+
+    before = stored_file()
+    with scratch.step_scratch(spark):
+        inside = run_together(spark, {"in another thread": stored_file})["in another thread"]
+    assert [files.exists(spark, path) for path in (before, inside, stored_file())] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
