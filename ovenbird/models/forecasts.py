@@ -1,5 +1,7 @@
 """Forecasts of sales and of ingredient demand. Every series is fitted at once, by aggregates over all of them."""
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,15 @@ from ovenbird.sources.scratch import materialize
 
 HORIZON_WEEKS = 4
 
-# The level of sales comes from the recent weeks; the shape of the week changes more slowly.
-LEVEL_WEEKS, PROFILE_WEEKS = 6, 52
+# A category's share of sales comes from the recent weeks, and the chain's calendar from the last three years.
+SHARE_DAYS, CALENDAR_DAYS = 12 * 7, 3 * 364
+
+# What the log of the chain's sales depends on, by the ``offset`` of a day from the start of the forecast.
+WEEKLY_TERMS = [f"pmod(offset, 7) = {weekday}" for weekday in range(1, 7)]
+YEARLY_TERMS = ["offset / 365.25", "sin(2 * pi() * offset / 365.25)", "cos(2 * pi() * offset / 365.25)"]
+
+# With fewer days of sales than this, growth and season cannot be told apart, and both are left out.
+MIN_DAYS_FOR_SEASON = 450
 
 # The share of its weight that a week of demand keeps for every week it ages.
 DECAYS = (0.7, 0.85, 0.93, 0.98)
@@ -22,41 +31,51 @@ DECAYS = (0.7, 0.85, 0.93, 0.98)
 def forecast_category_sales(lines: DataFrame, start: Moment) -> DataFrame:
     """Daily sales per category for four weeks from ``start``, learned from earlier days only.
 
-    The forecast is a category's level times the weekday profile of the whole chain. The level is a median, so
-    one catering order does not move it. ``baseline`` repeats the last week, and ``actual`` is what was sold.
+    The forecast is the chain's sales curve times the category's recent share of it. The share is a median, so one
+    catering order does not move it. ``baseline`` repeats the last week, and ``actual`` is what was sold.
     """
     offset = F.datediff("order_date_std", date_literal(start)).alias("offset")
-    daily = lines.groupBy(trim_lower("pizza_category").alias("category"), offset)
+    daily = lines.groupBy("pizza_category", offset).agg(F.sum("amount").alias("amount"))
+    daily = daily.groupBy(trim_lower("pizza_category").alias("category"), "offset")
     daily = materialize(daily.agg(F.round(F.sum("amount"), 2).alias("sales")).where("category <> ''"))
+    earliest, curve = _chain_curve(daily.where(F.col("offset").between(-CALENDAR_DAYS, -1)))
 
-    training = daily.where("offset < 0")
-    by_weekday = [sum_where(F.pmod("offset", 7) == weekday, "sales").cast("double") for weekday in range(7)]
-    profile = training.where(F.col("offset") >= -7 * PROFILE_WEEKS).agg(F.array(*by_weekday)).scalar()
-    earliest = training.agg(F.greatest(F.min("offset"), F.lit(-7 * LEVEL_WEEKS))).scalar()
-
-    in_view = F.col("offset").between(-7 * LEVEL_WEEKS, 7 * HORIZON_WEEKS)
+    in_view = F.col("offset").between(-SHARE_DAYS, 7 * HORIZON_WEEKS)
     series = daily.groupBy("category").agg(
         F.min("offset").alias("first_seen"),
         F.map_from_entries(F.collect_list(F.when(in_view, F.struct("offset", "sales")))).alias("sales"),
     )
-    without_weekday = "try_divide(double(coalesce(sales[day], 0)), profile[pmod(day, 7)])"
-    adjusted = f"transform(sequence(earliest, -1), day -> {without_weekday})"
+    recent = f"sequence({max(earliest, -SHARE_DAYS)}, -1)"
     return (
         series.where("first_seen < 0")
-        .withColumns({"profile": profile, "earliest": earliest})
-        .withColumn("adjusted", F.expr(f"sort_array(array_compact({adjusted}))"))
-        .withColumn("level", F.expr("coalesce(get(adjusted, int(size(adjusted) / 2)), 0)"))
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(7 * HORIZON_WEEKS - 1))))
+        .withColumn(
+            "shares", F.expr(f"sort_array(transform({recent}, offset -> coalesce(sales[offset], 0) / {curve}))")
+        )
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(7 * HORIZON_WEEKS - 1))))
         .select(
             "category",
-            F.date_add(date_literal(start), "ahead").alias("day"),
-            F.expr("coalesce(sales[ahead], 0) AS actual"),
-            F.expr("coalesce(sales[ahead % 7 - 7], 0) AS baseline"),
-            F.expr("level * profile[ahead % 7] AS forecast"),
+            F.date_add(date_literal(start), "offset").alias("day"),
+            F.expr("coalesce(sales[offset], 0) AS actual"),
+            F.expr("coalesce(sales[offset % 7 - 7], 0) AS baseline"),
+            F.expr(f"shares[int(size(shares) / 2)] * {curve} AS forecast"),
         )
     )
 
 
+def _chain_curve(daily: DataFrame) -> tuple[int, str]:
+    """The first ``offset`` with sales, and as SQL the shape of the chain's sales: weekdays, growth and season."""
+    totals = daily.groupBy("offset").agg(F.log(F.sum("sales")).alias("label")).where("label IS NOT NULL")
+    # One row per day, in one order, so that the fit does not depend on how the sales were partitioned.
+    totals = materialize(totals.repartition(1).sortWithinPartitions("offset"))
+    days, earliest = totals.agg(F.count("*"), F.min("offset")).first()
+    if days < 14:
+        return earliest or -1, "1D"
+    terms = [f"double({term})" for term in WEEKLY_TERMS + (YEARLY_TERMS if days >= MIN_DAYS_FOR_SEASON else [])]
+    features = array_to_vector(F.array(*map(F.expr, terms)))
+    fit = LinearRegression(solver="normal", regParam=1e-4).fit(totals.withColumn("features", features))
+    return earliest, f"exp({' + '.join(f'{weight}D * {term}' for weight, term in zip(fit.coefficients, terms))})"
+
+
 def forecast_ingredient_demand(ledger: DataFrame, ingredients: DataFrame, start: Moment) -> DataFrame:
     """Weekly issues per active ingredient for four weeks from ``start``, learned from earlier weeks only.
 

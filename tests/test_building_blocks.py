@@ -11,8 +11,8 @@ from ovenbird.operators.components import connected_components
 from ovenbird.operators.joins import lookup
 from ovenbird.operators.running import highest, lowest, running, running_by_arrival, total
 from ovenbird.operators.substrings import best_containing
-from ovenbird.plans import inventory, orders, sales
-from tests.support.compare import assert_same_rows, rows_of
+from ovenbird.plans import inventory, orders, orders_sql, sales
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.sequential import households
 from tests.support.tables import read_tables
 
@@ -106,6 +106,11 @@ def test_households_equal_a_plain_search(spark, data_sets, data_set):
     assert_same_rows(orders.customer_households(spark, data_dir), households(read_tables(data_dir)["ordenes"]))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_ticket_of_several_pages_keeps_its_line_order(spark, data_sets):
+    assert_matches_sql(orders.order_tickets(spark, data_sets["messy"]), orders_sql.ORDER_TICKETS, data_sets["messy"])
+
+
 def test_scans_read_only_the_columns_and_requests_that_a_job_needs(spark, data_sets, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     assert "pizza_ingredients" not in executed_plan(sales.daily_kpis(spark, data_sets["messy"]))

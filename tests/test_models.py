@@ -1,7 +1,7 @@
 """The models beat their baselines on held-out data, never look ahead, and survive odd or missing input."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -45,6 +45,17 @@ def test_the_sales_forecast_beats_repeating_the_last_week(spark, data_root, scal
         assert row.baseline == last_week.get((row.category, row.day.weekday()), 0)
 
 
+def test_the_sales_forecast_follows_growth_and_season_when_noise_is_no_excuse(spark, shop):
+    def sold(day: date) -> float:
+        years = day.toordinal() / 365.25 - 2023
+        return 1000 * (1 + 0.2 * years) * (1 + 0.15 * np.cos(2 * np.pi * (years - 0.1))) * (1 + day.weekday() / 5)
+
+    calendar = [date(2024, 1, 1) + timedelta(days=days) for days in range(731)]
+    data_dir = shop(ventas=[sale(order_date=str(day), total_price=f"{sold(day):.2f}") for day in calendar])
+    days = models.forecast_category_sales(spark, data_dir).toPandas()
+    assert (days.forecast - days.actual).abs().sum() < 0.5 * (days.baseline - days.actual).abs().sum()
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_demand_forecast_beats_the_last_week_and_zero(spark, data_root, scale):
     weeks = models.forecast_ingredient_demand(spark, str(data_root / scale)).toPandas()
