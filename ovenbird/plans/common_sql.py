@@ -43,7 +43,7 @@ def ratio_in_cents(dividend: str, divisor: str) -> str:
     """The quotient of two amounts with at most 4 places, rounded half away from zero to 2, in integer arithmetic."""
     top, bottom = f"CAST(({dividend}) * 10000 AS HUGEINT)", f"CAST(({divisor}) * 10000 AS HUGEINT)"
     cents = f"(abs({top}) * 200 + abs({bottom})) // nullif(abs({bottom}) * 2, 0)"
-    return f"(sign({top}) * sign({bottom}) * ({cents}) / 100)"
+    return double(f"CAST(sign({top}) * sign({bottom}) * ({cents}) AS DECIMAL(34,0)) * 0.01")
 
 
 def failed_fields(**rules: str) -> str:

@@ -40,7 +40,7 @@ def daily_changes(state: Snapshot, lines: DataFrame, load: int) -> dict[str, Wri
     new_orders = tickets.where("order_id IS NOT NULL").select(ticket_key)
     parts = tickets.drop("order_id").withColumn("last_load", F.lit(load))
     if DAILY in state:
-        counted = state.read(COUNTED_ORDERS, months=months_in(tickets, "order_date_std"))
+        counted = state.read(COUNTED_ORDERS, months_in(tickets, "order_date_std"), keys=new_orders)
         new_orders = materialize(new_orders.join(counted, ticket_key, "left_anti"))
         parts = parts.unionByName(state.read(DAILY, keys=tickets.select("order_date_std")), allowMissingColumns=True)
     parts = parts.unionByName(new_orders.selectExpr("order_date_std", "1L AS orders"), allowMissingColumns=True)

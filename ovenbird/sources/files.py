@@ -1,6 +1,6 @@
 """Small control files, such as manifests and markers, on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,6 +24,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def last_change(spark: SparkSession, paths: Iterable[str]) -> int:
+    """The latest modification time among those of the files and folders that exist, or 0."""
+    found = (_locate(spark, path) for path in paths)
+    times = [system.getFileStatus(place).getModificationTime() for system, place in found if system.exists(place)]
+    return max(times, default=0)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -33,6 +33,7 @@ MANIFEST = "_manifest.json"
 MAX_MERGE_FOLDERS = 16
 
 _VERSION, _REMOVED = "_version", "_removed"
+_PLAIN = ".parquet"
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ def merge(rows: DataFrame, *key: str, removed: Column | bool = False) -> Write:
 class StoredTable:
     """A table's entry in a manifest."""
 
-    schema: str
+    columns: Mapping[str, str]
     folders: Sequence[str] = ()
     monthly_folders: Sequence[str] = ()
     key: Sequence[str] = ()
@@ -88,14 +89,16 @@ class Snapshot:
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     progress: Mapping[str, Any] = field(default_factory=dict)
     version: int = 0
-    origin: str = ""
+    origin: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Snapshot:
         """The snapshot published in ``folder``, or else the plain Parquet tables that lie there."""
         folder = files.qualified(spark, folder)
         if not is_published(spark, folder):
-            plain = {name: StoredTable(schemas.ddl(name), [f"{folder}/{name}.parquet"]) for name in schemas.TABLES}
+            plain = {
+                name: StoredTable(columns, [f"{folder}/{name}{_PLAIN}"]) for name, columns in schemas.TABLES.items()
+            }
             return cls(spark, folder, plain)
         manifest = json.loads(files.read_text(spark, f"{folder}/{MANIFEST}"))
         tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
@@ -114,14 +117,16 @@ class Snapshot:
         by month. It only saves work: rows of other months may still be returned.
         """
         stored = self.tables[name]
-        reader = self.spark.read.format(stored.format).schema(stored.schema)
-        scans = [reader.load(list(stored.folders))] if stored.folders else []
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in stored.columns.items())
+        reader = self.spark.read.format(stored.format).schema(schema)
+        # The first folder gets a scan of its own, because a plain table may be partitioned in any way.
+        scans = [reader.load(list(folders)) for folders in (stored.folders[:1], stored.folders[1:]) if folders]
         if stored.monthly_folders:
             # The option lets one scan cover month folders under several roots.
-            reader = reader.schema(f"{stored.schema}, month string").option("ignoreInvalidPartitionPaths", True)
+            reader = reader.schema(f"{schema}, month string").option("ignoreInvalidPartitionPaths", True)
             monthly = reader.load(list(stored.monthly_folders))
-            scans.append((monthly if months is None else monthly.where(months)).drop("month"))
-        rows = reduce(DataFrame.unionByName, scans)
+            scans.append(monthly if months is None else monthly.where(months))
+        rows = reduce(DataFrame.union, (scan.selectExpr(*stored.columns) for scan in scans))
         if keys is not None:
             rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
         if not stored.key:
@@ -145,12 +150,13 @@ class Snapshot:
         """Publish these tables with ``writes`` applied as a new snapshot, in scratch space if no folder is named.
 
         ``progress`` runs beside the writes and gives the notes to update. If the same job already published
-        the same work in that folder, nothing happens; if anything else did, that is an error.
+        there from the same input, nothing happens; if anything else did, that is an error.
         """
         folder = files.qualified(self.spark, folder or scratch_path(self.spark, job))
         if folder == self.folder:
             raise ValueError(f"{job} cannot publish into {folder}, which it reads")
-        origin = f"{job} over {self.folder}"
+        plain = [path for table in self.tables.values() for path in table.folders if path.endswith(_PLAIN)]
+        origin = {"job": job, "input": self.folder, "input_changed": files.last_change(self.spark, plain)}
         if is_published(self.spark, folder):
             earlier = Snapshot.open(self.spark, folder)
             if (earlier.origin, earlier.progress) != (origin, {**self.progress, **progress()}):
@@ -189,8 +195,7 @@ class Snapshot:
         else:
             rows.write.format(write.format).save(path)
             folders.append(path)
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        return StoredTable(schema, folders, monthly, list(write.key), write.format)
+        return StoredTable(dict(rows.dtypes), folders, monthly, list(write.key), write.format)
 
 
 class SnapshotSeries:

@@ -1,6 +1,7 @@
 """Outputs appear together, survive a stop, and are never applied twice."""
 
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from ovenbird.plans.common import QUARANTINE
 from ovenbird.schemas import LEDGER, REQUESTS
 from ovenbird.session import run_together
 from ovenbird.sources import files, scratch, snapshots
-from ovenbird.sources.snapshots import Snapshot, SnapshotSeries, is_published, merge
+from ovenbird.sources.snapshots import Snapshot, SnapshotSeries, append, is_published, merge
 from tests.support.compare import rows_of
 from tests.support.tables import entry, ingredient, lot, movement, order_line, write_rows
 
@@ -51,7 +52,7 @@ def test_a_job_run_on_its_own_output_takes_only_new_requests(spark, store, tmp_p
     stock_changes.receive_stock(spark, first, second)
     assert state(spark, second) == (15, 3, 1)
 
-    write_rows(tmp_path / store / f"{REQUESTS}.parquet", REQUESTS, [*RECEIPTS, movement(3, "stock.receive", 1, 2)])
+    write_rows(Path(store, f"{REQUESTS}.parquet"), REQUESTS, [*RECEIPTS, movement(3, "stock.receive", 1, 2)])
     with pytest.raises(FileExistsError):
         stock_changes.receive_stock(spark, first, second)
     stock_changes.receive_stock(spark, second, third)
@@ -66,6 +67,21 @@ def test_a_job_refuses_to_publish_over_its_input_or_other_work(spark, store, tmp
         tables.export_snapshot(spark, store, str(tmp_path / "out"))
 
 
+def test_a_finished_run_is_not_passed_off_as_the_result_for_changed_input(spark, store, tmp_path):
+    inventory.stock_alerts(spark, store, str(tmp_path / "out"))
+    write_rows(Path(store, "stock.parquet"), "stock", [lot(1, 1, 0)])
+    with pytest.raises(FileExistsError):
+        inventory.stock_alerts(spark, store, str(tmp_path / "out"))
+
+
+def test_rows_can_be_appended_to_a_partitioned_plain_table(spark, shop):
+    data_dir = shop(ordenes=None)
+    write_rows(Path(data_dir, "ordenes.parquet/zone=north/0.parquet"), "ordenes", [order_line("A")])
+    stored = Snapshot.open(spark, data_dir)
+    grown = stored.publish(None, "test", {"ordenes": append(stored["ordenes"].withColumn("order_id", F.lit("B")))})
+    assert rows_of(grown["ordenes"], "order_id") == [("A",), ("B",)]
+
+
 def test_an_export_splits_the_ledger_by_month_and_reports_skip_other_months(spark, store, tmp_path):
     tables.export_snapshot(spark, store, str(tmp_path / "out"))
     assert {path.name for path in (tmp_path / "out" / LEDGER).glob("*/month=*")} == {"month=2024-05", "month=unknown"}
