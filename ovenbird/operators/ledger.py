@@ -137,8 +137,10 @@ def _side_by_side(expected: DataFrame, issued: DataFrame, keys: Sequence[str]) -
 
 def reconcile_order_issues(orders: DataFrame, stored_lines: DataFrame, ledger: DataFrame) -> DataFrame:
     """Orders and ingredients for which the ledger's issues differ from what the recipes call for."""
-    expected = orders.join(stored_lines, "receta_id")
-    expected = expected.selectExpr("order_id", "ingrediente_id", "quantity * cantidad_requerida AS expected")
+    ordered = orders.groupBy("order_id", "receta_id").agg(F.sum("quantity").alias("pizzas"))
+    needs = stored_lines.groupBy("receta_id", "ingrediente_id").agg(F.sum("cantidad_requerida").alias("need"))
+    expected = lookup(ordered, needs, "receta_id", "inner")
+    expected = expected.selectExpr("order_id", "ingrediente_id", "pizzas * need AS expected")
     issued = issues(ledger).selectExpr("referencia AS order_id", "ingrediente_id", "cantidad AS issued")
     issued = lookup(issued.where("order_id IS NOT NULL"), orders.select("order_id").distinct(), "order_id", "left_semi")
     finding = F.expr(

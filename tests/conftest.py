@@ -14,12 +14,13 @@ from tests.support.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its zone has daylight saving time, to expose any result that depends on the zone."""
+    """A local session that refuses cartesian products, in a zone whose summer time exposes any dependence on it."""
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -1,0 +1,12 @@
+"""Running the cases of a parametrized test a few at a time, because each is too small to keep the cores busy."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+
+def start_cases(request, test: Callable, check: Callable) -> Iterator[dict[str, Future]]:
+    """For a module fixture: start ``check`` with the parameters of each selected case, and yield the runs by case."""
+    pool = ThreadPoolExecutor(max_workers=4)
+    selected = [item for item in request.session.items if item.function is test]
+    yield {item.name: pool.submit(check, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
