@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import Moment, date_literal, moment_literal
 from ovenbird.operators.customers import purchases
-from ovenbird.operators.joins import lookup
+from ovenbird.operators.joins import lookup, stack
 from ovenbird.session import run_together
 from ovenbird.sources.scratch import materialize
 
@@ -34,25 +34,19 @@ def recommend_pizzas(orders: DataFrame, cutoff: Moment, count: int = 3) -> DataF
     popularity = known.groupBy("pizza_name").agg(F.sum("bought").alias("sold"))
     best_sellers = popularity.orderBy(F.desc("sold"), "pizza_name").limit(count).agg(F.collect_list("pizza_name"))
     fallbacks = known.select("customer").distinct().withColumn("names", best_sellers.scalar())
-    candidates = (
-        history.unionByName(
-            fallbacks.selectExpr("customer", "explode(names) AS pizza_name", "0 AS bought", "false AS hit")
-        )
-        .groupBy("customer", "pizza_name")
-        .agg(
-            F.sum("bought").alias("bought"),
-            F.bool_or("hit").alias("hit"),
-            F.expr("some(bought > 0 OR NOT hit) AS eligible"),
-        )
-        .where("eligible")
-    )
-    all_sold = known.agg(F.sum("bought")).scalar()
-    scored = lookup(candidates, popularity, "pizza_name")
-    scored = scored.withColumn("score", F.col("bought") + POPULARITY_WEIGHT * F.col("sold") / all_sold)
-    position = F.row_number().over(
-        Window.partitionBy("customer").orderBy(F.desc("score"), F.desc("sold"), "pizza_name")
+    candidates = stack(known, fallbacks.selectExpr("customer", "explode(names) AS pizza_name", "0 AS bought"))
+    candidates = candidates.groupBy("customer", "pizza_name").agg(F.sum("bought").alias("bought"))
+
+    score = F.col("bought") + POPULARITY_WEIGHT * F.col("sold") / known.agg(F.sum("bought")).scalar()
+    best_first = Window.partitionBy("customer").orderBy(F.desc("score"), F.desc("sold"), "pizza_name")
+    return (
+        lookup(candidates, popularity, "pizza_name")
+        .withColumn("score", score)
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= count)
+        .join(history.drop("bought"), ["customer", "pizza_name"], "left")
+        .selectExpr("customer", "position", "pizza_name", "hit IS TRUE AS hit")
     )
-    return scored.select("customer", position.alias("position"), "pizza_name", "hit").where(F.col("position") <= count)
 
 
 def segment_customers(orders: DataFrame, as_of: Moment, segments: int = 5) -> DataFrame:

@@ -126,9 +126,8 @@ def frequent_sets(members: DataFrame, min_baskets: int = 10, min_share: float =
             .groupBy("prefix", "tail")
             .agg(F.sum("weight").alias("weight"))
         )
-        counts = grown.withColumn("name", F.explode("tail")).groupBy("prefix", "name").agg(
-            F.sum("weight").alias("baskets")
-        )
+        offers = grown.withColumn("name", F.explode("tail"))
+        counts = offers.groupBy("prefix", "name").agg(F.sum("weight").alias("baskets"))
         frequent = materialize(counts.where(F.col("baskets") >= threshold))
         if frequent.isEmpty():
             return reduce(DataFrame.unionByName, found).withColumn("support", F.col("baskets") / all_baskets)

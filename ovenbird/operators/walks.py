@@ -7,6 +7,7 @@ from itertools import islice
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,3 +29,13 @@ def walk_partitions(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
     return rows.mapInArrow(run, result_type)
+
+
+def walk_lanes(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """As :func:`walk_partitions`, with the rows of each ``lane`` together and in ``seq`` order."""
+    return walk_partitions(rows.repartition("lane").sortWithinPartitions("lane", "seq"), step, schema)
+
+
+def longest_lane(rows: DataFrame) -> int:
+    """The most rows in any ``lane``. Callers check this against their limit before they walk."""
+    return rows.groupBy("lane").count().agg(F.max("count")).first()[0] or 0

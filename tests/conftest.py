@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from ovenbird.operators import admission, baskets, orders, running, stock_replay
+from ovenbird.operators import admission, baskets, lot_walk, orders, running
 from ovenbird.session import build_session
 from tests.support.messy_shop import messy_tables
 from tests.support.tables import write_tables
@@ -71,7 +71,7 @@ def as_if_large(monkeypatch, settings):
     """Shrinks every size limit, so that a few rows take the paths that large data takes."""
     monkeypatch.setattr(running, "ARRIVAL_BLOCK_BITS", 3)
     monkeypatch.setattr(admission, "WALK_LIMIT", 12)
-    monkeypatch.setattr(stock_replay, "SLICE_SIZE", 40)
+    monkeypatch.setattr(lot_walk, "SLICE_SIZE", 40)
     monkeypatch.setattr(orders, "LINES_PER_PAGE", 4)
     monkeypatch.setattr(baskets, "PIECE_SIZE", 3)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})

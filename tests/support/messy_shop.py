@@ -34,9 +34,9 @@ def messy_tables(seed: int, requests: int = 1200) -> dict[str, list[dict]]:
 
 
 def _moment(random: Random) -> datetime | None:
-    return None if random.random() < 0.1 else random.choice(MOMENTS) + timedelta(
-        hours=random.choice([0, 0, 1, 4, 5, 9])
-    )
+    if random.random() < 0.1:
+        return None
+    return random.choice(MOMENTS) + timedelta(hours=random.choice([0, 0, 1, 4, 5, 9]))
 
 
 def _sales(random: Random) -> list[dict]:

@@ -6,12 +6,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ovenbird.operators import admission
+from ovenbird.operators import admission, lot_walk
 from ovenbird.operators.components import connected_components
 from ovenbird.operators.joins import lookup
 from ovenbird.operators.running import highest, lowest, running, running_by_arrival, total
 from ovenbird.operators.substrings import best_containing
 from ovenbird.plans import inventory, orders, orders_sql, sales
+from ovenbird.replay.timelines import BEGINNING, END, Span, lowest_in_force
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.sequential import households
 from tests.support.tables import read_tables
@@ -29,9 +30,10 @@ def test_running_measures_carry_over_block_boundaries(spark, by_arrival):
     rows = [(random.choice("aaab"), seq, random.choice([None, *range(-5, 20)])) for seq in range(-40, 200, 3)]
     measures = {"sum": total("value"), "low": lowest("value").before(), "high": highest("value")}
     frame = spark.createDataFrame(rows, "key string, seq long, value long")
-    result = running_by_arrival(frame, ["key"], **measures) if by_arrival else running(
-        frame, ["key"], ["seq"], **measures
-    )
+    if by_arrival:
+        result = running_by_arrival(frame, ["key"], **measures)
+    else:
+        result = running(frame, ["key"], ["seq"], **measures)
 
     def values(key, before):
         return [value for other, seq, value in rows if other == key and seq < before and value is not None]
@@ -80,6 +82,46 @@ def test_a_refused_issue_leaves_the_balance_to_later_ones(spark):
     assert rows_of(admission.admit(claims.withColumn("balance", F.lit(2000)), coupled=False).refused) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_shared_takes_pass_or_fail_together_across_slices(spark):
+    random, held, events, refused = Random(6), {1: 20, 2: 20, 3: 10_000}, [], set()
+    lots = spark.createDataFrame(list(held.items()), "id long, cantidad_disponible long")
+    for seq in range(60):
+        if seq % 6 == 5:
+            lot = random.choice([1, 2])
+            held[lot] = random.randint(0, 25)
+            events.append((lot_walk.COUNT, seq, lot, held[lot], lot, 0))
+            continue
+        needs = {lot: random.randint(1, 6) for lot in random.sample(sorted(held), random.randint(1, 3))}
+        events += [(lot_walk.TAKE, seq, lot, need, None, None) for lot, need in needs.items()]
+        if any(need > held[lot] for lot, need in needs.items()):
+            refused.add((seq,))
+        else:
+            held |= {lot: held[lot] - need for lot, need in needs.items()}
+    schema = "operacion string, seq long, ingrediente_id long, cantidad long, id long, expiry int"
+    one_lot_each = lots.selectExpr("*", "id AS ingrediente_id", "0 AS issued", "0 AS expiry")
+    walked = lot_walk.walk_with_shared_takes(spark.createDataFrame(events, schema), one_lot_each)
+    assert rows_of(walked.lots, "id", "cantidad_disponible") == sorted(held.items())
+    assert refused and set(rows_of(walked.refused, "seq")) == refused
+
+
+def test_the_lowest_version_in_force_equals_checking_every_version(spark):
+    random, span = Random(7), Span(-5, 58)
+    starts, ends = [BEGINNING, *range(-5, 59)], [*range(-5, 59), END]
+    versions = [(random.choice("abc"), random.choice(starts), random.choice(ends), value) for value in range(40)]
+    versions.append(("a", BEGINNING, END, 99))
+    probes = [(seq, random.choice("abcd")) for seq in range(-5, 59)]
+    found = lowest_in_force(
+        spark.createDataFrame(probes, "seq long, key string"),
+        spark.createDataFrame(versions, "key string, seq long, until long, value int"),
+        ["key"],
+        F.col("value"),
+        span,
+    )
+    in_force = {seq: [row[3] for row in versions if row[0] == key and row[1] < seq <= row[2]] for seq, key in probes}
+    assert dict(rows_of(found)) == {seq: min(values) for seq, values in in_force.items() if values}
+
+
 def test_substring_matching_equals_trying_every_pair(spark):
     random = Random(2)
     texts = [("".join(random.choices("ab %🍕", k=random.randint(0, 40))), rank) for rank in range(60)]
