@@ -1,8 +1,10 @@
 """Fixtures shared by all tests."""
 
 import os
-from itertools import count
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 
@@ -11,6 +13,8 @@ from ovenbird.session import build_session
 from tests.support.messy_shop import messy_tables
 from tests.support.tables import write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -44,11 +48,17 @@ def data_sets(data_root, tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture
-def shop(tmp_path):
+@pytest.fixture(scope="session")
+def new_path(tmp_path_factory):
+    """Gives an unused path each time it is called."""
+    root = tmp_path_factory.mktemp("paths")
+    return lambda: root / uuid4().hex
+
+
+@pytest.fixture(scope="session")
+def shop(new_path):
     """Writes the given rows as a folder of tables, the other tables empty, and returns its path."""
-    numbers = count()
-    return lambda **tables: write_tables(tmp_path / f"tables-{next(numbers)}", **tables)
+    return lambda **tables: write_tables(new_path(), **tables)
 
 
 @pytest.fixture
@@ -75,3 +85,32 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(orders, "LINES_PER_PAGE", 4)
     monkeypatch.setattr(baskets, "PIECE_SIZE", 3)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+
+
+@pytest.fixture(scope="module", autouse=True)
+def run_side_by_side(request, tmp_path_factory):
+    """Runs a module's selected ``side_by_side`` tests several at a time, before its other tests.
+
+    Each is too small to keep the cores busy. They may use parameters, ``tmp_path`` and fixtures of wider scope.
+    """
+
+    def argument(item, name: str):
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if name in parameters:
+            return parameters[name]
+        return tmp_path_factory.mktemp("case") if name == "tmp_path" else request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for item in request.session.items:
+            if item.module is request.module and item.get_closest_marker("side_by_side"):
+                arguments = {name: argument(item, name) for name in signature(item.function).parameters}
+                item.stash[_OUTCOME] = pool.submit(item.function, **arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Reports the outcome of a test that has already run, instead of calling it again."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True

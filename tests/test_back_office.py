@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -27,13 +28,16 @@ from tests.support.tables import (
     user,
 )
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
-def run(spark, shop, tmp_path):
+
+@pytest.fixture(scope="module")
+def run(spark, shop, new_path):
     """Runs a job on the given rows and returns its report and what it published."""
 
     def run_job(job, **tables):
-        return job(spark, shop(**tables), str(tmp_path / "out")), Snapshot.open(spark, str(tmp_path / "out"))
+        out_dir = str(new_path())
+        return job(spark, shop(**tables), out_dir), Snapshot.open(spark, out_dir)
 
     return run_job
 
@@ -101,14 +105,14 @@ def test_the_cost_history_covers_all_time_once(run):
     assert periods == [(None, earlier, 1), (earlier, NOON, 4), (NOON, None, 3)]
 
 
-def test_recipe_documents_nest_their_lines_in_order(run, tmp_path):
-    run(
+def test_recipe_documents_nest_their_lines_in_order(run):
+    _, out = run(
         recipes.recipe_catalog,
         recetas=[recipe(1, tipo_pizza="Zeta"), recipe(2, tipo_pizza="Ágora")],
         ingredientes=[ingredient(1, nombre="Sal"), ingredient(2, nombre="Ñame", costo_unitario=8)],
         receta_ingredientes=[recipe_line(1, 2, 1, 2), recipe_line(2, 2, 2, 0.25)],
     )
-    parts = sorted((tmp_path / "out/recipe_documents").glob("*/*.json"))
+    parts = sorted(Path(out.folder.removeprefix("file:")).glob("recipe_documents/*/*.json"))
     first, second = (json.loads(line) for part in parts for line in part.read_text(encoding="utf-8").splitlines())
     yam = {
         "ingrediente_id": 2, "nombre": "Ñame", "cantidad_requerida": 0.25, "unidad_medida": "kg", "costo_unitario": 8

@@ -13,6 +13,8 @@ from tests.support.compare import rows_of, run_sql
 from tests.support.sequential import fold
 from tests.support.tables import entry, ingredient, order_line, read_tables, sale
 
+pytestmark = pytest.mark.side_by_side
+
 PREDICTIONS = {
     models.forecast_category_sales: "forecast",
     models.forecast_ingredient_demand: "forecast",

@@ -4,6 +4,7 @@ import os
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +19,8 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of,
 from tests.support.sequential import BackOffice
 from tests.support.tables import NOON, movement, order_line, read_tables, sale, write_rows
 
+pytestmark = pytest.mark.side_by_side
+
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
 
 
@@ -27,13 +30,26 @@ def deliver(data_dir: str, table: str, number: int, rows: list[dict]) -> None:
     os.utime(path, (1_700_000_000 + number,) * 2)
 
 
-@pytest.fixture
+@pytest.fixture(scope="module")
+def doomed():
+    """The names of state folders whose job dies just after it has stored its second batch."""
+    names, advance = set(), SnapshotSeries.advance
+
+    def advance_and_die(series, *arguments, **progress):
+        advance(series, *arguments, **progress)
+        assert progress["batch"] != 1 or Path(series.root).name not in names, "stopped by the test"
+
+    with patch.object(SnapshotSeries, "advance", advance_and_die):
+        yield names
+
+
+@pytest.fixture(scope="module")
 def messy(data_sets):
     return data_sets["messy"]
 
 
-@pytest.fixture
-def streamed(spark, shop, messy, tmp_path, monkeypatch):
+@pytest.fixture(scope="module")
+def streamed(spark, shop, messy, new_path, doomed):
     """Streams messy tables in three batches, and returns the report and the stored state.
 
     The first run dies just after storing its second batch, before Spark has recorded it, so that the second run
@@ -41,7 +57,7 @@ def streamed(spark, shop, messy, tmp_path, monkeypatch):
     """
 
     def stream(job, *names: str, in_order: bool = False):
-        tables, out_dir = read_tables(messy), str(tmp_path / "state")
+        tables, out_dir = read_tables(messy), str(new_path())
         data_dir = shop(**tables | dict.fromkeys(names))
         arriving = {
             name: tables[name] if in_order else Random(1).sample(tables[name], len(tables[name])) for name in names
@@ -51,15 +67,12 @@ def streamed(spark, shop, messy, tmp_path, monkeypatch):
             for name, rows in arriving.items():
                 deliver(data_dir, name, number, rows[len(rows) * number // 3 : len(rows) * (number + 1) // 3])
 
-        def advance_and_die(series, *arguments, advance=SnapshotSeries.advance, **progress):
-            advance(series, *arguments, **progress)
-            assert progress["batch"] == 0, "stopped by the test"
-
         deliver_third(0)
         deliver_third(1)
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            patched.setattr(SnapshotSeries, "advance", advance_and_die)
+        doomed.add(Path(out_dir).name)
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(spark, data_dir, out_dir, ONE_FILE_AT_A_TIME)
+        doomed.remove(Path(out_dir).name)
         deliver_third(2)
         return job(spark, data_dir, out_dir, ONE_FILE_AT_A_TIME), SnapshotSeries(spark, out_dir).latest()
 
