@@ -1,5 +1,7 @@
 """Control over how often Spark evaluates a costly expression."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def computed_once(value: Column) -> Column:
     each row's text once per mention. It never does that to the output of a generator.
     """
     return F.explode(F.array(value))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` and the lambdas in it mention it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -6,14 +6,21 @@ many neighbours is never gathered. Between passes, each partition contracts the
 """
 
 from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.operators.joins import lookup
-from ovenbird.operators.walks import walk_partitions
+from ovenbird.operators.walks import map_batches
 from ovenbird.sources.scratch import materialize
 
+# So many Arrow batches of edges, about two million edges, are contracted together.
+_BATCHES_AT_ONCE = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the two-column ``edges``, the lowest node connected to it as ``root``.
@@ -24,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.toDF("node", "root")
     while True:
         distinct = links.where("node <> root").distinct()
-        links = materialize(walk_partitions(distinct, _contract, f"node {kind}, root {kind}"))
+        links = materialize(map_batches(distinct, _contract, f"node {kind}, root {kind}"))
         if _is_forest_of_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -52,17 +59,26 @@ def _small_star(links: DataFrame) -> DataFrame:
     return lookup(links, lowest, "node").select("root", "lowest").union(lowest).toDF("node", "root")
 
 
-def _contract(edges: Iterator[tuple]) -> Iterator[tuple]:
-    parents = {}
-
-    def find(node):
-        while (parent := parents.get(node, node)) != node:
-            parents[node] = parents.get(parent, parent)
-            node = parents[node]
-        return node
+def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find on whole arrays: each position's lowest connected position, after ``left`` is linked to ``right``.
 
-    for edge in edges:
-        low, high = sorted(map(find, edge))
-        if low != high:
-            parents[high] = low
-    return ((node, find(node)) for node in parents)
+    ``labels`` holds the same before these links, at first ``arange``. It is used up.
+    """
+    while True:
+        left, right = labels[left], labels[right]
+        apart = left != right
+        if not apart.any():
+            return labels
+        left, right = left[apart], right[apart]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := labels[labels], labels):
+            labels = above
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for edges in map(pa.concat_batches, batched(batches, _BATCHES_AT_ONCE)):
+        nodes = pc.unique(pa.concat_arrays(edges.columns)).sort()
+        left, right = (pc.index_in(ends, nodes).to_numpy() for ends in edges.columns)
+        roots = join_labels(np.arange(len(nodes)), left, right)
+        leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+        yield nodes.take(leaves), nodes.take(roots[leaves])

@@ -1,7 +1,6 @@
 """Running a short sequential rule over sorted partitions, for the few rules that no window can state."""
 
-import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -11,24 +10,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+import ovenbird
 
-def walk_partitions(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Stream each partition through ``step`` as tuples, in Arrow batches, and return the tuples it yields."""
-    # The rule travels with the task, so executors need no installed copy of this package.
-    cloudpickle.register_pickle_by_value(sys.modules[step.__module__])
+
+def ship_with_tasks() -> None:
+    """Let this package's functions travel inside the tasks, so that executors need no installed copy of it."""
+    cloudpickle.register_pickle_by_value(ovenbird)
+
+
+def map_batches(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
+) -> DataFrame:
+    """Stream each partition through ``step`` as Arrow batches. For each output batch it yields the columns."""
+    ship_with_tasks()
     result_type = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result_type)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch(list(columns), schema=arrow_schema) for columns in step(batches))
+
+    return rows.mapInArrow(run, result_type)
+
+
+def walk_partitions(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through ``step`` as tuples, in Arrow batches, and return the tuples it yields."""
+
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         # Several times faster than converting value by value, and still exact for 64-bit ids beside nulls.
         return zip(*(column.to_pandas(integer_object_nulls=True).tolist() for column in batch.columns))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         results = step(row for batch in batches for row in rows_of(batch))
         while chunk := list(islice(results, 10_000)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
+            yield [list(column) for column in zip(*chunk)]
 
-    return rows.mapInArrow(run, result_type)
+    return map_batches(rows, run, schema)
 
 
 def walk_lanes(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
