@@ -1,12 +1,10 @@
 """Proposing a category for each product from its list of toppings."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.text import list_items, non_empty, trim_lower
+from ovenbird.operators.joins import lookup
 from ovenbird.sources.scratch import materialize
 
 # A product is held out for testing if the length of its list is a multiple of this, so equal lists stay together.
@@ -32,19 +30,25 @@ def product_profiles(export: DataFrame) -> DataFrame:
 
 
 def fill_categories(export: DataFrame) -> DataFrame:
-    """Every product with the category that naive Bayes, fitted to the training products, gives its toppings."""
-    # A token that every product has keeps the vocabulary from being empty.
-    toppings = F.array_append(list_items("list"), "")
-    products = materialize(product_profiles(export).withColumn("toppings", toppings))
+    """Every product with the category that naive Bayes, fitted to the training products, gives its toppings.
+
+    The model is a table of counts per topping and label, so it holds every topping however rare. A list is scored
+    for the labels that share a topping with it, and gets the most frequent label if none does.
+    """
+    products = materialize(product_profiles(export).withColumn("toppings", list_items("list")))
     training = products.where("role = 'train'")
-    if training.isEmpty():
-        return products.selectExpr("pizza_name", "role", "label", "CAST(NULL AS STRING) AS predicted")
-    stages = [
-        StringIndexer(inputCol="label", outputCol="label_index"),
-        CountVectorizer(inputCol="toppings", outputCol="features"),
-        NaiveBayes(labelCol="label_index"),
-    ]
-    labels, vocabulary, classifier = Pipeline(stages=stages).fit(training).stages
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    predicted = decoder.transform(classifier.transform(vocabulary.transform(products)))
-    return predicted.select("pizza_name", "role", "label", "predicted")
+    uses = training.select("label", F.explode("toppings").alias("topping")).groupBy("topping", "label").count()
+    labels = training.groupBy("label").agg(F.count("*").alias("products"), F.sum(F.size("toppings")).alias("total"))
+    known_toppings = uses.agg(F.count_distinct("topping")).scalar()
+    most_frequent = labels.agg(F.expr("min(struct(-products, label)).label")).scalar()
+
+    sized = products.withColumn("size", F.size("toppings"))
+    toppings = sized.select("pizza_name", "size", F.explode("toppings").alias("topping"))
+    # Decimal addition does not depend on row order, so neither does the winner.
+    support = F.sum(F.log1p("count").cast("decimal(18,12)")).alias("support")
+    candidates = lookup(toppings, uses, "topping", "inner").groupBy("pizza_name", "size", "label").agg(support)
+    likelihood = F.log("products") + F.col("support") - F.col("size") * F.log(F.col("total") + known_toppings)
+    scored = lookup(candidates, labels, "label").withColumn("likelihood", likelihood)
+    winners = scored.groupBy("pizza_name").agg(F.expr("min(struct(-likelihood, label)).label AS winner"))
+    predicted = F.coalesce("winner", most_frequent).alias("predicted")
+    return products.join(winners, "pizza_name", "left").select("pizza_name", "role", "label", predicted)

@@ -1,8 +1,7 @@
 """Forecasts of sales and of ingredient demand. Every series is fitted at once, by aggregates over all of them."""
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import Moment, date_literal
@@ -14,15 +13,20 @@ from ovenbird.sources.scratch import materialize
 
 HORIZON_WEEKS = 4
 
-# A category's share of sales comes from the recent weeks, and the chain's calendar from the last three years.
-SHARE_DAYS, CALENDAR_DAYS = 12 * 7, 3 * 364
+# What the log of the chain's sales depends on, by the ``offset`` of a day from the start of the forecast: its weekday,
+# growth that levels off in the distant past, and the season.
+CURVE_TERMS = (
+    *(f"double(pmod(offset, 7) = {weekday})" for weekday in range(7)),
+    "10 * expm1(offset / 3652.5D)",
+    "sin(2 * pi() * offset / 365.25D)",
+    "cos(2 * pi() * offset / 365.25D)",
+)
 
-# What the log of the chain's sales depends on, by the ``offset`` of a day from the start of the forecast.
-WEEKLY_TERMS = [f"pmod(offset, 7) = {weekday}" for weekday in range(1, 7)]
-YEARLY_TERMS = ["offset / 365.25", "sin(2 * pi() * offset / 365.25)", "cos(2 * pi() * offset / 365.25)"]
+# Each term starts out as if this many days had shown that it has no effect, which keeps a short history harmless.
+CURVE_PENALTY = 1.0
 
-# With fewer days of sales than this, growth and season cannot be told apart, and both are left out.
-MIN_DAYS_FOR_SEASON = 450
+# The share of its weight that a day of sales keeps for every week it ages: in the curve, and in a category's level.
+CURVE_DECAY, LEVEL_DECAY = 0.99, 0.92
 
 # The share of its weight that a week of demand keeps for every week it ages.
 DECAYS = (0.7, 0.85, 0.93, 0.98)
@@ -31,49 +35,74 @@ DECAYS = (0.7, 0.85, 0.93, 0.98)
 def forecast_category_sales(lines: DataFrame, start: Moment) -> DataFrame:
     """Daily sales per category for four weeks from ``start``, learned from earlier days only.
 
-    The forecast is the chain's sales curve times the category's recent share of it. The share is a median, so one
-    catering order does not move it. ``baseline`` repeats the last week, and ``actual`` is what was sold.
+    The forecast is the chain's sales curve times the category's level on that weekday. Both are fitted to all earlier
+    days, the older ones weighing less. ``baseline`` repeats the last week, and ``actual`` is what was sold.
     """
     offset = F.datediff("order_date_std", date_literal(start)).alias("offset")
     daily = lines.groupBy("pizza_category", offset).agg(F.sum("amount").alias("amount"))
     daily = daily.groupBy(trim_lower("pizza_category").alias("category"), "offset")
     daily = materialize(daily.agg(F.round(F.sum("amount"), 2).alias("sales")).where("category <> ''"))
-    earliest, curve = _chain_curve(daily.where(F.col("offset").between(-CALENDAR_DAYS, -1)))
+    history = daily.where("offset < 0")
+    curve = _chain_curve(history)
 
-    in_view = F.col("offset").between(-SHARE_DAYS, 7 * HORIZON_WEEKS)
-    series = daily.groupBy("category").agg(
-        F.min("offset").alias("first_seen"),
-        F.map_from_entries(F.collect_list(F.when(in_view, F.struct("offset", "sales")))).alias("sales"),
-    )
-    recent = f"sequence({max(earliest, -SHARE_DAYS)}, -1)"
+    in_view = daily.where(F.col("offset").between(-7, 7 * HORIZON_WEEKS))
+    sold = in_view.groupBy("category").agg(F.expr("map_from_entries(collect_list(struct(offset, sales))) AS sales"))
     return (
-        series.where("first_seen < 0")
-        .withColumn(
-            "shares", F.expr(f"sort_array(transform({recent}, offset -> coalesce(sales[offset], 0) / {curve}))")
-        )
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(7 * HORIZON_WEEKS - 1))))
+        _weekday_levels(history.withColumn("level", F.col("sales") / curve))
+        .join(sold, "category", "left")
+        .withColumn("offset", F.explode(F.sequence("weekday", F.lit(7 * HORIZON_WEEKS - 1), F.lit(7))))
         .select(
             "category",
             F.date_add(date_literal(start), "offset").alias("day"),
             F.expr("coalesce(sales[offset], 0) AS actual"),
-            F.expr("coalesce(sales[offset % 7 - 7], 0) AS baseline"),
-            F.expr(f"shares[int(size(shares) / 2)] * {curve} AS forecast"),
+            F.expr("coalesce(sales[weekday - 7], 0) AS baseline"),
+            (F.col("level") * curve).alias("forecast"),
         )
     )
 
 
-def _chain_curve(daily: DataFrame) -> tuple[int, str]:
-    """The first ``offset`` with sales, and as SQL the shape of the chain's sales: weekdays, growth and season."""
-    totals = daily.groupBy("offset").agg(F.log(F.sum("sales")).alias("label")).where("label IS NOT NULL")
-    # One row per day, in one order, so that the fit does not depend on how the sales were partitioned.
-    totals = materialize(totals.repartition(1).sortWithinPartitions("offset"))
-    days, earliest = totals.agg(F.count("*"), F.min("offset")).first()
-    if days < 14:
-        return earliest or -1, "1D"
-    terms = [f"double({term})" for term in WEEKLY_TERMS + (YEARLY_TERMS if days >= MIN_DAYS_FOR_SEASON else [])]
-    features = array_to_vector(F.array(*map(F.expr, terms)))
-    fit = LinearRegression(solver="normal", regParam=1e-4).fit(totals.withColumn("features", features))
-    return earliest, f"exp({' + '.join(f'{weight}D * {term}' for weight, term in zip(fit.coefficients, terms))})"
+def _chain_curve(history: DataFrame) -> Column:
+    """The shape of the chain's sales as a function of ``offset``, by ridge regression on one row per calendar day."""
+    totals = history.groupBy("offset").agg(F.log(F.sum("sales")).alias("logged")).where("logged IS NOT NULL")
+    days = np.array(sorted(totals.selectExpr("offset", "logged", *CURVE_TERMS).collect()))
+    offsets, logged, *terms = days.reshape(-1, 2 + len(CURVE_TERMS)).T
+    design = np.array([np.ones_like(offsets), *terms])
+    weighted = design * CURVE_DECAY ** (-offsets / 7)
+    penalties = np.diag([1e-9] + [CURVE_PENALTY] * len(CURVE_TERMS))
+    _, *effects = np.linalg.solve(weighted @ design.T + penalties, weighted @ logged)
+    return F.exp(sum(F.expr(term) * float(effect) for term, effect in zip(CURVE_TERMS, effects)))
+
+
+def _weekday_levels(history: DataFrame) -> DataFrame:
+    """Each category's ``level`` per ``weekday``, a weighted mean in which days without sales count as 0.
+
+    A day counts at most three times the weekday's median, so that one catering order does not move it. The weekdays
+    are then drawn toward their common level by the share of their spread that noise explains.
+    """
+
+    def in_day_order(term: str) -> Column:
+        # A sum in a fixed order, so that the forecast does not depend on how the sales were partitioned.
+        return F.expr(f"aggregate(days, 0D, (so_far, day) -> so_far + pow({LEVEL_DECAY}, day.age) * {term})")
+
+    limit = 3 * F.median(F.abs("level")).over(Window.partitionBy("category", "weekday"))
+    days = history.withColumn("weekday", F.pmod("offset", F.lit(7))).withColumns(
+        {"age": F.expr("(-1 - offset) div 7"), "level": F.greatest(F.least("level", limit), -limit)}
+    )
+    weekdays = (
+        days.groupBy("category")
+        .agg(F.min("offset").alias("first"), F.expr("sort_array(collect_list(struct(age, weekday, level))) AS days"))
+        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumn("days", F.expr("filter(days, day -> day.weekday = weekday)"))
+        .withColumn("faded", F.expr(f"pow({LEVEL_DECAY}, greatest((weekday - first) div 7, 1))"))
+        .withColumn("weight", (1 - F.col("faded")) / (1 - LEVEL_DECAY))
+        .withColumn("mean", in_day_order("day.level") / F.col("weight"))
+        .withColumn("variance", in_day_order("day.level * day.level") / F.col("weight") - F.col("mean") ** 2)
+        .withColumn("noise", F.expr(f"variance * (1 - faded * faded) / {1 - LEVEL_DECAY**2}D / (weight * weight)"))
+    )
+    week = Window.partitionBy("category").orderBy("weekday").rowsBetween(-6, 6)
+    common, spread = F.avg("mean").over(week), F.var_samp("mean").over(week)
+    trust = F.greatest(1 - F.try_divide(F.avg("noise").over(week), spread), F.lit(0.0))
+    return weekdays.select("category", "weekday", (common + trust * (F.col("mean") - common)).alias("level"))
 
 
 def forecast_ingredient_demand(ledger: DataFrame, ingredients: DataFrame, start: Moment) -> DataFrame:

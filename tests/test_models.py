@@ -58,6 +58,31 @@ def test_the_sales_forecast_follows_growth_and_season_when_noise_is_no_excuse(sp
     assert (days.forecast - days.actual).abs().sum() < 0.5 * (days.baseline - days.actual).abs().sum()
 
 
+@pytest.mark.parametrize("history_days", [21, 731, 2000])
+def test_the_sales_forecast_keeps_weekday_and_weekend_categories_apart(spark, shop, history_days):
+    noise = np.random.default_rng(1)
+    calendar = [date(2025, 12, 31) - timedelta(days=days) for days in range(history_days + 28)]
+    lines = [
+        sale(order_date=str(day), pizza_category=("Lunch", "Party")[day.weekday() // 5], total_price=f"{price:.2f}")
+        for day in calendar
+        for price in noise.normal(10, 1, 30)
+    ]
+    days = models.forecast_category_sales(spark, shop(ventas=[*lines, sale(order_date="0001-01-01")])).toPandas()
+    assert len(days) == 3 * 28 and np.isfinite(days.forecast).all()
+    assert (days.forecast - days.actual).abs().sum() <= 1.1 * (days.baseline - days.actual).abs().sum()
+
+
+def test_a_topping_that_one_product_has_decides_among_very_many(spark, shop):
+    many = ",".join(f"t{number}" for number in range(270_000))
+    lists = {many + ",,,": "Meat", many + ",,,,": "Meat", "mango,": "Fruit", "mango": None, "unheard of": None}
+    lines = [
+        sale(pizza_name=str(number), pizza_ingredients=toppings, pizza_category=category)
+        for number, (toppings, category) in enumerate(lists.items())
+    ]
+    products = rows_of(models.fill_pizza_categories(spark, shop(ventas=lines)), "pizza_name", "predicted")
+    assert [predicted for _, predicted in products] == ["meat", "meat", "fruit", "fruit", "meat"]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_demand_forecast_beats_the_last_week_and_zero(spark, data_root, scale):
     weeks = models.forecast_ingredient_demand(spark, str(data_root / scale)).toPandas()
