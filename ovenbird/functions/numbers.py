@@ -1,10 +1,16 @@
 """Reading numbers from untrusted text, and exact rounding. Junk gives null, never an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with a point. The short exponent keeps a hostile value from costing unbounded work.
-NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})? *\z"
+# A decimal number with a point, without and with an exponent.
+_DIGITS = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
+PLAIN_NUMBER = _DIGITS + r" *\z"
+SCIENTIFIC_NUMBER = _DIGITS + r"[eE][+-]?[0-9]+ *\z"
+
+LARGEST_COUNT = 2**63 - 1
 
 # Holds any 64-bit id together with the noise that floating-point clients leave in a fraction.
 UNROUNDED = "decimal(38,18)"
@@ -12,13 +18,29 @@ UNROUNDED = "decimal(38,18)"
 
 def to_number(text: Column, kind: str = UNROUNDED) -> Column:
     """The number as ``kind``, rounded half up to its scale; null if it is junk or does not fit."""
-    return F.when(text.rlike(NUMBER), text.try_cast(kind))
+    # The magnitude is judged first, so that a hostile exponent cannot cost unbounded work.
+    magnitude = F.abs(text.try_cast("double"))
+    tamed = F.when(magnitude == 0, "0").when(magnitude < math.inf, text)
+    return F.when(text.rlike(PLAIN_NUMBER), text).when(text.rlike(SCIENTIFIC_NUMBER), tamed).try_cast(kind)
+
+
+def _is_whole(text: Column) -> Column:
+    """Whether a number has no fraction, judged from its digits as written and so without any rounding."""
+    before, after = (F.regexp_extract(text, r"^[ +-]*([0-9]*)\.?([0-9]*)", part) for part in (1, 2))
+    exponent = F.zeroifnull(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"))
+    significant = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
+    return text.rlike(r"^[0-9]+\z") | (significant == 0) | (significant - F.length(before) <= exponent)
 
 
 def to_whole(text: Column, kind: str = "bigint") -> Column:
     """The number as an integer ``kind``; null unless it is whole (as 2.0 is) and fits."""
-    number = to_number(text)
-    return F.when(number == F.floor(number), number.try_cast(kind))
+    return F.when(_is_whole(text), to_number(text).try_cast(kind))
+
+
+def to_count(text: Column) -> Column:
+    """As :func:`to_whole`, but a positive number beyond 64 bits stands as the largest, which no stock covers either."""
+    beyond = (text.rlike(PLAIN_NUMBER) | text.rlike(SCIENTIFIC_NUMBER)) & (text.try_cast("double") > 0)
+    return F.when(_is_whole(text), F.coalesce(to_number(text).try_cast("bigint"), F.when(beyond, LARGEST_COUNT)))
 
 
 def to_truncated_int(text: Column) -> Column:

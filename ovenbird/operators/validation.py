@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ovenbird import schemas
 from ovenbird.functions.dates import written_date
-from ovenbird.functions.numbers import to_number, to_whole
+from ovenbird.functions.numbers import to_count, to_number, to_whole
 from ovenbird.functions.text import fold, non_empty, or_default, trim, trim_fold, trim_lower
-from ovenbird.operators.verdicts import STRICT_JSON, flag, json_fields, of_kind, require, sent, with_body
+from ovenbird.operators.verdicts import flag, json_fields, of_kind, require, sent, sent_objects, with_body
 
 DEFAULT_WASTE_PERCENT = 5
 
@@ -126,7 +126,6 @@ def validate_recipes(requests: DataFrame) -> DataFrame:
             _quantity(line["cantidad_requerida"]).alias("cantidad_requerida"),
         )
 
-    lines = F.transform(F.from_json(sent("ingredientes"), "array<string>", STRICT_JSON), json_fields)
     cleaned = _cleaned(
         requests,
         "nombre",
@@ -136,7 +135,7 @@ def validate_recipes(requests: DataFrame) -> DataFrame:
         tolerancia_merma=to_number(
             F.coalesce(sent("tolerancia_merma"), F.lit(str(DEFAULT_WASTE_PERCENT))), "decimal(5,2)"
         ),
-        ingredientes=F.transform(lines, cleaned_line),
+        ingredientes=F.transform(sent_objects("ingredientes"), cleaned_line),
     )
     bad = F.expr("filter(ingredientes, line -> (line.ingrediente_id > 0 AND line.cantidad_requerida > 0) IS NOT TRUE)")
     return require(
@@ -160,7 +159,7 @@ def validate_stock_checks(requests: DataFrame) -> DataFrame:
 def validate_preparations(requests: DataFrame) -> DataFrame:
     """Requests to prepare a batch of a recipe."""
     return require(
-        _cleaned(requests, "usuario", "referencia", cantidad=to_whole(sent("cantidad"))),
+        _cleaned(requests, "usuario", "referencia", cantidad=to_count(sent("cantidad"))),
         receta_id=_positive("receta_id"),
         cantidad=_positive("cantidad"),
         usuario=_filled("usuario", 50),
@@ -310,9 +309,10 @@ def validate_purchase_statuses(requests: DataFrame) -> DataFrame:
 
 
 def validate_supplier_items(requests: DataFrame) -> DataFrame:
-    """New entries of a supplier's catalog, which need a name, an opening count and the supplier."""
+    """New rows of purchasing's catalog, which need a name, an opening count and the supplier. Nothing is trimmed."""
+    count = to_whole(sent("stock_actual"), "int")
     return require(
-        _cleaned(requests, "nombre", "proveedor", stock_actual=to_whole(sent("stock_actual"), "int")),
+        _cleaned(requests, nombre=sent("nombre"), stock_actual=count, proveedor=sent("proveedor")),
         nombre=_filled("nombre", 100),
         stock_actual=F.isnotnull("stock_actual"),
         proveedor=_filled("proveedor", 100),

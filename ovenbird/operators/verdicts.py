@@ -6,11 +6,12 @@ about and a JSON body in ``cuerpo``. A *verdict* is that row with its cleaned fi
 """
 
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.functions.evaluation import computed_once
+from ovenbird.functions.evaluation import bind, computed_once
 from ovenbird.operators.joins import lookup, mark_found, stack
 from ovenbird.schemas import BODY_FIELDS
 from ovenbird.sources.scratch import materialize
@@ -26,24 +27,43 @@ OUT_OF_STOCK = "stock_insuficiente"
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NEXT_NUMBER = rf'\G((?:{_JSON_STRING}|[^"\d-]++)*+)({_JSON_NUMBER})(?=\s*[,}}\]])'
+
+# Spark's parser ignores whatever follows the first value. So a body is parsed inside a list, which must go on with
+# this mark and no sender can guess it.
+_END_MARK = f"end_{uuid4().hex}"
+
 
 def of_kind(requests: DataFrame, *operations: str) -> DataFrame:
     """The requests for these operations."""
     return requests.where(F.col("operacion").isin(*operations))
 
 
+def _whole_object(text: Column | str, kind: str) -> Column:
+    """The text as a struct or map ``kind`` that has the field ``end``; null unless it is exactly one JSON object."""
+    # The parser would pass numbers through a double. In quotes they keep all their digits.
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    framed = F.concat(F.lit(f'{{"{_END_MARK}": ['), quoted, F.lit(f', {{"end": "{_END_MARK}"}}]}}'))
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"}
+
+    def first_value(frame: Column) -> Column:
+        first, second = (F.get(frame[_END_MARK], place) for place in (0, 1))
+        return F.when(F.isnull(frame["unreadable"]) & (second["end"] == _END_MARK), first)
+
+    return bind(F.from_json(framed, f"{_END_MARK} array<{kind}>, unreadable string", options), first_value)
+
+
 def json_fields(text: Column | str) -> Column:
-    """The fields of a JSON object as text by name; null if it is cut off or no object."""
-    return F.from_json(text, "map<string,string>", STRICT_JSON)
+    """The fields of a JSON object as text by name; null if it is cut off, followed by more or no object."""
+    return _whole_object(text, "map<string,string>")
 
 
 def with_body(requests: DataFrame) -> DataFrame:
-    """Add ``body``, the parsed ``cuerpo`` that :func:`sent` reads. It is null unless that is a whole JSON object."""
-    schema = ", ".join(f"{field} string" for field in (*BODY_FIELDS, "unreadable"))
-    parsed = F.from_json("cuerpo", schema, {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"})
-    return requests.withColumn("body", computed_once(parsed)).withColumn(
-        "body", F.expr("IF(body.unreadable IS NULL, body, NULL)")
-    )
+    """Add ``body``, the parsed ``cuerpo`` that :func:`sent` reads. It is null unless that is one whole JSON object."""
+    fields = ", ".join(f"{field} string" for field in (*BODY_FIELDS, "end"))
+    return requests.withColumn("body", computed_once(_whole_object("cuerpo", f"struct<{fields}>")))
 
 
 def sent(field: str) -> Column:
@@ -51,6 +71,16 @@ def sent(field: str) -> Column:
     return F.col(f"body.{field}")
 
 
+def sent_objects(field: str) -> Column:
+    """A list in the body, with the :func:`json_fields` of each item that is an object and null for any other.
+
+    It is null unless the field is a list. A string is neither a list nor an object, whatever it spells.
+    """
+    items = F.from_json(F.when(F.isnotnull(sent(field)), F.col("cuerpo")), f"{field} array<string>")[field]
+    without_strings = F.from_json(F.regexp_replace(sent(field), _JSON_STRING, '""'), "array<string>")
+    return F.zip_with(items, without_strings, lambda item, bare: F.when(bare.startswith("{"), json_fields(item)))
+
+
 def flag(rows: DataFrame, codes: Mapping[str, Column]) -> DataFrame:
     """Start the verdicts from each field's error code, null where it passes. Any error makes a row INVALID."""
     found = F.array(*(F.struct(F.lit(name).alias("field"), code.alias("code")) for name, code in codes.items()))
