@@ -26,15 +26,13 @@ KPI_INPUTS = (
 )
 
 
-def run_sales_etl(
-    spark: SparkSession, data_path: str, out_dir: str, month_first: bool = False, multiline: bool = False
-) -> DataFrame:
+def run_sales_etl(spark: SparkSession, data_path: str, out_dir: str, month_first: bool = False) -> DataFrame:
     """Clean a CSV export, overwrite the five KPI folders and return what they hold.
 
     The CSV is parsed once for the row counts and all five KPIs. If it has no valid line, the job leaves a
-    marker file, keeps whatever KPIs were published before and returns no rows.
+    marker file and returns no rows, and the dashboard feed stays empty until the next good run.
     """
-    export = exports.read_sales_csv(spark, data_path, multiline=multiline)
+    export = exports.read_sales_csv(spark, data_path)
     lines = materialize(sales.clean_sales(export, month_first).select(*KPI_INPUTS))
     counts = sales.row_quality_counts(lines).first()
     log.info("%s: total_rows=%d valid_rows=%d", data_path, counts.total_rows, counts.valid_rows)
@@ -51,18 +49,18 @@ def dashboard_feed(spark: SparkSession, kpi_dir: str) -> DataFrame:
     return kpis.kpi_series(kpi_folders.read_kpis(spark, kpi_dir))
 
 
-def ingest_exports(
-    spark: SparkSession, exports_dir: str, out_dir: str | None = None, multiline: bool = False
-) -> DataFrame:
+def ingest_exports(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a folder of CSV exports, whatever their separators and headers, and account for each export.
 
-    Publishes all rows as the table ``ventas``, so ``out_dir`` can serve as the input of any sales report.
+    Publishes all rows as the table ``ventas``, so ``out_dir`` can serve as the input of any sales report. A rerun
+    into the same ``out_dir`` changes nothing, and is refused if any export has changed since.
     """
+    listing = exports.listing_digest(spark, exports_dir)
     described = exports.describe_exports(spark, exports_dir)
-    rows = exports.read_exports(spark, exports_dir, described, multiline)
+    rows = exports.read_exports(spark, exports_dir, described)
     nothing_yet = Snapshot(spark, files.qualified(spark, exports_dir))
     loaded = nothing_yet.publish(
-        out_dir, "ingest_exports", {"ventas": replace(rows)}, lambda: {"files": described.count()}
+        out_dir, "ingest_exports", {"ventas": replace(rows)}, lambda: {"files": listing}
     )
 
     totals = sales.clean_sales(loaded["ventas"]).groupBy("archivo").agg(

@@ -1,82 +1,96 @@
 """Reading the tills' CSV exports. Every column is read as text, and no line stops a read."""
 
-import csv
-import re
-from collections import defaultdict
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird import schemas
+from ovenbird.functions.text import trim
+from ovenbird.operators.joins import lookup
 from ovenbird.sources import files
+from ovenbird.sources.csv_records import field_value, is_well_formed, join_irregular_lines, raw_fields
 from ovenbird.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-CSV_OPTIONS = {
-    "header": True,
-    "mode": "PERMISSIVE",
-    # Quotes are doubled, as in RFC 4180.
-    "escape": '"',
-    # A marker that never occurs keeps a quoted empty text from becoming null.
-    "nullValue": "\0",
-    # When it skips a column that holds a quoted empty text, the parser garbles the rest of the line.
-    "columnPruning": False,
-}
-
 
 def detect_separator(header: Column) -> Column:
     """A semicolon if the header line has one and no comma, otherwise a comma."""
     return F.when(header.contains(";") & ~header.contains(","), ";").otherwise(",")
 
 
-def clean_headers(header: str, separator: str) -> list[str]:
+def clean_headers(header: Column, separator: Column) -> Column:
     """The column names in a header line, without byte-order marks, quotes and outer white space."""
-    names = next(csv.reader([header.replace(BYTE_ORDER_MARK, "")], delimiter=separator, skipinitialspace=True))
-    return [name.strip() for name in names]
-
+    fields = raw_fields(F.replace(header, F.lit(BYTE_ORDER_MARK)), separator)
+    return F.transform(fields, lambda raw: trim(field_value(trim(raw))))
 
-def read_sales_csv(spark: SparkSession, path: str, separator: str | None = None, multiline: bool = False) -> DataFrame:
-    """One export, a file or a folder of parts with the same header, as the twelve export columns.
 
-    Set ``multiline`` if quoted values hold line breaks. Spark can then no longer split a file between tasks.
-    """
-    first = _opening_lines(spark, path).select("value", detect_separator(F.col("value"))).first()
-    if first is None:
+def read_sales_csv(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """One export, a file or a folder of parts with the same header, as the twelve export columns. It is read once."""
+    header = _opening_lines(spark, path).selectExpr("line AS header")
+    layout = header.withColumns(_layout(F.lit(separator) if separator else detect_separator(F.col("header")))).first()
+    if layout is None:
         return spark.createDataFrame([], schemas.ddl("ventas")).drop("archivo")
-    header, detected = first
-    return _read_layout(spark, [path], header, separator or detected, multiline).drop("file")
+    constants = {name: F.lit(value) for name, value in layout.asDict().items()}
+    return _read(spark, path, lambda rows: rows.withColumns(constants)).drop("file")
 
 
 def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under ``folder``, with its ``header``, its ``separator`` and its export's name, ``archivo``."""
-    # One task reads a file's whole first block in order, so the lowest number that it hands out is the header's.
-    lines = _opening_lines(spark, folder).selectExpr(
-        "value", "_metadata.file_path AS file", "monotonically_increasing_id() AS number"
-    )
-    headers = lines.groupBy("file").agg(F.min_by("value", "number").alias("header"))
-    columns = {"separator": detect_separator(F.col("header")), "archivo": _export_name(spark, folder)}
+    """One row per ``file`` under ``folder``, with its ``header``, its layout and its export's name, ``archivo``."""
+    headers = _opening_lines(spark, folder).groupBy("file").agg(F.min_by("line", "number").alias("header"))
+    columns = {**_layout(detect_separator(F.col("header"))), "archivo": _export_name(spark, folder)}
     return materialize(headers.withColumns(columns))
 
 
-def read_exports(spark: SparkSession, folder: str, described: DataFrame, multiline: bool = False) -> DataFrame:
-    """The rows of all files that :func:`describe_exports` found, each with its export's name.
+def read_exports(spark: SparkSession, folder: str, described: DataFrame) -> DataFrame:
+    """The rows of all files that :func:`describe_exports` found, each with its export's name, in a single scan."""
+    rows = _read(spark, folder, lambda lines: lookup(lines, described.drop("archivo"), "file", "inner"))
+    return rows.withColumn("archivo", _export_name(spark, folder)).drop("file")
+
+
+def listing_digest(spark: SparkSession, folder: str) -> int:
+    """A number that changes when a file under ``folder`` is added, removed, renamed, resized or written anew."""
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return listed.agg(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS block"
+    )
+
 
-    Files that share a header are read by one scan. Only their names leave the cluster, as in any file listing.
-    """
-    layouts = defaultdict(list)
-    for file, header, separator in described.select("file", "header", "separator").toLocalIterator():
-        layouts[header, separator].append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)))
-    if not layouts:
-        return spark.createDataFrame([], schemas.ddl("ventas"))
-    scans = [_read_layout(spark, paths, *layout, multiline) for layout, paths in layouts.items()]
-    return reduce(DataFrame.unionByName, scans).withColumn("archivo", _export_name(spark, folder)).drop("file")
+def _numbered(lines: DataFrame) -> DataFrame:
+    # One task reads a whole block in order, so the numbers that it hands out follow the lines.
+    return lines.withColumn("number", F.monotonically_increasing_id())
 
 
 def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0 AND trim(value) <> ''")
+    return _numbered(_lines(spark, path).where((F.col("block") == 0) & (trim("line") != "")))
+
+
+def _layout(separator: Column) -> dict[str, Column]:
+    """What a ``header`` says about its file. ``places`` are those of the export columns, -1 for an absent one."""
+    names = clean_headers(F.col("header"), separator)
+    places = F.transform(F.lit(list(schemas.EXPORT_COLUMNS)), lambda name: F.array_position(names, name) - 1)
+    return {"separator": separator, "width": F.size(names), "places": places.cast("array<int>")}
+
+
+def _read(spark: SparkSession, path: str, with_layout: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    line, separator = F.col("line"), F.col("separator")
+    values = [
+        field_value(F.get("fields", F.col("places")[place])).alias(name)
+        for place, name in enumerate(schemas.EXPORT_COLUMNS)
+    ]
+    is_regular = (F.size("fields") == F.col("width")) & is_well_formed(line, separator) & (line != F.col("header"))
+    irregular = F.when(~is_regular, F.struct("block", "number", "line")).alias("irregular")
+    lines = with_layout(_numbered(_lines(spark, path))).withColumn("fields", raw_fields(line, separator))
+    parsed = materialize(lines.select("file", *values, irregular))
+
+    records = join_irregular_lines(with_layout(parsed.select("file", "irregular.*").where("line IS NOT NULL")))
+    joined = with_layout(records).withColumn("fields", raw_fields(F.col("record"), separator))
+    return parsed.where("irregular IS NULL").drop("irregular").union(joined.select("file", *values))
 
 
 def _export_name(spark: SparkSession, folder: str) -> Column:
@@ -88,15 +102,3 @@ def _export_name(spark: SparkSession, folder: str) -> Column:
 
 def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
-def _read_layout(spark: SparkSession, paths: list[str], header: str, separator: str, multiline: bool) -> DataFrame:
-    names = clean_headers(header, separator)
-    schema = ", ".join(f"field_{place} string" for place in range(len(names)))
-    reader = spark.read.schema(schema).options(**CSV_OPTIONS)
-    rows = reader.csv(paths, sep=separator, multiLine=multiline, recursiveFileLookup=True)
-    columns = [
-        f"field_{names.index(column)} AS {column}" if column in names else f"CAST(NULL AS STRING) AS {column}"
-        for column in schemas.EXPORT_COLUMNS
-    ]
-    return rows.selectExpr(*columns, "_metadata.file_path AS file")

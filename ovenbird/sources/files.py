@@ -41,15 +41,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears complete or not at all. An existing file is an error."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make this the content of a small file."""
     system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    stream = system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears complete or not at all. An existing file is an error."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    write_text(spark, draft.toString(), text)
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 

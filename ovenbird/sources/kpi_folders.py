@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ovenbird.operators.kpis import KPIS
 from ovenbird.session import run_together
@@ -11,6 +12,10 @@ from ovenbird.sources import files
 
 EMPTY_MARKER = "_EMPTY_OUTPUT.txt"
 
+# What the marker says after a run without valid lines, and after a later good run. No job deletes another's files.
+EMPTY_NOTE = "The last run found no line with both a readable date and an amount.\n"
+CLEARED_NOTE = "Cleared: a later run has published KPIs.\n"
+
 
 def write_kpis(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: str) -> None:
     """Overwrite each KPI's folder with one sorted file. Only the finished totals meet in that file's task."""
@@ -20,13 +25,19 @@ def write_kpis(spark: SparkSession, tables: Mapping[str, DataFrame], out_dir: st
         in_order.write.json(f"{out_dir}/{name}", mode="overwrite", ignoreNullFields=False)
 
     run_together(spark, {name: partial(write, name) for name in tables})
+    if is_marked_empty(spark, out_dir):
+        files.write_text(spark, f"{out_dir}/{EMPTY_MARKER}", CLEARED_NOTE)
 
 
 def mark_empty(spark: SparkSession, out_dir: str) -> None:
     """Leave a note that a run found nothing to publish."""
+    files.write_text(spark, f"{out_dir}/{EMPTY_MARKER}", EMPTY_NOTE)
+
+
+def is_marked_empty(spark: SparkSession, out_dir: str) -> bool:
+    """Whether the last run into the folder found nothing to publish."""
     marker = f"{out_dir}/{EMPTY_MARKER}"
-    if not files.exists(spark, marker):
-        files.create_text(spark, marker, "A run found no line with both a readable date and an amount.\n")
+    return files.exists(spark, marker) and files.read_text(spark, marker) != CLEARED_NOTE
 
 
 def read_kpi(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -39,5 +50,6 @@ def read_kpi(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def read_kpis(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """All five published KPI tables, by name."""
-    return {name: read_kpi(spark, out_dir, name) for name in KPIS}
+    """All five published KPI tables, by name. They have no rows if the last run found nothing to publish."""
+    current = F.lit(not is_marked_empty(spark, out_dir))
+    return {name: read_kpi(spark, out_dir, name).where(current) for name in KPIS}

@@ -1,8 +1,10 @@
 """CSV exports in, KPI folders out. All exports here, and the damage done to them, are made up for the tests."""
 
+import csv
 import json
 import logging
 from datetime import datetime
+from random import Random
 
 import pytest
 
@@ -10,6 +12,7 @@ from ovenbird import cli
 from ovenbird.operators.kpis import KPIS
 from ovenbird.plans.sales_files import dashboard_feed, ingest_exports, run_sales_etl
 from ovenbird.sources.exports import BYTE_ORDER_MARK, read_sales_csv
+from ovenbird.sources.kpi_folders import is_marked_empty
 from ovenbird.sources.snapshots import Snapshot
 from tests.support.compare import rows_of
 
@@ -63,9 +66,54 @@ def test_a_quoted_empty_value_in_an_unused_column_harms_no_other(spark, tmp_path
     assert rows_of(read_sales_csv(spark, path), "order_id", "quantity", "pizza_name") == [("1", "2", "Uno")]
 
 
-def test_quoted_line_breaks_survive_on_request(spark, tmp_path):
+def test_quoted_line_breaks_survive(spark, tmp_path):
     path = write(tmp_path / "a.csv", 'order_id,pizza_name\n1,"two\nlines"\n2,""\n3,\n')
-    assert rows_of(read_sales_csv(spark, path, multiline=True), "pizza_name") == [(None,), ("",), ("two\nlines",)]
+    assert rows_of(read_sales_csv(spark, path), "pizza_name") == [(None,), ("",), ("two\nlines",)]
+
+
+def test_an_over_wide_line_and_an_unclosed_quote_harm_no_other_line(spark, tmp_path):
+    good = [f"{number},Plain,5" for number in range(100, 150)]
+    lines = ["order_id,pizza_name,total_price", "," * 21_000, '1,"never closed,5', '2,"two\nlines",5', *good, '3,12",5']
+    assert rows_of(read_sales_csv(spark, write(tmp_path / "a.csv", "\n".join(lines))), *lines[0].split(",")) == [
+        (None, None, None),
+        ("1", '"never closed', "5"),
+        *(tuple(line.split(",")) for line in good),
+        ("2", "two\nlines", "5"),
+        ("3", '12"', "5"),
+    ]
+
+
+@pytest.mark.parametrize("separator", ",;")
+def test_any_values_come_back_wherever_the_file_is_split(spark, settings, tmp_path, separator):
+    settings({"spark.sql.files.maxPartitionBytes": "700"})
+    random, names = Random(1), ("order_id", "pizza_name", "pizza_size")
+
+    def value() -> str:
+        # The closing letter keeps a line within a record from being a well-formed record by itself.
+        first, last = ("".join(random.choices('a ñ,;""\\\r', k=random.randrange(5))) for _ in range(2))
+        return first + random.choice(["", "\n", "\r\n", "\n\n", '\nsay "x"\n']) + last + "z"
+
+    rows = [names, *((value(), value(), value()) for _ in range(300))]
+    with open(tmp_path / "a.csv", "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, delimiter=separator, quoting=csv.QUOTE_ALL).writerows([names, *rows])
+    assert rows_of(read_sales_csv(spark, str(tmp_path / "a.csv")), *names) == sorted(rows)
+
+
+def test_the_feed_follows_the_last_run(spark, tmp_path):
+    good, empty, out = write(tmp_path / "a.csv", SEMICOLONS), write(tmp_path / "b.csv", ""), str(tmp_path / "out")
+    for export in (good, empty, good):
+        run_sales_etl(spark, export, out)
+        assert is_marked_empty(spark, out) == dashboard_feed(spark, out).isEmpty() == (export == empty)
+
+
+def test_a_load_is_not_passed_off_as_that_of_a_corrected_export(spark, tmp_path):
+    folder, out = str(tmp_path / "exports"), str(tmp_path / "out")
+    write(tmp_path / "exports/a.csv", 'order_date,total_price,pizza_name\n2025-01-01,10,"two\nlines"\n')
+    for _ in range(2):
+        assert rows_of(ingest_exports(spark, folder, out), "total_rows", "valid_rows", "sales") == [(1, 1, 10)]
+    write(tmp_path / "exports/a.csv", "order_date,total_price\n2025-01-01,100\n")
+    with pytest.raises(FileExistsError):
+        ingest_exports(spark, folder, out)
 
 
 @pytest.mark.parametrize("text", ["", "order_date,total_price\n", "order_date,total_price\nsoon,5\n"])
