@@ -8,7 +8,7 @@ from ovenbird.functions.kitchen import size_code, size_label
 from ovenbird.functions.numbers import to_number, to_truncated_int
 from ovenbird.functions.text import fold, join_in_order, list_items, non_empty, or_default
 from ovenbird.operators.inventory import ingredient_columns
-from ovenbird.operators.joins import lookup, stack
+from ovenbird.operators.joins import lookup
 from ovenbird.operators.verdicts import sent, with_body
 
 LINES_PER_PAGE = 1000
@@ -27,7 +27,7 @@ def order_heads(orders: DataFrame, *columns: str) -> DataFrame:
 def order_tickets(orders: DataFrame) -> DataFrame:
     """One ticket per order, with its total and its items as text, such as "Hawaiana Grande x2".
 
-    A very long order is first folded page by page in parallel, so that its own task only joins finished pages.
+    Orders are first folded page by page, so that the task of a very long one only joins finished pages.
     """
 
     def folded(rows: DataFrame, *page: Column) -> DataFrame:
@@ -40,9 +40,7 @@ def order_tickets(orders: DataFrame) -> DataFrame:
 
     item = F.concat_ws(" ", "pizza_name", size_label(F.col("pizza_size")), F.expr("concat('x', quantity)"))
     items = orders.withColumns({"lines": F.lit(1), "total": F.col("total_price"), "pizzas": item})
-    long = orders.where(~F.col("line_no").between(0, LINES_PER_PAGE)).select("order_id").distinct()
-    pages = folded(lookup(items, long, "order_id", "left_semi"), F.floor(F.col("line_no") / LINES_PER_PAGE))
-    return folded(stack(lookup(items, long, "order_id", "left_anti"), pages)).drop("line_no")
+    return folded(folded(items, F.floor(F.col("line_no") / LINES_PER_PAGE))).drop("line_no")
 
 
 def search_orders(orders: DataFrame, text: str) -> DataFrame:

@@ -4,6 +4,7 @@ A plain window sorts each group in a single task. Here the ordered rows are cut
 within each block, and each block starts from the combined summaries of the blocks before it.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ovenbird.sources.scratch import materialize
 
-# A block of the request log spans about a million arrival numbers. That bounds the requests in a window, and a key
-# has at most one summary per block: ten million for a log whose numbers span 10 ** 13.
-ARRIVAL_BLOCK_BITS = 20
+# Rows in arrival order are cut at quantiles of ``seq`` into blocks of about this size, or into ``_QUANTILES`` blocks
+# if there are more. So a key has few summaries however far apart the arrival numbers lie.
+ARRIVAL_BLOCK_ROWS = 1 << 18
+_QUANTILES = 4096
 
 _BLOCK = "_block"
 
@@ -57,11 +59,33 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     return _accumulate(blocked, keys, order, measures)
 
 
+def arrival_blocks(rows: DataFrame) -> Column:
+    """The number of the block that a ``seq`` falls in, when these rows are cut into blocks of equal size."""
+    shares = ",".join(str(step / _QUANTILES) for step in range(_QUANTILES))
+    summary = F.expr(f"percentile_approx(seq, CAST(split('{shares}', ',') AS ARRAY<DOUBLE>), {4 * _QUANTILES})")
+    count, quantiles = rows.agg(F.count("seq"), summary).first()
+    blocks = min(math.ceil(count / ARRIVAL_BLOCK_ROWS), _QUANTILES)
+    starts = sorted({quantiles[_QUANTILES * block // blocks] for block in range(1, blocks)})
+    if not starts:
+        return F.lit(0)
+    strides = [1 << power for power in reversed(range(len(starts).bit_length()))]
+    table = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+
+    def bisect(block: Column, stride: Column) -> Column:
+        return F.when(F.get(table, block + stride - 1) <= F.col("seq"), block + stride).otherwise(block)
+
+    return F.aggregate(F.lit(strides), F.lit(0), bisect)
+
+
 def running_by_arrival(
-    rows: DataFrame, keys: Sequence[str], then_by: Sequence[Column | str] = (), **measures: Measure
+    rows: DataFrame,
+    keys: Sequence[str],
+    then_by: Sequence[Column | str] = (),
+    blocks: Column | None = None,
+    **measures: Measure,
 ) -> DataFrame:
-    """As :func:`running` in ``seq`` order, where fixed ranges of ``seq`` serve as blocks and nothing is stored."""
-    blocked = rows.withColumn(_BLOCK, F.shiftright("seq", ARRIVAL_BLOCK_BITS))
+    """As :func:`running` in ``seq`` order, storing nothing. Calls on like rows may share :func:`arrival_blocks`."""
+    blocked = rows.withColumn(_BLOCK, arrival_blocks(rows) if blocks is None else blocks)
     return _accumulate(blocked, keys, ["seq", *then_by], measures)
 
 
@@ -77,4 +101,5 @@ def _accumulate(
         carried.append(aggregate(name).over(earlier_blocks).alias(name))
         results[name] = combine(F.col(f"_carried.{name}"), aggregate(value).over(so_far))
     starts = blocked.groupBy(*keys, _BLOCK).agg(*summaries).select(*keys, _BLOCK, F.struct(*carried).alias("_carried"))
-    return blocked.join(starts, [*keys, _BLOCK]).withColumns(results).drop(_BLOCK, "_carried")
+    carrying = blocked.join(starts.where(F.col(_BLOCK) > 0), [*keys, _BLOCK], "left")
+    return carrying.withColumns(results).drop(_BLOCK, "_carried")

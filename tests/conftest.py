@@ -79,7 +79,7 @@ def settings(spark):
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
     """Shrinks every size limit, so that a few rows take the paths that large data takes."""
-    monkeypatch.setattr(running, "ARRIVAL_BLOCK_BITS", 3)
+    monkeypatch.setattr(running, "ARRIVAL_BLOCK_ROWS", 4)
     monkeypatch.setattr(admission, "WALK_LIMIT", 12)
     monkeypatch.setattr(lot_walk, "SLICE_SIZE", 40)
     monkeypatch.setattr(orders, "LINES_PER_PAGE", 4)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from ovenbird.operators import admission, lot_walk
 from ovenbird.operators.components import connected_components
 from ovenbird.operators.joins import lookup
-from ovenbird.operators.running import highest, lowest, running, running_by_arrival, total
+from ovenbird.operators.lanes import shared_lanes, with_lanes
+from ovenbird.operators.running import arrival_blocks, highest, lowest, running, running_by_arrival, total
 from ovenbird.operators.substrings import best_containing
 from ovenbird.plans import inventory, orders, orders_sql, sales
 from ovenbird.replay.timelines import BEGINNING, END, Span, lowest_in_force
@@ -45,6 +46,29 @@ def test_running_measures_carry_over_block_boundaries(spark, by_arrival):
     assert rows_of(result, "seq", *measures) == expected
 
 
+@pytest.mark.parametrize("seq", ["id", "shiftleft(id, 21)", "IF(id < 9000, id, id * id * id * id)"])
+def test_arrival_blocks_follow_the_rows_and_not_the_gaps_between_them(spark, monkeypatch, seq):
+    monkeypatch.setattr("ovenbird.operators.running.ARRIVAL_BLOCK_ROWS", 1000)
+    rows = spark.range(10_000).selectExpr("id", f"{seq} AS seq")
+    sizes = [size for _, size in rows.groupBy(arrival_blocks(rows)).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 1010
+    assert running_by_arrival(rows, [], place=total(F.lit(1))).where("place = id + 1").count() == 10_000
+
+
+def test_only_ingredients_that_requests_tie_together_share_a_lane(spark):
+    needs = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3), (3, 7), (3, 8), (4, 9)], ["seq", "ingrediente_id"])
+    lanes = dict(rows_of(with_lanes(needs, shared_lanes(needs)), "ingrediente_id", "lane"))
+    assert lanes == {1: 1, 2: 1, 3: 1, 7: 7, 8: 7, 9: 9}
+
+
+def test_windows_leave_only_the_doubtful_requests_to_the_walk(spark, monkeypatch):
+    walked, walk = [], admission._walk
+    monkeypatch.setattr(admission, "_walk", lambda claims: walked.extend(rows_of(claims, "seq")) or walk(claims))
+    claims = [(seq, 1, need, 10) for seq, need in enumerate([4, 3, 5, 2, 2, 9])]
+    refused, _ = admission.admit(spark.createDataFrame(claims, ["seq", "ingrediente_id", "need", "balance"]))
+    assert rows_of(refused) == [(2,), (4,), (5,)] and walked == [(3,), (4,)]
+
+
 def test_a_lookup_into_an_aggregate_splits_a_hot_key(spark, settings):
     settings(
         {
@@ -153,6 +177,10 @@ def test_a_ticket_of_several_pages_keeps_its_line_order(spark, data_sets):
     assert_matches_sql(orders.order_tickets(spark, data_sets["messy"]), orders_sql.ORDER_TICKETS, data_sets["messy"])
 
 
+def test_tickets_take_one_scan(spark, data_sets):
+    assert orders.order_tickets(spark, data_sets["messy"])._jdf.queryExecution().sparkPlan().collectLeaves().size() == 1
+
+
 def test_scans_read_only_the_columns_and_requests_that_a_job_needs(spark, data_sets, settings):
     settings({"spark.sql.maxMetadataStringLength": "2000"})
     assert "pizza_ingredients" not in executed_plan(sales.daily_kpis(spark, data_sets["messy"]))
