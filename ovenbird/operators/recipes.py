@@ -8,7 +8,7 @@ from ovenbird.functions.text import fold, join_in_order, non_empty, or_default
 from ovenbird.operators.inventory import active_ingredients, stock_on_hand, with_balance
 from ovenbird.operators.joins import lookup
 from ovenbird.operators.running import running, total
-from ovenbird.operators.substrings import best_containing
+from ovenbird.operators.substrings import best_in_index, index_texts
 from ovenbird.operators.validation import validate_stock_checks
 from ovenbird.operators.verdicts import accepted, check_references, only_if_ok
 from ovenbird.sources.scratch import materialize
@@ -135,10 +135,15 @@ def searchable(recipes: DataFrame) -> DataFrame:
     return recipes.withColumns({"text": F.lower("nombre"), "rank": F.struct(*_catalog_order(), "nombre")})
 
 
-def match_recipe_name(rows: DataFrame, term: Column, recipes: DataFrame) -> DataFrame:
-    """Add ``match``: id and name of the first active recipe whose name contains ``term``, ignoring case, or null."""
+def name_index(recipes: DataFrame) -> DataFrame:
+    """The names of the active recipes, prepared for :func:`match_recipe_name`."""
+    return index_texts(searchable(active_recipes(recipes)))
+
+
+def match_recipe_name(rows: DataFrame, term: Column, names: DataFrame) -> DataFrame:
+    """Add ``match``: id and name of the first recipe in ``names`` that contains ``term``, ignoring case, or null."""
     probes = rows.withColumn("term", F.lower(term))
-    best = best_containing(probes, searchable(active_recipes(recipes)))
+    best = best_in_index(probes, names)
     best = best.selectExpr("term", "struct(rank.receta_id, rank.nombre) AS match")
     return lookup(probes, best, "term").drop("term")
 

@@ -86,9 +86,9 @@ def update_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables = Snapshot.open(spark, data_dir)
     requests = pending(tables, "order.update")
     verdicts, lines = order_changes.update_orders(requests, tables["ordenes"])
-    commit(tables, out_dir, "update_orders", requests, verdicts, {"ordenes": replace(lines)})
+    writes = {"ordenes": replace(lines, extra=["last_seq"])}
     return report(
-        lines,
+        commit(tables, out_dir, "update_orders", requests, verdicts, writes).read("ordenes"),
         *("order_id", "line_no", "receta_id", "quantity", "unit_price", "total_price", "pizza_size", "pizza_name"),
         *("orden_direccion", "estado", "modo_entrega", "nombre", "last_seq"),
     )
@@ -99,8 +99,9 @@ def patch_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     tables = Snapshot.open(spark, data_dir)
     requests = pending(tables, "order.patch", "order.status")
     verdicts, lines = order_changes.patch_orders(requests, tables["ordenes"])
-    commit(tables, out_dir, "patch_orders", requests, verdicts, {"ordenes": replace(lines)})
-    return report(lines, *order_changes.LINE_KEY, *order_changes.PATCHABLE, "last_seq")
+    writes = {"ordenes": replace(lines, extra=["last_seq"])}
+    published = commit(tables, out_dir, "patch_orders", requests, verdicts, writes)
+    return report(published.read("ordenes"), *order_changes.LINE_KEY, *order_changes.PATCHABLE, "last_seq")
 
 
 def delete_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

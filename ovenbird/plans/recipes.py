@@ -78,7 +78,7 @@ def match_recipe_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each search term to the first active recipe whose name contains it."""
     tables = Snapshot.open(spark, data_dir)
     searches = with_body(logged(tables, "recipe.search")).select("seq", sent("nombre").alias("text"))
-    matched = recipes.match_recipe_name(materialize(searches), F.col("text"), tables["recetas"])
+    matched = recipes.match_recipe_name(materialize(searches), F.col("text"), recipes.name_index(tables["recetas"]))
     return report(matched, "seq", "match.*")
 
 

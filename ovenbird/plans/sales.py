@@ -52,7 +52,7 @@ def merge_sales_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
     tables = Snapshot.open(spark, data_dir)
     current, without_id = sales.merge_corrections(tables["ventas"])
     writes = {"ventas": replace(current, extra=("copies", "corrected")), "sales_quarantine": append(without_id)}
-    merged = tables.publish(out_dir, "merge_sales_corrections", writes)["ventas"]
+    merged = tables.publish(out_dir, "merge_sales_corrections", writes).read("ventas")
     return report(
         merged, "order_details_id", "order_id", "pizza_id", "quantity", "total_price", "archivo", "copies", "corrected"
     )

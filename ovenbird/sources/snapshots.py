@@ -29,8 +29,9 @@ from ovenbird.sources.scratch import scratch_path
 
 MANIFEST = "_manifest.json"
 
-# A merged table stores only the changed rows of each version until it has this many folders.
-MAX_MERGE_FOLDERS = 16
+# An append or merge stores only its own rows. Whenever this many folders of one tier have gathered, they become one
+# folder of the next, so both a table's folders and the rewrites of a row grow with the logarithm of its versions.
+FOLDERS_PER_TIER = 8
 
 _VERSION, _REMOVED = "_version", "_removed"
 _PLAIN = ".parquet"
@@ -71,13 +72,14 @@ def merge(rows: DataFrame, *key: str, removed: Column | bool = False) -> Write:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in a manifest."""
+    """A table's entry in a manifest. ``additions`` counts its appends and merges since it was last replaced."""
 
     columns: Mapping[str, str]
     folders: Sequence[str] = ()
     monthly_folders: Sequence[str] = ()
     key: Sequence[str] = ()
     format: str = "parquet"
+    additions: int = 0
 
 
 @dataclass(frozen=True)
@@ -108,27 +110,19 @@ class Snapshot:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.read(name)
+        return self.read(name).selectExpr(*schemas.TABLES.get(name, ["*"]))
 
     def read(self, name: str, months: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """A table's current rows, or only those that agree with some row of ``keys`` in all its columns.
+        """A table's current rows with any extra columns, or only those that agree with some row of ``keys``.
 
         ``months``, a condition on ``month`` (yyyy-MM), skips the other months' folders where the table is split
-        by month. It only saves work: rows of other months may still be returned.
+        by month. It only saves work: rows of other months may still be returned. The range of the first column of
+        ``keys`` reaches the scan, which then skips the files and pages outside it.
         """
         stored = self.tables[name]
-        schema = ", ".join(f"`{column}` {kind}" for column, kind in stored.columns.items())
-        reader = self.spark.read.format(stored.format).schema(schema)
-        # The first folder gets a scan of its own, because a plain table may be partitioned in any way.
-        scans = [reader.load(list(folders)) for folders in (stored.folders[:1], stored.folders[1:]) if folders]
-        if stored.monthly_folders:
-            # The option lets one scan cover month folders under several roots.
-            reader = reader.schema(f"{schema}, month string").option("ignoreInvalidPartitionPaths", True)
-            monthly = reader.load(list(stored.monthly_folders))
-            scans.append(monthly if months is None else monthly.where(months))
-        rows = reduce(DataFrame.union, (scan.selectExpr(*stored.columns) for scan in scans))
+        rows = self._scan(stored, months)
         if keys is not None:
-            rows = lookup(rows, keys.distinct(), keys.columns, "left_semi")
+            rows = lookup(rows.where(_within_range(keys)), keys.distinct(), keys.columns, "left_semi")
         if not stored.key:
             return rows
         current = _newest(rows, stored.key) if len(stored.folders) > 1 else rows
@@ -179,23 +173,37 @@ class Snapshot:
         files.create_text(self.spark, f"{folder}/{MANIFEST}", json.dumps(manifest, indent=2))
         return Snapshot(self.spark, folder, tables, notes, self.version + 1, origin)
 
+    def _scan(self, stored: StoredTable, months: Column | None = None) -> DataFrame:
+        schema = ", ".join(f"`{column}` {kind}" for column, kind in stored.columns.items())
+        reader = self.spark.read.format(stored.format).schema(schema)
+        # The first folder gets a scan of its own, because a plain table may be partitioned in any way.
+        scans = [reader.load(list(folders)) for folders in (stored.folders[:1], stored.folders[1:]) if folders]
+        if stored.monthly_folders:
+            # The option lets one scan cover month folders under several roots.
+            reader = reader.schema(f"{schema}, month string").option("ignoreInvalidPartitionPaths", True)
+            monthly = reader.load(list(stored.monthly_folders))
+            scans.append(monthly if months is None else monthly.where(months))
+        return reduce(DataFrame.union, (scan.selectExpr(*stored.columns) for scan in scans))
+
     def _store(self, name: str, write: Write, path: str) -> StoredTable:
         rows = schemas.conform(write.rows, name, write.extra) if name in schemas.TABLES else write.rows
-        old = self.tables.get(name) if write.keeps_old_rows else None
         if write.key:
             rows = rows.withColumns({_REMOVED: F.lit(write.removed), _VERSION: F.lit(self.version + 1)})
-            if old and len(old.folders) >= MAX_MERGE_FOLDERS:
-                current = self.read(name).withColumns({_REMOVED: F.lit(False), _VERSION: F.lit(self.version)})
-                rows, old = _newest(rows.unionByName(current), write.key), None
-        folders, monthly = (list(old.folders), list(old.monthly_folders)) if old else ([], [])
+        old = self.tables[name] if write.keeps_old_rows and name in self else StoredTable({})
+        additions = old.additions + write.keeps_old_rows
+        kind = "monthly_folders" if write.month_from else "folders"
+        layout = {"folders": list(old.folders), "monthly_folders": list(old.monthly_folders)}
+        if due := _folders_due(additions):
+            absorbed, layout[kind] = layout[kind][-due:], layout[kind][:-due]
+            rows = rows.unionByName(self._scan(StoredTable(old.columns, **{kind: absorbed})))
+            rows = _newest(rows, write.key) if write.key else rows
         if write.month_from:
-            by_month = rows.withColumn("month", month_or_unknown(write.month_from))
-            by_month.write.partitionBy("month").format(write.format).save(path)
-            monthly.append(path)
+            writer = rows.withColumn("month", month_or_unknown(write.month_from)).write.partitionBy("month")
         else:
-            rows.write.format(write.format).save(path)
-            folders.append(path)
-        return StoredTable(dict(rows.dtypes), folders, monthly, list(write.key), write.format)
+            writer = (rows.sortWithinPartitions(*write.key) if write.key else rows).write
+        writer.format(write.format).save(path)
+        layout[kind].append(path)
+        return StoredTable(dict(rows.dtypes), **layout, key=list(write.key), format=write.format, additions=additions)
 
 
 class SnapshotSeries:
@@ -234,6 +242,18 @@ def months_in(rows: DataFrame, column: str) -> Column:
     return F.col("month").isin(rows.agg(F.collect_set(month_or_unknown(column))).first()[0])
 
 
+def _folders_due(additions: int) -> int:
+    """How many of a table's latest folders its addition of this number takes into its own, as a counter carries."""
+    if additions == 0 or additions % FOLDERS_PER_TIER:
+        return 0
+    return FOLDERS_PER_TIER - 1 + _folders_due(additions // FOLDERS_PER_TIER)
+
+
+def _within_range(keys: DataFrame) -> Column:
+    leading = keys.columns[0]
+    return F.col(leading).between(*keys.agg(F.min(leading), F.max(leading)).first())
+
+
 def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     values = [column for column in rows.columns if column not in key]
     return rows.groupBy(*key).agg(*(F.max_by(column, _VERSION).alias(column) for column in values)).select(rows.columns)

@@ -10,9 +10,12 @@ from ovenbird.functions.dates import epoch_millis
 from ovenbird.functions.numbers import sum_where
 from ovenbird.functions.text import trim_lower
 from ovenbird.operators.inventory import stock_on_hand, with_balance
-from ovenbird.operators.order_intake import DECISION_COLUMNS, as_batches, decide_orders
+from ovenbird.operators.joins import stack
+from ovenbird.operators.order_changes import LINE_KEY
+from ovenbird.operators.order_intake import DECISION_COLUMNS, as_batches, decide_orders, find_recipes
 from ovenbird.operators.orders import normalize_order_lines, of_first_line
 from ovenbird.operators.preparation import ingredients_used
+from ovenbird.operators.recipes import name_index
 from ovenbird.operators.verdicts import accepted, of_kind
 from ovenbird.plans.common import counting_lines, report
 from ovenbird.schemas import REQUESTS
@@ -28,23 +31,29 @@ def stream_place_orders(spark: SparkSession, data_dir: str, out_dir: str, pace:
     """Decide order lines as they arrive, each against the stock that all earlier accepted lines left.
 
     Appends to ``decisions`` and updates the ingredient ``balances`` in the same commit, so a restart cannot deduct
-    twice. The other tables in ``data_dir`` are the fixed starting state.
+    twice. The other tables in ``data_dir`` are the fixed starting state. Only the first batch reads their orders and
+    lots: later ones look up their own orders in the keyed table ``last_lines``, and never read earlier decisions.
     """
     tables = Snapshot.open(spark, data_dir)
     lines = materialize(counting_lines(tables))
+    names = materialize(name_index(tables["recetas"]))
 
     def step(state: Snapshot, requests: DataFrame) -> dict[str, Write]:
         started = "balances" in state
+        verdicts = find_recipes(requests, tables["recetas"], names)
         balances = state["balances"] if started else stock_on_hand(tables["stock"])
-        placed = tables["ordenes"].select("order_id", "line_no")
-        if started:
-            placed = placed.union(accepted(state["decisions"]).select("order_id", "line_no"))
-        verdicts = decide_orders(requests, tables["recetas"], lines, balances, placed)
+        placed = state.read("last_lines", keys=accepted(verdicts).select("order_id")) if started else tables["ordenes"]
+        verdicts = decide_orders(verdicts, lines, balances, placed)
 
         used = ingredients_used(as_batches(verdicts), lines)
         changed = with_balance(used, balances) if started else balances.join(used, "ingrediente_id", "left")
         remaining = changed.selectExpr("ingrediente_id", "balance - coalesce(cantidad, 0) AS balance")
-        return {"decisions": append(verdicts.select(*DECISION_COLUMNS)), "balances": merge(remaining, "ingrediente_id")}
+        numbered = accepted(verdicts) if started else stack(accepted(verdicts).select(*LINE_KEY), placed)
+        return {
+            "decisions": append(verdicts.select(*DECISION_COLUMNS)),
+            "balances": merge(remaining, "ingrediente_id"),
+            "last_lines": merge(numbered.groupBy("order_id").agg(F.max("line_no").alias("line_no")), "order_id"),
+        }
 
     stream = of_kind(arrivals(spark, data_dir, REQUESTS, pace), "order.create")
     return keep_current(stream, out_dir, step, pace, ordered=True)["decisions"]

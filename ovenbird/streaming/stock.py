@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import month_or_unknown
 from ovenbird.operators import stock_changes
-from ovenbird.operators.joins import lookup
+from ovenbird.operators.joins import stack
 from ovenbird.operators.ledger import flow_totals
 from ovenbird.operators.stock_changes import COUNTED, LOT_KEY
 from ovenbird.operators.validation import validate_stock
 from ovenbird.operators.verdicts import accepted, of_kind, quarantine
 from ovenbird.plans.common import QUARANTINE, report
-from ovenbird.schemas import LEDGER, REQUESTS, TABLES
+from ovenbird.schemas import LEDGER, REQUESTS
 from ovenbird.sources.scratch import materialize
-from ovenbird.sources.snapshots import Snapshot, Write, append, merge, months_in
+from ovenbird.sources.snapshots import Snapshot, Write, append, merge
 from ovenbird.streaming.runner import Pace, arrivals, keep_current
 
 
@@ -63,34 +63,24 @@ def stream_ledger_totals(spark: SparkSession, data_dir: str, out_dir: str, pace:
     """Archive the ledger by month and keep ``ledger_totals`` per ingredient and month.
 
     Rows that differ only in their id are one entry posted several times: it counts once, and the rest as ``repeats``.
-    The archive itself tells which entries are known, and only the months that a batch touches are read from it.
+    The known entries and the totals are keyed streaming state, so a batch reads nothing that earlier ones stored.
     """
     key = ["ingrediente_id", "month"]
-    content = [column for column in TABLES[LEDGER] if column != "id"]
-    digest = F.xxhash64(*content).alias("digest")
-
-    def step(state: Snapshot, batch: DataFrame) -> dict[str, Write]:
-        posted = batch.selectExpr(*content, "1 AS arrived")
-        if LEDGER in state:
-            archived = state.read(LEDGER, months_in(batch, "fecha_movimiento")).select("*", digest)
-            lookalikes = lookup(archived, batch.select(digest).distinct(), "digest", "left_semi")
-            posted = posted.union(lookalikes.selectExpr(*content, "0 AS arrived"))
-        totals = (
-            posted.groupBy(content)
-            .agg(F.sum("arrived").alias("count"), F.min("arrived").alias("fresh"))
-            .where("count > 0")
-            .withColumns({"month": month_or_unknown("fecha_movimiento"), "cantidad": F.expr("cantidad * fresh")})
-            .groupBy(key)
-            .agg(
-                F.expr("sum(fresh) AS entries"),
-                F.expr("sum(count - fresh) AS repeats"),
-                *flow_totals("total_entradas", "total_salidas"),
-            )
+    posted = arrivals(spark, data_dir, LEDGER, pace)
+    first_seen = posted.drop("id").dropDuplicates()
+    totals = (
+        stack(first_seen.withColumn("fresh", F.lit(True)), posted.select("ingrediente_id", "fecha_movimiento"))
+        .groupBy("ingrediente_id", month_or_unknown("fecha_movimiento").alias("month"))
+        .agg(
+            F.expr("count(fresh) AS entries"),
+            F.expr("count_if(fresh IS NULL) - count(fresh) AS repeats"),
+            *flow_totals("total_entradas", "total_salidas"),
         )
-        if "ledger_totals" in state:
-            touched = batch.select("ingrediente_id", month_or_unknown("fecha_movimiento").alias("month"))
-            both = totals.unionByName(state.read("ledger_totals", keys=touched))
-            totals = both.groupBy(key).agg(*(F.sum(name).alias(name) for name in both.columns if name not in key))
-        return {LEDGER: append(batch, month_from="fecha_movimiento"), "ledger_totals": merge(totals, *key)}
+    )
 
-    return report(keep_current(arrivals(spark, data_dir, LEDGER, pace), out_dir, step, pace)["ledger_totals"])
+    def step(_: Snapshot, batch: DataFrame) -> dict[str, Write]:
+        rows, changed = (batch.where(F.isnotnull(part)).select(f"{part}.*") for part in ("posted", "totals"))
+        return {LEDGER: append(rows, month_from="fecha_movimiento"), "ledger_totals": merge(changed, *key)}
+
+    both = stack(posted.select(F.struct("*").alias("posted")), totals.select(F.struct("*").alias("totals")))
+    return report(keep_current(both, out_dir, step, pace)["ledger_totals"])

@@ -105,7 +105,7 @@ def test_dispatching_twice_adds_no_second_delivery(spark, shop, tmp_path):
 
 
 def test_a_merged_table_keeps_the_newest_rows_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(snapshots, "MAX_MERGE_FOLDERS", 2)
+    monkeypatch.setattr(snapshots, "FOLDERS_PER_TIER", 2)
     series, expected = SnapshotSeries(spark, str(tmp_path)), {}
     for changes in ({"a": 1, "b": 1, None: 1}, {"a": None, "b": -1}, {"c": 3}, {"b": 4, None: -1}, {}):
         rows = spark.createDataFrame(list(changes.items()), "name string, value int")
@@ -115,6 +115,27 @@ def test_a_merged_table_keeps_the_newest_rows_through_compaction(spark, tmp_path
         assert len(series.latest().tables["values"].folders) <= 2
 
 
+@pytest.mark.parametrize("month_from", [None, "fecha_movimiento"])
+def test_many_appends_keep_every_row_in_few_folders(spark, store, monkeypatch, month_from):
+    monkeypatch.setattr(snapshots, "FOLDERS_PER_TIER", 3)
+    grown = Snapshot.open(spark, store)
+    one_entry, counts = grown[LEDGER].where("id = 7"), []
+    for number in range(10, 20):
+        grown = grown.publish(None, "test", {LEDGER: append(one_entry.withColumn("id", F.lit(number)), month_from)})
+        counts.append(len(grown.tables[LEDGER].folders) + len(grown.tables[LEDGER].monthly_folders))
+    assert counts == [2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert rows_of(grown[LEDGER], "id") == [(number,) for number in (7, 8, *range(10, 20))]
+
+
+def test_a_pick_list_books_nothing(spark, shop, tmp_path):
+    data_dir = shop(ingredientes=[ingredient(1)], stock=[lot(1, 1, 10)], solicitudes=[movement(1, "stock.issue", 1, 4)])
+    stock_changes.allocate_lots(spark, data_dir, str(tmp_path / "picked"))
+    picked = Snapshot.open(spark, str(tmp_path / "picked"))
+    assert [picked[name].first().cantidad_disponible for name in ("stock", "stock_after_picks")] == [10, 6]
+    stock_changes.issue_stock(spark, picked.folder, str(tmp_path / "issued"))
+    assert state(spark, tmp_path / "issued") == (6, 1, 0)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = scratch.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

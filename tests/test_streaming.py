@@ -1,6 +1,7 @@
 """Each stream ends with the batch answer, however its input is cut and wherever it is stopped."""
 
 import os
+from collections import defaultdict
 from datetime import timedelta
 from pathlib import Path
 from random import Random
@@ -12,12 +13,12 @@ from pyspark.errors import StreamingQueryException
 from ovenbird.plans.common import QUARANTINE
 from ovenbird.plans.sales_sql import DAILY_KPIS, ROW_QUALITY_COUNTS
 from ovenbird.schemas import LEDGER, REQUESTS
-from ovenbird.sources.snapshots import SnapshotSeries
+from ovenbird.sources.snapshots import FOLDERS_PER_TIER, Snapshot, SnapshotSeries
 from ovenbird.streaming import orders, results_sql, sales, stock
 from ovenbird.streaming.runner import Pace
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.support.sequential import BackOffice
-from tests.support.tables import NOON, movement, order_line, read_tables, sale, write_rows
+from tests.support.tables import NOON, entry, movement, new_order, order_line, read_tables, sale, write_rows
 
 pytestmark = pytest.mark.side_by_side
 
@@ -113,6 +114,43 @@ def test_ledger_totals(streamed, messy):
     assert_same_rows(state[LEDGER], read_tables(messy)[LEDGER])
 
 
+@pytest.fixture(scope="module")
+def rows_read():
+    """By state folder, how many rows each read of a stream's stored tables gave."""
+    counts, read = defaultdict(list), Snapshot.read
+
+    def read_and_count(state, *arguments, **options):
+        rows, root = read(state, *arguments, **options), Path(state.folder).parent.name
+        if root.startswith("watched"):
+            counts[root].append(rows.count())
+        return rows
+
+    with patch.object(Snapshot, "read", read_and_count):
+        yield counts
+
+
+def test_ledger_batches_read_no_history(spark, shop, tmp_path, rows_read):
+    data_dir, out_dir, batches = shop(**{LEDGER: None}), str(tmp_path / "watched-ledger"), FOLDERS_PER_TIER + 1
+    for number in range(batches):
+        deliver(data_dir, LEDGER, number, [entry(2 * number, 1, 100), entry(2 * number + 1, 1, number)])
+    report = stock.stream_ledger_totals(spark, data_dir, out_dir, ONE_FILE_AT_A_TIME)
+    assert rows_of(report) == [(1, "2026-01", batches + 1, batches - 1, 0, 100 + sum(range(batches)))]
+    assert rows_read["watched-ledger"] == [report.count()]
+    state = SnapshotSeries(spark, out_dir).latest()
+    assert [len(table.folders) + len(table.monthly_folders) for table in state.tables.values()] == [2, 2]
+    assert state[LEDGER].count() == 2 * batches
+
+
+def test_order_batches_read_only_the_orders_that_they_continue(spark, shop, tmp_path, rows_read):
+    data_dir = shop(ordenes=[order_line(f"old-{number}", 5) for number in range(50)], solicitudes=None)
+    for number in range(4):
+        requests = [new_order(2 * number, "old-7", None), new_order(2 * number + 1, None, None)]
+        deliver(data_dir, REQUESTS, number, requests)
+    report = orders.stream_place_orders(spark, data_dir, str(tmp_path / "watched-orders"), ONE_FILE_AT_A_TIME)
+    assert [line_no for _, line_no in rows_of(report, "seq", "line_no")] == [6, 1, 7, 1, 8, 1, 9, 1]
+    assert max(rows_read["watched-orders"][:-1]) == 1
+
+
 def test_kitchen_load(streamed, messy):
     assert_matches_sql(streamed(orders.stream_kitchen_load, REQUESTS)[0], results_sql.KITCHEN_LOAD, messy)
 
