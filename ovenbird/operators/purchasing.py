@@ -6,16 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import Moment, date_literal, moment_literal, to_datetime
-from ovenbird.operators.changes import Changed, add_to_rows, set_status, with_new_ids
+from ovenbird.operators.changes import Added, Changed, add_to_rows, set_status, with_new_ids
 from ovenbird.operators.inventory import active_ingredients, ingredient_columns
 from ovenbird.operators.ledger import filter_entries
-from ovenbird.operators.validation import validate_purchase_statuses, validate_purchases, validate_supplier_receipts
-from ovenbird.operators.verdicts import INVALID_REFERENCE, accepted, check_references, of_kind, together
+from ovenbird.operators.validation import (
+    validate_purchase_statuses,
+    validate_purchases,
+    validate_supplier_items,
+    validate_supplier_receipts,
+)
+from ovenbird.operators.verdicts import INVALID_REFERENCE, accepted, check_references, of_kind, only_if_ok, together
 from ovenbird.schemas import ISSUE
 from ovenbird.sources.scratch import materialize
 
 COVER_DAYS = 28
 
+SUPPLIER_ITEM = ("id", "nombre", "stock_actual", "proveedor")
+
 
 def purchase_order_detail(purchases: DataFrame, ingredients: DataFrame) -> DataFrame:
     """The purchase orders of stored ingredients, with the ingredient's name."""
@@ -38,6 +45,13 @@ def maintain_purchase_orders(requests: DataFrame, purchases: DataFrame, ingredie
     return Changed(together(creations, statuses), stored.unionByName(added))
 
 
+def create_supplier_items(requests: DataFrame, items: DataFrame) -> Added:
+    """Number the valid new rows of purchasing's catalog. Names need not be unique, so every valid request adds one."""
+    verdicts = materialize(only_if_ok(validate_supplier_items(requests), *SUPPLIER_ITEM[1:]))
+    added = materialize(with_new_ids(accepted(verdicts), items).select("seq", *SUPPLIER_ITEM))
+    return Added(verdicts.join(added.select("seq", "id"), "seq", "left"), added.to(items.schema))
+
+
 def add_supplier_stock(requests: DataFrame, ingredients: DataFrame) -> Changed:
     """Add supplier deliveries to purchasing's own counter, which is independent of the lots."""
     verdicts = check_references(validate_supplier_receipts(requests), ingredient_columns(ingredients), "ingrediente_id")

@@ -11,7 +11,6 @@ from ovenbird.operators.recipes import recipe_lines
 from ovenbird.operators.sales import clean_sales, valid_sales
 from ovenbird.operators.verdicts import of_kind, quarantine
 from ovenbird.schemas import LEDGER, REQUESTS
-from ovenbird.session import on_all_cores
 from ovenbird.sources.snapshots import Snapshot, Write, append, replace
 
 QUARANTINE = "quarantine"
@@ -33,7 +32,7 @@ def report(rows: DataFrame, *columns: str) -> DataFrame:
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored sales lines, typed, with exact money."""
-    return clean_sales(on_all_cores(Snapshot.open(spark, data_dir)["ventas"], "order_date"))
+    return clean_sales(Snapshot.open(spark, data_dir)["ventas"])
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +61,14 @@ def stock_writes(tables: Snapshot, stock: DataFrame, entries: DataFrame) -> dict
     return {"stock": replace(stock), LEDGER: append(posted, month_from="fecha_movimiento")}
 
 
-def logged(tables: Snapshot, *operations: str) -> DataFrame:
-    """All logged requests for these operations."""
-    return of_kind(tables[REQUESTS], *operations)
+def logged(tables: Snapshot, *operations: str, log: str = REQUESTS) -> DataFrame:
+    """All requests for these operations in a log."""
+    return of_kind(tables[log], *operations)
 
 
-def pending(tables: Snapshot, *operations: str) -> DataFrame:
+def pending(tables: Snapshot, *operations: str, log: str = REQUESTS) -> DataFrame:
     """The requests for these operations that the snapshot does not reflect yet."""
-    requests = logged(tables, *operations)
+    requests = logged(tables, *operations, log=log)
     for operation, last_seq in tables.progress.get(_APPLIED, {}).items():
         if operation in operations:
             requests = requests.where((F.col("operacion") != operation) | (F.col("seq") > last_seq))
@@ -77,9 +76,13 @@ def pending(tables: Snapshot, *operations: str) -> DataFrame:
 
 
 def commit(
-    tables: Snapshot, out_dir: str | None, job: str, requests: DataFrame, verdicts: DataFrame, writes: Mapping[
-        str, Write
-    ]
+    tables: Snapshot,
+    out_dir: str | None,
+    job: str,
+    requests: DataFrame,
+    verdicts: DataFrame,
+    writes: Mapping[str, Write],
+    rejected_to: str = QUARANTINE,
 ) -> Snapshot:
     """Publish what a job did with ``requests``, quarantine the rejected ones, and note that all are handled."""
 
@@ -87,4 +90,4 @@ def commit(
         last_seqs = requests.groupBy("operacion").agg(F.max("seq")).collect()
         return {_APPLIED: {**tables.progress.get(_APPLIED, {}), **dict(map(tuple, last_seqs))}}
 
-    return tables.publish(out_dir, job, {**writes, QUARANTINE: append(quarantine(requests, verdicts))}, applied)
+    return tables.publish(out_dir, job, {**writes, rejected_to: append(quarantine(requests, verdicts))}, applied)

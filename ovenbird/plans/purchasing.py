@@ -5,7 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ovenbird.functions.dates import Moment
 from ovenbird.operators import purchasing
 from ovenbird.plans.common import DEFAULT_AS_OF, commit, ledger_around, pending, report
-from ovenbird.sources.snapshots import Snapshot, replace
+from ovenbird.schemas import SUPPLIER_REQUESTS
+from ovenbird.sources.snapshots import Snapshot, append, replace
+
+SUPPLIER_ITEMS, SUPPLIER_QUARANTINE = "proveedor_ingredientes", "supplier_quarantine"
 
 
 def purchase_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,20 @@ def maintain_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str |
     return purchases
 
 
+def create_supplier_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append valid new rows to purchasing's own catalog, and report the outcome of each request.
+
+    The catalog starts as a copy of the ingredients' ids, names, counters and suppliers. The inventory is not touched.
+    """
+    tables = Snapshot.open(spark, data_dir)
+    requests, started = pending(tables, "item.create", log=SUPPLIER_REQUESTS), SUPPLIER_ITEMS in tables
+    items = tables[SUPPLIER_ITEMS if started else "ingredientes"].select(*purchasing.SUPPLIER_ITEM)
+    verdicts, added = purchasing.create_supplier_items(requests, items)
+    writes = {SUPPLIER_ITEMS: append(added if started else items.union(added))}
+    commit(tables, out_dir, "create_supplier_items", requests, verdicts, writes, SUPPLIER_QUARANTINE)
+    return report(verdicts, "seq", "outcome", "array_join(errors.field, ',') AS errors", *purchasing.SUPPLIER_ITEM)
+
+
 def receive_supplier_stock(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add what suppliers delivered to the purchasing counter of each ingredient."""
     tables = Snapshot.open(spark, data_dir)

@@ -1,6 +1,6 @@
 """The purchasing reports as DuckDB SQL."""
 
-from ovenbird.plans.common_sql import double, doubles, field, next_id, whole
+from ovenbird.plans.common_sql import double, doubles, failed_fields, field, next_id, whole
 
 _STATUSES = "('pendiente', 'en_proceso', 'entregado', 'cancelado')"
 _UNITS = whole(field("cantidad"), "INTEGER")
@@ -39,6 +39,22 @@ FROM pedidos LEFT JOIN statuses USING (id)
 UNION ALL
 SELECT {next_id("pedidos", "seq")}, ingrediente_id, cantidad, estado, 'inserted' FROM created"""
 
+_ITEM_ERRORS = failed_fields(
+    nombre="length(nombre) BETWEEN 1 AND 100",
+    stock_actual="stock_actual IS NOT NULL",
+    proveedor="length(proveedor) BETWEEN 1 AND 100",
+)
+
+CREATE_SUPPLIER_ITEMS = f"""
+WITH judged AS (
+    SELECT seq, {field("nombre")} AS nombre, {whole(field("stock_actual"), "INTEGER")} AS stock_actual,
+           {field("proveedor")} AS proveedor, {_ITEM_ERRORS} AS errors
+    FROM solicitudes_proveedor WHERE operacion = 'item.create')
+SELECT seq, 'OK' AS outcome, errors, {next_id("ingredientes", "seq")} AS id, nombre, stock_actual, proveedor
+FROM judged WHERE errors = ''
+UNION ALL
+SELECT seq, 'INVALID', errors, NULL, NULL, NULL, NULL FROM judged WHERE errors <> ''"""
+
 RECEIVE_SUPPLIER_STOCK = f"""
 WITH delivered AS (SELECT ingrediente_id AS id, {_UNITS} AS units FROM solicitudes
                    WHERE operacion = 'purchase.receive' AND units > 0)

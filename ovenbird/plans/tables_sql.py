@@ -13,6 +13,17 @@ LEFT JOIN usuarios u ON u.id = IF(operacion = 'user.get', s.usuario_id, NULL)
 LEFT JOIN heads o ON o.order_id = IF(operacion = 'order.get', s.order_id, NULL)
 WHERE operacion IN ('ingredient.get', 'recipe.get', 'user.get', 'order.get')"""
 
+LOOKUP_DELIVERIES = """
+SELECT seq, s.domicilio_id, d.domicilio_id IS NOT NULL AS found, d.* EXCLUDE (domicilio_id)
+FROM solicitudes_nuevas s LEFT JOIN domicilios d ON d.domicilio_id = s.domicilio_id WHERE operacion = 'delivery.get'"""
+
+LOOKUP_LEDGER_ENTRIES = f"""
+SELECT seq, movimiento_id, m.id IS NOT NULL AS found, m.ingrediente_id, nombre AS ingrediente_nombre, unidad_medida,
+       tipo_movimiento, motivo, {double("cantidad")} AS cantidad, referencia, usuario, fecha_movimiento
+FROM solicitudes_nuevas
+LEFT JOIN (movimientos_inventario m JOIN ingredientes i ON i.id = m.ingrediente_id) ON m.id = movimiento_id
+WHERE operacion = 'movement.get'"""
+
 
 def _totals(table: str, control: str = "0", month: str | None = None) -> str:
     nulls = " + ".join(f"count(*) - count({column})" for column in TABLES[table])

@@ -19,6 +19,10 @@ QUANTITY = "decimal(18,2)"
 LEDGER = "movimientos_inventario"
 REQUESTS = "solicitudes"
 
+# The log of the days after ``REQUESTS``, and the log of purchasing's own catalog, which has its own arrival numbers.
+LATER_REQUESTS = "solicitudes_nuevas"
+SUPPLIER_REQUESTS = "solicitudes_proveedor"
+
 # Values that the tables' enumerated columns allow.
 ORDER_STATUSES = ("pendiente", "preparando", "en_camino", "entregado", "cancelado")
 ORDER_SIZES = ("S", "M", "L", "XL")
@@ -154,7 +158,9 @@ TABLES = {
         "usuario_id": "bigint",
         "cuerpo": "string",
     },
+    SUPPLIER_REQUESTS: {"seq": "bigint", "ts": "timestamp_ntz", "operacion": "string", "cuerpo": "string"},
 }
+TABLES[LATER_REQUESTS] = {**TABLES[REQUESTS], "movimiento_id": "bigint"}
 
 # The fields that the JSON body of a request may have, whatever its operation.
 BODY_FIELDS = (

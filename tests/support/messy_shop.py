@@ -8,7 +8,16 @@ import json
 from datetime import date, datetime, timedelta
 from random import Random
 
-from ovenbird.schemas import LEDGER, ORDER_STATUSES, PURCHASE_STATUSES, RECIPE_SIZES, REQUESTS, USER_ROLES
+from ovenbird.schemas import (
+    LATER_REQUESTS,
+    LEDGER,
+    ORDER_STATUSES,
+    PURCHASE_STATUSES,
+    RECIPE_SIZES,
+    REQUESTS,
+    SUPPLIER_REQUESTS,
+    USER_ROLES,
+)
 from tests.support.tables import entry, ingredient, lot, order_line, recipe, recipe_line, request, user
 
 NBSP, WIDE_SPACE, ACUTE = "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}", "\N{COMBINING ACUTE ACCENT}"
@@ -28,9 +37,24 @@ MOMENTS = [datetime(2025, 3, 9, 2, 30), datetime(2025, 12, 31), datetime(2025, 1
 
 
 def messy_tables(seed: int, requests: int = 1200) -> dict[str, list[dict]]:
-    """All twelve tables, the same for the same seed."""
+    """All tables, the same for the same seed."""
     random = Random(seed)
-    return {"ventas": _sales(random), **_inventory(random), **_service(random), REQUESTS: _requests(random, requests)}
+    stored = {"ventas": _sales(random), **_inventory(random), **_service(random)}
+    return {**stored, REQUESTS: _requests(random, requests), **_other_logs(random)}
+
+
+def _other_logs(random: Random) -> dict[str, list[dict]]:
+    pick, ids, texts = random.choice, [None, -1, *range(30), 10**6], [*FOODS, "", " ", None, "🍕" * 100, "🍕" * 101]
+    return {
+        LATER_REQUESTS: [
+            request(seq, pick(["movement.get", "delivery.get"]), movimiento_id=pick(ids), domicilio_id=pick(ids))
+            for seq in range(100)
+        ],
+        SUPPLIER_REQUESTS: [
+            request(seq, "item.create", {"nombre": pick(texts), "stock_actual": count, "proveedor": pick(texts)})
+            for seq, count in enumerate(ODD_NUMBERS * 5)
+        ],
+    }
 
 
 def _moment(random: Random) -> datetime | None:
