@@ -1,10 +1,11 @@
 """The corpus operators with their production settings, as jobs over a folder of tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenbird.llm import embedding_dedup, exact_dedup, language, licenses, mixing, pieces, simhash, token_files
+from ovenbird.llm import embedding_dedup, exact_dedup, language, licenses, mixing, pieces, simhash, token_files, warc
 from ovenbird.llm.segments import tokenizer_file
+from ovenbird.llm.tables import is_held_out, read_corpus_table
 from ovenbird.sources.scratch import scratch_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -20,16 +21,6 @@ MIX_BUDGET = 1.5
 MAX_REPEATS = 2
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table of that name in the folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def is_held_out(id_column: str) -> Column:
-    """Whether a row belongs to the fixed quarter that models are measured on and never learn from."""
-    return F.crc32(F.col(id_column).cast("string")) % 4 == 2
-
-
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license phrases and notices that each document carries."""
     return licenses.scan_licenses(read_corpus_table(spark, data_dir))
@@ -46,6 +37,11 @@ def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def convert_archives(spark: SparkSession, arc_dir: str, out_dir: str, min_revisit_bytes: int = 0) -> DataFrame:
+    """Convert a folder of ARC files to WARC, storing each repeated payload once, and count each file's records."""
+    return warc.convert_arc_to_warc(spark, arc_dir, out_dir, min_revisit_bytes)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays in its place, ignoring the case of A-Z."""
     return exact_dedup.exact_duplicate_groups(read_corpus_table(spark, data_dir))
