@@ -6,6 +6,7 @@ Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenbird.llm import exact_dedup, jobs, language, mixing, simhash
+from ovenbird.llm.tables import read_corpus_table
 from ovenbird.sources.scratch import materialize
 
 
@@ -45,7 +46,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents`` in a folder, each to the stored result of the one before."""
-    docs = jobs.read_corpus_table(spark, sf_dir)
+    docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
