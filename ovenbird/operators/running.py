@@ -56,7 +56,8 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     once so that the summaries and the rows see the same boundaries.
     """
     blocked = materialize(rows.repartitionByRange(*keys, *order).withColumn(_BLOCK, F.spark_partition_id()))
-    return _accumulate(blocked, keys, order, measures)
+    block = F.col(_BLOCK) if len(blocked.inputFiles()) > 1 else F.lit(0)
+    return _accumulate(blocked.withColumn(_BLOCK, block), keys, order, measures)
 
 
 def arrival_blocks(rows: DataFrame) -> Column:
@@ -101,5 +102,6 @@ def _accumulate(
         carried.append(aggregate(name).over(earlier_blocks).alias(name))
         results[name] = combine(F.col(f"_carried.{name}"), aggregate(value).over(so_far))
     starts = blocked.groupBy(*keys, _BLOCK).agg(*summaries).select(*keys, _BLOCK, F.struct(*carried).alias("_carried"))
+    # The first block starts from nothing. Where it is known to be the only one, Catalyst drops the summaries.
     carrying = blocked.join(starts.where(F.col(_BLOCK) > 0), [*keys, _BLOCK], "left")
     return carrying.withColumns(results).drop(_BLOCK, "_carried")
