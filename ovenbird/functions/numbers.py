@@ -1,14 +1,16 @@
 """Reading numbers from untrusted text, and exact rounding. Junk gives null, never an error."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number with a point, without and with an exponent.
+from ovenbird.functions.evaluation import bind
+
+# A decimal number with a point. With an exponent of ten thousand or more it is too large for any type or rounds to 0,
+# and is not worked out, so that a hostile value cannot cost unbounded time.
 _DIGITS = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
-PLAIN_NUMBER = _DIGITS + r" *\z"
-SCIENTIFIC_NUMBER = _DIGITS + r"[eE][+-]?[0-9]+ *\z"
+NUMBER = _DIGITS + r"(?:[eE][+-]?[0-9]+)? *\z"
+_MODERATE = _DIGITS + r"(?:[eE][+-]?0*[0-9]{1,4})? *\z"
+_VANISHING = "^(?=[^1-9]*[eE]|.*[eE]-)" + NUMBER
 
 LARGEST_COUNT = 2**63 - 1
 
@@ -18,18 +20,18 @@ UNROUNDED = "decimal(38,18)"
 
 def to_number(text: Column, kind: str = UNROUNDED) -> Column:
     """The number as ``kind``, rounded half up to its scale; null if it is junk or does not fit."""
-    # The magnitude is judged first, so that a hostile exponent cannot cost unbounded work.
-    magnitude = F.abs(text.try_cast("double"))
-    tamed = F.when(magnitude == 0, "0").when(magnitude < math.inf, text)
-    return F.when(text.rlike(PLAIN_NUMBER), text).when(text.rlike(SCIENTIFIC_NUMBER), tamed).try_cast(kind)
+    return F.when(text.rlike(_MODERATE), text).when(text.rlike(_VANISHING), "0").try_cast(kind)
 
 
 def _is_whole(text: Column) -> Column:
     """Whether a number has no fraction, judged from its digits as written and so without any rounding."""
-    before, after = (F.regexp_extract(text, r"^[ +-]*([0-9]*)\.?([0-9]*)", part) for part in (1, 2))
-    exponent = F.zeroifnull(F.regexp_extract(text, "[eE](.*)", 1).try_cast("double"))
-    significant = F.length(F.rtrim(F.concat(before, after), F.lit("0")))
-    return text.rlike(r"^[0-9]+\z") | (significant == 0) | (significant - F.length(before) <= exponent)
+
+    def ends_before_the_point(parts: Column) -> Column:
+        significant = F.length(F.rtrim(F.replace(parts[0], F.lit(".")), F.lit("0")))
+        point = F.length(F.substring_index(parts[0], ".", 1)) + F.zeroifnull(F.get(parts, 1).try_cast("double"))
+        return significant <= F.greatest(point, F.lit(0))
+
+    return bind(F.split(F.btrim(text, F.lit(" +-")), "[eE]"), ends_before_the_point)
 
 
 def to_whole(text: Column, kind: str = "bigint") -> Column:
@@ -39,8 +41,8 @@ def to_whole(text: Column, kind: str = "bigint") -> Column:
 
 def to_count(text: Column) -> Column:
     """As :func:`to_whole`, but a positive number beyond 64 bits stands as the largest, which no stock covers either."""
-    beyond = (text.rlike(PLAIN_NUMBER) | text.rlike(SCIENTIFIC_NUMBER)) & (text.try_cast("double") > 0)
-    return F.when(_is_whole(text), F.coalesce(to_number(text).try_cast("bigint"), F.when(beyond, LARGEST_COUNT)))
+    beyond = F.when(text.rlike(NUMBER) & (text.try_cast("double") > 0), LARGEST_COUNT)
+    return F.when(_is_whole(text), F.coalesce(to_number(text).try_cast("bigint"), beyond))
 
 
 def to_truncated_int(text: Column) -> Column:

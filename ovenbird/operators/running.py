@@ -64,7 +64,7 @@ def arrival_blocks(rows: DataFrame) -> Column:
     """The number of the block that a ``seq`` falls in, when these rows are cut into blocks of equal size."""
     shares = ",".join(str(step / _QUANTILES) for step in range(_QUANTILES))
     summary = F.expr(f"percentile_approx(seq, CAST(split('{shares}', ',') AS ARRAY<DOUBLE>), {4 * _QUANTILES})")
-    count, quantiles = rows.agg(F.count("seq"), summary).first()
+    count, quantiles = rows.agg(F.count("seq"), summary.alias("quantiles")).first()
     blocks = min(math.ceil(count / ARRIVAL_BLOCK_ROWS), _QUANTILES)
     starts = sorted({quantiles[_QUANTILES * block // blocks] for block in range(1, blocks)})
     if not starts:

@@ -1,6 +1,7 @@
 """Jobs at the two ends of the sales flow: CSV exports coming in, and KPI folders going out to the dashboard."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql import functions as F
 from ovenbird.operators import kpis, sales
 from ovenbird.plans.common import report
 from ovenbird.sources import exports, files, kpi_folders
-from ovenbird.sources.scratch import materialize
 from ovenbird.sources.snapshots import Snapshot, replace
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,8 @@ def run_sales_etl(spark: SparkSession, data_path: str, out_dir: str, month_first
     The CSV is parsed once for the row counts and all five KPIs. If it has no valid line, the job leaves a
     marker file and returns no rows, and the dashboard feed stays empty until the next good run.
     """
-    export = exports.read_sales_csv(spark, data_path)
-    lines = materialize(sales.clean_sales(export, month_first).select(*KPI_INPUTS))
+    clean = partial(sales.clean_sales, month_first=month_first)
+    lines = exports.read_sales_csv(spark, data_path, derive=clean, columns=KPI_INPUTS)
     counts = sales.row_quality_counts(lines).first()
     log.info("%s: total_rows=%d valid_rows=%d", data_path, counts.total_rows, counts.valid_rows)
     tables = kpis.all_kpis(sales.valid_sales(lines))

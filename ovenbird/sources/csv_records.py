@@ -44,7 +44,8 @@ def field_value(raw: Column) -> Column:
 def is_well_formed(line: Column, separator: Column) -> Column:
     """Whether every quote in the line opens a field, closes it or is doubled."""
     pattern = _with_separator(rf"^(?:{_WELL_FORMED_FIELD})*+\z", separator)
-    return ~line.contains('"') | F.rlike(_prepared(line, separator), pattern)
+    # Unlike ``rlike``, this does not compile a pattern that comes from a column anew for every row.
+    return ~line.contains('"') | (F.regexp_instr(_prepared(line, separator), pattern) > 0)
 
 
 def join_irregular_lines(lines: DataFrame) -> DataFrame:

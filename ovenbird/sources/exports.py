@@ -1,6 +1,6 @@
 """Reading the tills' CSV exports. Every column is read as text, and no line stops a read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from ovenbird.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+type AddColumns = Callable[[DataFrame], DataFrame]
+
 
 def detect_separator(header: Column) -> Column:
     """A semicolon if the header line has one and no comma, otherwise a comma."""
@@ -26,14 +28,21 @@ def clean_headers(header: Column, separator: Column) -> Column:
     return F.transform(fields, lambda raw: trim(field_value(trim(raw))))
 
 
-def read_sales_csv(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
-    """One export, a file or a folder of parts with the same header, as the twelve export columns. It is read once."""
-    header = _opening_lines(spark, path).selectExpr("line AS header")
+def read_sales_csv(
+    spark: SparkSession,
+    path: str,
+    separator: str | None = None,
+    derive: AddColumns | None = None,
+    columns: Sequence[str] = schemas.EXPORT_COLUMNS,
+) -> DataFrame:
+    """One export, a file or a folder of parts with the same header, as the twelve export columns.
+
+    The text is read once and the result stored. To store other ``columns`` instead, let ``derive`` add them.
+    """
+    header = _opening_lines(spark, path).limit(1).selectExpr("coalesce(max(line), '') AS header")
     layout = header.withColumns(_layout(F.lit(separator) if separator else detect_separator(F.col("header")))).first()
-    if layout is None:
-        return spark.createDataFrame([], schemas.ddl("ventas")).drop("archivo")
     constants = {name: F.lit(value) for name, value in layout.asDict().items()}
-    return _read(spark, path, lambda rows: rows.withColumns(constants)).drop("file")
+    return _read(spark, path, lambda rows: rows.withColumns(constants), derive, columns).drop("file")
 
 
 def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,20 +86,29 @@ def _layout(separator: Column) -> dict[str, Column]:
     return {"separator": separator, "width": F.size(names), "places": places.cast("array<int>")}
 
 
-def _read(spark: SparkSession, path: str, with_layout: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _read(
+    spark: SparkSession,
+    path: str,
+    with_layout: AddColumns,
+    derive: AddColumns | None = None,
+    columns: Sequence[str] = schemas.EXPORT_COLUMNS,
+) -> DataFrame:
     line, separator = F.col("line"), F.col("separator")
     values = [
         field_value(F.get("fields", F.col("places")[place])).alias(name)
         for place, name in enumerate(schemas.EXPORT_COLUMNS)
     ]
-    is_regular = (F.size("fields") == F.col("width")) & is_well_formed(line, separator) & (line != F.col("header"))
-    irregular = F.when(~is_regular, F.struct("block", "number", "line")).alias("irregular")
-    lines = with_layout(_numbered(_lines(spark, path))).withColumn("fields", raw_fields(line, separator))
-    parsed = materialize(lines.select("file", *values, irregular))
 
-    records = join_irregular_lines(with_layout(parsed.select("file", "irregular.*").where("line IS NOT NULL")))
-    joined = with_layout(records).withColumn("fields", raw_fields(F.col("record"), separator))
-    return parsed.where("irregular IS NULL").drop("irregular").union(joined.select("file", *values))
+    def stored(rows: DataFrame, irregular: Column) -> DataFrame:
+        split = with_layout(rows).withColumn("fields", raw_fields(line, separator))
+        parsed = split.select("file", *values, irregular.alias("irregular"))
+        return materialize((derive(parsed) if derive else parsed).select("file", *columns, "irregular"))
+
+    is_regular = (F.size("fields") == F.col("width")) & is_well_formed(line, separator) & (line != F.col("header"))
+    lines = stored(_numbered(_lines(spark, path)), F.when(~is_regular, F.struct("block", "number", "line")))
+    records = join_irregular_lines(with_layout(lines.select("file", "irregular.*").where("line IS NOT NULL")))
+    joined = stored(records.withColumnRenamed("record", "line"), F.lit(True))
+    return lines.where("irregular IS NULL").drop("irregular").union(joined.drop("irregular"))
 
 
 def _export_name(spark: SparkSession, folder: str) -> Column:

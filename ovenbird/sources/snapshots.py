@@ -193,7 +193,7 @@ class Snapshot:
         additions = old.additions + write.keeps_old_rows
         kind = "monthly_folders" if write.month_from else "folders"
         layout = {"folders": list(old.folders), "monthly_folders": list(old.monthly_folders)}
-        if due := _folders_due(additions):
+        if due := min(_folders_due(additions), len(layout[kind])):
             absorbed, layout[kind] = layout[kind][-due:], layout[kind][:-due]
             rows = rows.unionByName(self._scan(StoredTable(old.columns, **{kind: absorbed})))
             rows = _newest(rows, write.key) if write.key else rows
