@@ -57,7 +57,7 @@ def test_a_hot_source_gives_the_same_sample_however_it_is_split(spark, settings)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"})
     split = usual_plan(frame(spark, docs[::-1], DOCUMENTS))
     check_plan(split, docs)
-    assert rows_of(split) == whole
+    assert rows_of(split) == whole != rows_of(usual_plan(frame(spark, docs, DOCUMENTS), seed=1))
 
 
 @pytest.mark.side_by_side
