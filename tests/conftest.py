@@ -8,8 +8,8 @@ from uuid import uuid4
 
 import pytest
 
-from ovenbird.operators import admission, baskets, lot_walk, orders, running
 from ovenbird.session import build_session
+from tests.support.limits import small_limits
 from tests.support.messy_shop import messy_tables
 from tests.support.tables import write_tables
 
@@ -77,14 +77,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(monkeypatch, settings):
+def as_if_large(spark):
     """Shrinks every size limit, so that a few rows take the paths that large data takes."""
-    monkeypatch.setattr(running, "ARRIVAL_BLOCK_ROWS", 4)
-    monkeypatch.setattr(admission, "WALK_LIMIT", 12)
-    monkeypatch.setattr(lot_walk, "SLICE_SIZE", 40)
-    monkeypatch.setattr(orders, "LINES_PER_PAGE", 4)
-    monkeypatch.setattr(baskets, "PIECE_SIZE", 3)
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    with small_limits(spark):
+        yield
 
 
 @pytest.fixture(scope="module", autouse=True)

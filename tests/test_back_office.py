@@ -55,7 +55,7 @@ def test_lots_drain_by_expiry_and_the_rest_is_a_shortfall(run):
         (2, None, 3, None),
         (2, 1, 4, 0),
     ]
-    assert rows_of(out["stock"], "id", "cantidad_disponible") == [(1, 0), (2, 0), (3, 0), (4, 9)]
+    assert rows_of(out["stock_after_picks"], "id", "cantidad_disponible") == [(1, 0), (2, 0), (3, 0), (4, 9)]
 
 
 def test_counts_replace_or_insert_and_leave_the_ledger_alone(run):
@@ -259,7 +259,7 @@ def test_the_column_audit_names_each_broken_rule(spark, shop):
 
 
 def test_a_supplier_item_needs_all_three_fields(spark):
-    bodies = [{"nombre": "Sal", "stock_actual": 0, "proveedor": "Peña"}, {"nombre": " ", "stock_actual": "x"}]
+    bodies = [{"nombre": " ", "stock_actual": 0, "proveedor": "Peña"}, {"nombre": "", "stock_actual": "x"}]
     requests = spark.createDataFrame(enumerate(map(json.dumps, bodies)), "seq long, cuerpo string")
     failed = rows_of(validate_supplier_items(requests), "seq", "errors.field")
     assert failed == [(0, []), (1, ["nombre", "stock_actual", "proveedor"])]

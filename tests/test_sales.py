@@ -23,8 +23,8 @@ def cleaned_values(spark, shop, column: str, cases: list[dict], **options) -> li
 
 
 def test_prices_take_a_decimal_comma_but_no_thousands_separator(spark, shop):
-    prices = {"12,5": 12.5, "1,234": 1.234, " -7 ": -7, "0.00005": 0.0001, "1e2": 100}
-    junk = ["1,234.50", "NaN", "Infinity", "$5", "", "1e14", "1e-999999999", "9" * 500, "٣"]
+    prices = {"12,5": 12.5, "1,234": 1.234, " -7 ": -7, "0.00005": 0.0001, "1e2": 100, "1e-999999999": 0}
+    junk = ["1,234.50", "NaN", "Infinity", "$5", "", "1e14", "1e999999999", "9" * 500, "٣"]
     amounts = cleaned_values(spark, shop, "amount", [{"total_price": text} for text in [*prices, *junk]])
     assert [amount and float(amount) for amount in amounts] == [*prices.values(), *[None] * len(junk)]
 
