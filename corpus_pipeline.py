@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter by language, drop exact and near duplicates, mix the sources, encode.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` unchanged, with all their columns
+whatever those are called. Each stage drops rows without a ``doc_id``, reads a null text as empty and a long one whole,
+and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +13,28 @@ from ovenbird.sources.scratch import materialize
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are written in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are written in none of them.
+
+    A text without a letter is in none, and so is every text if no row has a ``lang``. Repeated rows stay repeated.
+    """
     return language.keep_known_languages(docs, language.fit_language_filters(docs))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the highest ``doc_id`` of each text, ignoring the case of A-Z."""
+    """Keep the highest ``doc_id`` of each text, ignoring the case of A-Z, and a repeated row once."""
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest ``doc_id`` of each group of close SimHash fingerprints."""
+    """Keep the lowest ``doc_id`` of each group of close SimHash fingerprints, and a repeated row once."""
     return simhash.drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share of the words. Repeats keep their id."""
+    """Leave out or repeat documents until each source has its share of the words.
+
+    Repeats keep their id. Null is a source like any other, and a text without words is left out.
+    """
     return mixing.mix_sources(docs, mixing.cycled_weights(*jobs.SOURCE_WEIGHTS), jobs.MIX_BUDGET, jobs.MAX_REPEATS)
 
 
