@@ -7,24 +7,28 @@ is set from the wanted recall, have their cosine computed.
 A window holds a fixed share of whatever was sorted, so counting over a whole table would be quadratic. The vectors
 are therefore dealt into cells by random hyperplanes, in several independent layouts, and sorted cell by cell. The
 number of layouts comes from the same recall, and a pair counts only in the first layout that brings it together.
+
+What travels to every layout is a vector's *sketch*, one byte per projection, however long the vector is. The vector
+itself follows only into the cells where its sketch reached the count with another one.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
-from ovenbird.llm.batches import sliced
+from ovenbird.llm.batches import bytes_of, cut_bytes, sliced
 from ovenbird.llm.tiles import Meetings, compare_in_buckets
 from ovenbird.operators.components import connected_components, join_labels
-from ovenbird.operators.joins import lookup
+from ovenbird.operators.joins import lookup, stack
 from ovenbird.operators.walks import map_batches
 from ovenbird.sources.scratch import materialize
 
@@ -32,10 +36,15 @@ CELL_ROWS = 1024
 TILE_ROWS = 2048
 PROJECTIONS = 32
 
+# Layouts are searched in stored steps of so many, so that no single shuffle grows faster than the table.
+LAYOUTS_AT_ONCE = 8
+
 # Half a window, in standard deviations of the projected gap of a pair that is just at the threshold.
 _REACH = 1.5
 _QUERIES_AT_ONCE = 128
-_COMPONENTS_AT_ONCE = 1 << 20
+
+# A projection of a unit vector is standard normal, so a byte at this many steps per unit covers four deviations.
+_STEPS_PER_UNIT = 32
 
 
 class Calibration(NamedTuple):
@@ -44,7 +53,7 @@ class Calibration(NamedTuple):
     threshold: float
     cell_bits: int
     layouts: int
-    half_window: float
+    half_window: int
     min_collisions: int
     seed: int
 
@@ -52,7 +61,8 @@ class Calibration(NamedTuple):
 def calibrate(vectors: int, threshold: float, recall: float, seed: int = 0) -> Calibration:
     """Settings that find a pair at ``threshold`` with probability ``recall`` or more, and a closer one more surely.
 
-    Half of the allowed misses go to the cells and half to the count.
+    Half of the allowed misses go to the cells and half to the count. The window is rounded up to whole steps of a
+    sketch, so storing projections as bytes loses no collision.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie strictly between 0 and 1")
@@ -65,7 +75,7 @@ def calibrate(vectors: int, threshold: float, recall: float, seed: int = 0) -> C
         threshold=threshold,
         cell_bits=cell_bits,
         layouts=math.ceil(math.log(misses) / math.log(1 - same_cell)),
-        half_window=_REACH * math.sqrt(2 - 2 * threshold),
+        half_window=math.ceil(_STEPS_PER_UNIT * _REACH * math.sqrt(2 - 2 * threshold)),
         min_collisions=int(np.searchsorted(np.cumsum(chances), misses, "right")),
         seed=seed,
     )
@@ -86,29 +96,58 @@ def near_duplicate_vectors(
     vectors = embeddings.where(F.isnotnull("vec_id")).select(
         F.col("vec_id").cast("long"), F.when(usable, F.col("embedding")).alias("embedding")
     )
+    digested = vectors.withColumn("digest", _digest())
+    settings = calibrate(embeddings.count(), threshold, recall, seed)
+    schema = "vec_id long, digest binary, dimensions int, sketch binary, cells array<long>"
+    sketched = materialize(map_batches(digested, partial(_sketch, settings), schema))
+    alike = (F.first(name).alias(name) for name in ("dimensions", "sketch", "cells"))
     distinct = materialize(
-        vectors.dropna().groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+        sketched.dropna().groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), *alike)
     )
-    found = materialize(_search(distinct, calibrate(distinct.count(), threshold, recall, seed)))
+    found = materialize(_verified(distinct.join(_candidates(distinct, settings), "node"), vectors, settings))
     classes = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .withColumn("n_links", F.col("copies") - 1 + F.zeroifnull("links"))
+        .where("n_links > 0")
         .join(connected_components(found.select("node", "other")), "node", "left")
-        .selectExpr("embedding", "copies - 1 + zeroifnull(links) AS n_links", "coalesce(root, node) AS root")
+        .selectExpr("digest", "n_links", "coalesce(root, node) AS root")
     )
     return (
-        lookup(vectors, classes, "embedding")
+        lookup(sketched, classes, "digest")
         .selectExpr("vec_id", "zeroifnull(n_links) AS n_links", "coalesce(root, vec_id) AS component_id")
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
 
 
-def _search(distinct: DataFrame, settings: Calibration) -> DataFrame:
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.col("embedding").cast("string"), 256))
+
+
+def _in_cells(rows: DataFrame, layouts: Column, *columns: str) -> DataFrame:
+    """Each row once per layout, in the ``bucket`` of its cell there."""
+    bucket = F.concat_ws("/", "dimensions", "layout", F.get("cells", F.col("layout"))).alias("bucket")
+    return rows.withColumn("layout", F.explode(layouts)).select(bucket, "layout", "node", "sketch", *columns)
+
+
+def _candidates(distinct: DataFrame, settings: Calibration) -> DataFrame:
+    """Each ``node`` that reaches the count with another, and the ``layouts`` in which it has to be verified.
+
+    The same circle of candidates usually meets in several layouts. Only the first of them can hold a new pair.
+    """
+    schema, steps = "node long, circle binary, layout int", []
+    for layouts in batched(range(settings.layouts), LAYOUTS_AT_ONCE):
+        sketches = _in_cells(distinct, F.lit(list(layouts)))
+        steps.append(materialize(compare_in_buckets(sketches, TILE_ROWS, partial(_circles, settings), schema)))
+    firsts = stack(*steps).groupBy("node", "circle").agg(F.min("layout").alias("layout"))
+    return firsts.groupBy("node").agg(F.collect_set("layout").alias("layouts"))
+
+
+def _verified(candidates: DataFrame, vectors: DataFrame, settings: Calibration) -> DataFrame:
     """Per meeting and linked ``node``: the rows it ``links`` to there, and an ``other`` node of its component."""
-    schema = f"embedding {dict(distinct.dtypes)['embedding']}, node long, copies long, cells array<long>"
-    placed = map_batches(distinct, partial(_with_cells, settings), schema)
-    dealt = placed.select("*", F.posexplode("cells").alias("layout", "cell"))
-    keyed = dealt.withColumn("bucket", F.concat_ws("/", F.size("embedding"), "layout", "cell")).drop("cell")
-    return compare_in_buckets(keyed, TILE_ROWS, partial(_link, settings), "node long, links long, other long")
+    fetched = lookup(vectors.withColumnRenamed("vec_id", "node"), materialize(candidates), "node", "inner")
+    fetched = materialize(fetched.where(F.col("digest") == _digest()).dropDuplicates(["digest"]))
+    dealt = _in_cells(fetched, F.col("layouts"), "embedding", "copies", "cells")
+    return compare_in_buckets(dealt, TILE_ROWS, partial(_link, settings), "node long, links long, other long")
 
 
 def _matrix(embeddings: pa.ListArray) -> np.ndarray:
@@ -121,48 +160,73 @@ def _project(vectors: np.ndarray, directions: int, *seed: int) -> np.ndarray:
     return vectors @ np.random.default_rng(seed).standard_normal((vectors.shape[1], directions))
 
 
-def _with_cells(settings: Calibration, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _sketch(settings: Calibration, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     bit_values = 1 << np.arange(settings.cell_bits)
     for batch in sliced(batches, "embedding"):
-        lengths = pc.list_value_length(batch["embedding"])
+        lengths = pc.list_value_length(batch["embedding"]).fill_null(0)
         for length in lengths.unique():
             rows = batch.filter(pc.equal(lengths, length))
-            vectors = _matrix(rows["embedding"])
+            identity = rows["vec_id"], rows["digest"], pa.repeat(length, len(rows))
+            if not length.as_py():
+                yield *identity, pa.nulls(len(rows), pa.binary()), pa.nulls(len(rows), pa.list_(pa.int64()))
+                continue
+            vectors, bounds = _matrix(rows["embedding"]), np.arange(len(rows) + 1)
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            steps = np.floor(_STEPS_PER_UNIT * _project(vectors, PROJECTIONS, settings.seed, 0))
+            sketches = cut_bytes(steps.clip(-128, 127).astype(np.int8).ravel(), bounds * PROJECTIONS)
             sides = (_project(vectors, settings.cell_bits, settings.seed, 1 + n) > 0 for n in range(settings.layouts))
             cells = np.column_stack([above @ bit_values for above in sides])
-            yield *rows.columns, pa.ListArray.from_arrays(np.arange(len(rows) + 1) * settings.layouts, cells.ravel())
+            yield *identity, sketches, pa.ListArray.from_arrays(bounds * settings.layouts, cells.ravel())
+
+
+def _circles(settings: Calibration, meetings: Meetings) -> Iterator[tuple]:
+    """Each node that reaches the count, with a digest of all nodes that such pairs connect it to in this meeting."""
+    for rows, first_partner in _one_by_one(meetings):
+        labels = np.arange(len(rows))
+        for block in _frequent_colliders(rows["sketch"], first_partner, settings):
+            labels = _joined(labels, *block)
+        nodes, leaders = rows["node"].to_numpy(), np.flatnonzero(np.bincount(labels) > 1)
+        circles = {leader: xxh3_128_digest(np.sort(nodes[labels == leader]).tobytes()) for leader in leaders}
+        if len(members := np.flatnonzero(np.isin(labels, leaders))):
+            yield nodes[members], [circles[leader] for leader in labels[members]], rows["layout"].take(members)
 
 
 def _link(settings: Calibration, meetings: Meetings) -> Iterator[tuple]:
-    for start, stop in pairwise(meetings.bounds):
-        rows = meetings.rows[start:stop]
+    for rows, first_partner in _one_by_one(meetings):
         vectors, copies = _matrix(rows["embedding"]), rows["copies"].to_numpy()
         norms = np.linalg.norm(vectors, axis=1)
         earlier_cells = rows["cells"].flatten().to_numpy().reshape(len(rows), -1).T[: rows["layout"][0].as_py()]
-        projected = _project(vectors / norms[:, None], PROJECTIONS, settings.seed, 0).T
         labels, links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
-        for left, right in _frequent_colliders(projected, meetings.first_partner[start:stop] - start, settings):
+        for left, right, pairs in _frequent_colliders(rows["sketch"], first_partner, settings):
             for cells in earlier_cells:
-                new = cells[left] != cells[right]
-                left, right = left[new], right[new]
-            close = _dot_products(vectors, left, right) / (norms[left] * norms[right]) >= settings.threshold
-            left, right = left[close], right[close]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            labels = join_labels(labels, left, right)
+                pairs &= cells[left, None] != cells[right]
+            pairs &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= settings.threshold
+            links[left] += pairs @ copies[right]
+            links[right] += copies[left] @ pairs
+            labels = _joined(labels, left, right, pairs)
         if len(linked := np.flatnonzero(links)):
             yield rows["node"].take(linked), links[linked], rows["node"].take(labels[linked])
 
 
+def _one_by_one(meetings: Meetings) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for start, stop in pairwise(meetings.bounds):
+        yield meetings.rows[start:stop], meetings.first_partner[start:stop] - start
+
+
+def _joined(labels: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    rows, columns = np.nonzero(pairs & (labels[left, None] != labels[right]))
+    return join_labels(labels, left[rows], right[columns])
+
+
 def _frequent_colliders(
-    projected: np.ndarray, first_partner: np.ndarray, settings: Calibration
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The pairs of a query and a partner that lies in the query's window in enough of the sorted projections."""
-    size = projected.shape[1]
+    sketches: pa.BinaryArray, first_partner: np.ndarray, settings: Calibration
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """In blocks: queries, partners, and whether the partner is in the query's window in enough sorted projections."""
+    size = len(sketches)
     unsigned = np.min_scalar_type(size)
     windows = []
-    for values in projected:
-        order = np.argsort(values)
+    for values in bytes_of(sketches).view(np.int8).reshape(size, PROJECTIONS).T.astype(np.int16):
+        order = np.argsort(values, kind="stable")
         ranked, ranks = values[order], np.empty(size, unsigned)
         ranks[order] = np.arange(size)
         low = np.searchsorted(ranked, ranked - settings.half_window, "left").astype(unsigned)
@@ -174,12 +238,7 @@ def _frequent_colliders(
         for ranks, low, length in windows:
             # A rank below the window wraps around to a large number, so one comparison tests both ends.
             collisions += (ranks[first:] - low[queries] < length[queries]).view(np.uint8)
-        left, right = np.nonzero(collisions >= settings.min_collisions)
-        partners = right + first >= first_partner[left + start]
-        yield left[partners] + start, right[partners] + first
-
-
-def _dot_products(vectors: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    parts = 1 + len(left) * vectors.shape[1] // _COMPONENTS_AT_ONCE
-    pairs = zip(np.array_split(left, parts), np.array_split(right, parts))
-    return np.concatenate([np.einsum("ij,ij->i", vectors[some], vectors[others]) for some, others in pairs])
+        pairs = (collisions >= settings.min_collisions) & (np.arange(first, size) >= first_partner[queries, None])
+        left, right = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
+        if len(left):
+            yield left + start, right + first, pairs[left].take(right, axis=1)
