@@ -17,8 +17,8 @@ from xxhash import xxh64_intdigest
 
 from ovenbird.llm.batches import map_documents
 from ovenbird.llm.texts import identified_texts, keep_documents
-from ovenbird.llm.tiles import Meetings, compare_in_buckets
-from ovenbird.operators.components import connected_components, join_labels
+from ovenbird.llm.tiles import Meetings, connect_in_buckets
+from ovenbird.operators.components import join_labels
 from ovenbird.operators.joins import lookup
 from ovenbird.sources.scratch import materialize
 
@@ -59,8 +59,8 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 4, shared_blocks: i
     keyed = distinct.withColumn("mask", F.explode(F.lit(masks))).select(
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"), "node", "fingerprint"
     )
-    links = compare_in_buckets(keyed, TILE_ROWS, partial(_spanning_links, max_distance), "node long, other long")
-    components = distinct.join(connected_components(links), "node", "left")
+    roots = connect_in_buckets(keyed, TILE_ROWS, partial(_spanning_links, max_distance))
+    components = distinct.join(roots, "node", "left")
     return lookup(prints, components.selectExpr("fingerprint", "coalesce(root, node) AS component_id"), "fingerprint")
 
 

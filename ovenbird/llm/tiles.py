@@ -10,13 +10,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenbird.operators.components import connected_components
 from ovenbird.operators.joins import lookup
 from ovenbird.operators.walks import map_batches
 from ovenbird.sources.scratch import materialize
 
+_LINKS = "node long, root long"
+
 
 class Meetings(NamedTuple):
     """Whole meetings, one after another, with the ``bounds`` between them.
@@ -29,18 +32,68 @@ class Meetings(NamedTuple):
     first_partner: np.ndarray
 
 
-def compare_in_buckets(
-    rows: DataFrame, tile_rows: int, compare: Callable[[Meetings], Iterator[Sequence]], schema: str
-) -> DataFrame:
+type Comparison = Callable[[Meetings], Iterator[Sequence]]
+
+
+def compare_in_buckets(rows: DataFrame, tile_rows: int, compare: Comparison, schema: str) -> DataFrame:
     """What ``compare`` yields for the meetings of ``rows``, whose ``node`` is unique within their ``bucket``."""
+    dealt = _with_tiles(rows, _crowded_buckets(rows, tile_rows)).withColumn("tile", _one_of(F.col("tiles")))
+    return _meet(dealt, rows.columns, _each_tile_below(F.col("tiles")), compare, schema)
+
+
+def connect_in_buckets(rows: DataFrame, tile_rows: int, link: Comparison) -> DataFrame:
+    """The :func:`connected_components` of the pairs of nodes that ``link`` would yield if all tiles met.
+
+    A crowded bucket is first dealt twice, so that its tiles overlap, and every tile is linked by itself. That is linear
+    work and connects nearly all of a large group of near copies. A link within a component changes nothing, so the rows
+    of the bucket's largest component then meet only the bucket's other rows, and not each other.
+    """
+    crowded, tiles = _crowded_buckets(rows, tile_rows), F.col("tiles")
+    both_deals = F.array_compact(F.array(_one_of(tiles), F.when(tiles > 1, tiles + _one_of(tiles, deal=1))))
+    overlapping = _with_tiles(rows, crowded).withColumn("tile", F.explode(both_deals))
+    known = connected_components(_meet(overlapping, rows.columns, F.col("tile"), link, _LINKS))
+    if crowded.isEmpty():
+        return known
+
+    rooted = lookup(rows, crowded, "bucket", "left_semi").join(known, "node", "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+    sizes = rooted.groupBy("bucket", "root").count()
+    shapes = sizes.groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("largest"),
+        F.ceil(F.max("count") / tile_rows).alias("inner_tiles"),
+        F.ceil((F.sum("count") - F.max("count")) / tile_rows).alias("outer_tiles"),
+    )
+    inner, outer, is_inner = F.col("inner_tiles"), F.col("outer_tiles"), F.col("root") == F.col("largest")
+    dealt = lookup(rooted, shapes.where(outer > 0), "bucket", "inner").withColumns(
+        {"tiles": outer + inner, "tile": F.when(is_inner, outer + _one_of(inner)).otherwise(_one_of(outer))}
+    )
+    others = _each_tile_below(F.when(is_inner, outer).otherwise(outer + inner))
+    return connected_components(known.union(_meet(dealt, rows.columns, others, link, _LINKS)))
+
+
+def _crowded_buckets(rows: DataFrame, tile_rows: int) -> DataFrame:
     sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    crowded = materialize(sizes.where("tiles > 1"))
-    tiles = F.coalesce("tiles", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), tiles), F.col("other")
-    invited = lookup(rows, crowded, "bucket").withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    seated = invited.select(
-        *rows.columns,
-        (F.least(own, other) * tiles + F.greatest(own, other)).alias("meeting"),
+    return materialize(sizes.where("tiles > 1"))
+
+
+def _with_tiles(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    return lookup(rows, crowded, "bucket").fillna(1, ["tiles"])
+
+
+def _one_of(tiles: Column, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("bucket", "node", F.lit(deal)), tiles)
+
+
+def _each_tile_below(limit: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), limit - 1))
+
+
+def _meet(dealt: DataFrame, columns: list[str], others: Column, compare: Comparison, schema: str) -> DataFrame:
+    """Send each row to the meetings of its ``tile`` with the ``others``, and compare there."""
+    own, other = F.col("tile"), F.col("other")
+    seated = dealt.withColumn("other", others).select(
+        *columns,
+        (F.least(own, other) * F.col("tiles") + F.greatest(own, other)).alias("meeting"),
         F.signum(own - other).cast("byte").alias("side"),
     )
     ordered = seated.repartition("bucket", "meeting").sortWithinPartitions("bucket", "meeting", "side", "node")
