@@ -83,4 +83,4 @@ def exact_duplicate_groups(docs: DataFrame, ignore_case: bool = True) -> DataFra
 
 def drop_exact_duplicates(docs: DataFrame, ignore_case: bool = True) -> DataFrame:
     """``docs`` with only the highest ``doc_id`` of each text, and a repeated row only once."""
-    return keep_documents(docs, exact_duplicate_groups(docs, ignore_case).where("kept"))
+    return keep_documents(docs, exact_duplicate_groups(docs, ignore_case))

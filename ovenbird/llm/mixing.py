@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ovenbird.llm.texts import identified_texts
+from ovenbird.llm.texts import identified_texts, whole_text
 from ovenbird.operators.joins import lookup
 from ovenbird.operators.running import running, total
 from ovenbird.sources.scratch import materialize
@@ -41,10 +41,36 @@ def plan_mix(docs: DataFrame, weight: Column, budget: float = 1.0, max_repeats:
     others, by weight. Null is a source like any other, and one without a positive weight gets nothing. A document
     without words is never taken. Repeated rows are sampled as separate documents.
     """
+    return _sample(docs, weight, budget, max_repeats, seed).drop("content")
+
+
+def mix_sources(docs: DataFrame, weight: Column, budget: float = 1.0, max_repeats: int = 2, seed: int = 0) -> DataFrame:
+    """The rows of ``docs``, with all their columns, each as often as :func:`plan_mix` takes it.
+
+    Rows that share id, source and text are repeats of one document, which is given the copies of them all.
+    """
+    plan = _sample(docs, weight, budget, max_repeats, seed).groupBy("doc_id", "content")
+    plan = plan.agg(F.sum("copies").alias("copies"), F.count("*") > 1).where("copies > 0")
+    chosen_id, content, copies, repeated = (f"{name}_{uuid4().hex}" for name in ("id", "content", "copies", "repeated"))
+    chosen = materialize(plan.toDF(chosen_id, content, copies, repeated))
+    is_chosen = (F.col("doc_id") == F.col(chosen_id)) & (_content() == F.col(content))
+    taken = docs.join(chosen.where(~F.col(repeated)), is_chosen)
+    if not chosen.where(repeated).isEmpty():
+        taken = taken.union(docs.join(chosen.where(repeated), is_chosen).dropDuplicates([chosen_id, content]))
+    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(*chosen.columns)
+
+
+def _content() -> Column:
+    """Tells different documents apart where they share an id."""
+    return F.xxhash64(F.col("source").cast("string"), whole_text())
+
+
+def _sample(docs: DataFrame, weight: Column, budget: float, max_repeats: int, seed: int) -> DataFrame:
     source = F.col("source").cast("string")
     sized = materialize(
-        identified_texts(docs, source).select(
+        identified_texts(docs, source, _content().alias("content")).select(
             "doc_id",
+            "content",
             "source",
             F.concat_ws(":", F.isnull("source").cast("int"), "source").alias("source_key"),
             F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"),
@@ -54,29 +80,17 @@ def plan_mix(docs: DataFrame, weight: Column, budget: float = 1.0, max_repeats:
     expected = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0).cast(_EXACT)
     shuffled = F.xxhash64(F.lit(seed), "doc_id")
     rows = lookup(sized, targets, "source_key").withColumns({"expected": expected, "shuffled": shuffled})
-    summed = running(rows, ["source_key"], ["size", "shuffled", "doc_id"], so_far=total("expected"))
+    summed = running(rows, ["source_key"], ["size", "shuffled", "doc_id", "content"], so_far=total("expected"))
     offset = (F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(10**12)) / 10**12).cast("decimal(12,12)")
     # Only the fraction of the sum before a document decides how many whole numbers it crosses.
     before = ((F.col("so_far").cast("decimal(36,12)") - F.col("expected") + offset) % 1).cast(_EXACT)
     return (
         summed.withColumn("copies", F.floor(before + F.col("expected")).cast("long"))
-        .select("doc_id", "source", "size", "source_size", "target", "copies")
+        .select("doc_id", "content", "source", "size", "source_size", "target", "copies")
         .withColumn("taken", F.col("copies") * F.col("size"))
     )
 
 
-def mix_sources(docs: DataFrame, weight: Column, budget: float = 1.0, max_repeats: int = 2, seed: int = 0) -> DataFrame:
-    """The rows of ``docs``, with all their columns, each as often as :func:`plan_mix` takes it.
-
-    Rows that share an id count as repeats of one document, which is given the copies of them all.
-    """
-    plan = plan_mix(docs, weight, budget, max_repeats, seed).where("copies > 0")
-    chosen_id, copy = (f"{name}_{uuid4().hex}" for name in ("id", "copy"))
-    chosen = plan.groupBy(F.col("doc_id").alias(chosen_id)).agg(F.sum("copies").alias(copy))
-    taken = docs.join(chosen, F.col("doc_id") == F.col(chosen_id)).dropDuplicates(["doc_id"])
-    return taken.withColumn(copy, F.explode(F.sequence(F.lit(1), copy))).drop(chosen_id, copy)
-
-
 def _weighted_sources(sized: DataFrame, weight: Column) -> DataFrame:
     sources = sized.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))
     ranked = running(sources, [], ["source_key"], source_rank=total(F.lit(1)).before())

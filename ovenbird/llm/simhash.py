@@ -75,7 +75,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with only the lowest ``doc_id`` of each group of near duplicates, and a repeated row only once."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return keep_documents(docs, groups.where("doc_id = component_id"))
+    return keep_documents(docs, groups.selectExpr("doc_id", "doc_id = component_id AS kept"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -5,6 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenbird.sources.scratch import materialize
+
 
 def whole_text(name: str = "text") -> Column:
     """The column as valid UTF-8, and empty where it is null."""
@@ -23,7 +25,17 @@ def lower_ascii(text: Column) -> Column:
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
-def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``kept``, with all columns, and once if id and text are repeated."""
-    ids = kept.select(F.col("doc_id").alias("kept_id"))
-    return docs.join(ids, docs["doc_id"] == ids["kept_id"], "left_semi").dropDuplicates(["doc_id", "text"])
+def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is ``kept``, with all columns, and once if id and text are repeated.
+
+    ``decisions`` has a row for each row of ``docs`` that has an id. Only the ids that go or are repeated are joined to
+    the texts, so no text moves while Spark finds that list small enough to send it to them.
+    """
+    ids = decisions.groupBy("doc_id").agg(F.some("kept").alias("kept"), F.count("*").alias("rows"))
+    exceptions = materialize(ids.where("NOT kept OR rows > 1").select(F.col("doc_id").alias("listed"), "kept"))
+    is_listed = docs["doc_id"] == exceptions["listed"]
+    untouched = docs.where(F.isnotnull("doc_id")).join(exceptions, is_listed, "left_anti")
+    if exceptions.where("kept").isEmpty():
+        return untouched
+    repeated = docs.join(exceptions.where("kept"), is_listed, "left_semi")
+    return untouched.union(repeated.dropDuplicates(["doc_id", "text"]))

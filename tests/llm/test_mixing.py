@@ -74,6 +74,13 @@ def test_the_mix_repeats_whole_rows_as_planned(odd_docs):
     assert mixed.columns == odd_docs.columns and rows_of(mixed, "doc_id", "copies") == planned
 
 
+@pytest.mark.side_by_side
+def test_different_documents_that_share_an_id_keep_their_own_copies(spark):
+    docs = frame(spark, [(1, "one", None, "a"), (1, "two", None, "a"), (1, "three", None, "unwanted")], DOCUMENTS)
+    mixed = mixing.mix_sources(docs, mixing.named_weights({"a": 1}), budget=2)
+    assert Counter(row.text for row in mixed.collect()) == {"one": 2, "two": 2}
+
+
 @pytest.mark.side_by_side
 def test_empty_table(no_docs):
     assert rows_of(usual_plan(no_docs)) == []
