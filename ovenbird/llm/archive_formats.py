@@ -1,20 +1,15 @@
 """The records of web archives: reading ARC versions 1 and 2, and writing and reading WARC 1.1."""
 
-import gzip
 import re
 from base64 import b32encode
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime
 from hashlib import sha1
-from io import BufferedReader
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
-from ovenbird.llm.task_files import open_file
-
 # The header line of an ARC record, by version. Old crawlers left spaces in URLs and cut dates short.
-_CAPTURE = rb"(?P<url>\S.*?) (?P<ip>[\dA-Fa-f.:]+|-) (?P<date>\d{8}(?:\d\d){0,3}) (?P<content_type>\S+(?: \S+=\S+)*)"
+_CAPTURE = rb"(?P<url>\w.*?) (?P<ip>[\dA-Fa-f.:]+|-) (?P<date>\d{8}(?:\d\d){0,3}) (?P<content_type>\S+(?: \S+=\S+)*)"
 _LENGTH = rb" (?P<length>\d{1,18})\r?\n?"
 ARC_HEADERS = {
     b"1": re.compile(_CAPTURE + _LENGTH),
@@ -22,6 +17,8 @@ ARC_HEADERS = {
 }
 VERSION_BLOCK = "filedesc://"
 
+_WARC_VERSION = re.compile(rb"WARC/\d+\.\d+\s*")
+_WARC_LENGTH = re.compile(r"[0-9]{1,18}")
 _HTTP_HEAD = re.compile(rb"HTTP/\d.*?\r?\n\r?\n", re.DOTALL)
 _URL_SIGNS = "!#$%&'()*+,/:;=?@[]"
 _PORTION = 1 << 20
@@ -39,13 +36,6 @@ class ArcRecord(NamedTuple):
     truncated: bool = False
 
 
-@contextmanager
-def open_archive(path: str) -> Iterator[BinaryIO]:
-    """The bytes of an archive, uncompressed if it is a series of gzip members."""
-    with BufferedReader(open_file(path), _PORTION) as stream:
-        yield gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(b"\x1f\x8b") else stream
-
-
 def digest(data: bytes) -> str:
     """The SHA-1 of the data as archives write it."""
     return "sha1:" + b32encode(sha1(data).digest()).decode()
@@ -57,32 +47,34 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (head[0], block[head.end() :]) if head else (b"", block)
 
 
-def arc_records(stream: BinaryIO) -> Iterator[ArcRecord]:
+def arc_records(stretches: Iterable[BinaryIO]) -> Iterator[ArcRecord]:
     """The records of an ARC file, each as long as its header declares, in the version of the last version block.
 
-    Where a header is due and the line is none, the lines up to the next header come as a record without a URL.
+    Where a header is due and the line is none, the lines up to the next header come as a record without a URL. No
+    record reaches from one of the file's ``stretches`` into the next.
     """
     header, date, offset, stray = ARC_HEADERS[b"1"], "1970-01-01T00:00:00Z", 0, bytearray()
-    while (line := stream.readline()) or stray:
-        is_version_block = line.startswith(VERSION_BLOCK.encode())
-        patterns = reversed(ARC_HEADERS.values()) if is_version_block else [header]
-        fields = next(filter(None, (pattern.fullmatch(line) for pattern in patterns)), None)
-        captured = fields and _timestamp(fields["date"].decode())
-        if stray and (captured or not line or len(stray) >= _PORTION):
-            yield ArcRecord(offset - len(stray), None, None, date, "application/octet-stream", bytes(stray))
-            stray.clear()
-        if captured:
-            date, length = captured, int(fields["length"])
-            content = _read(stream, length)
-            if is_version_block:
-                header = ARC_HEADERS.get(content.partition(b" ")[0], fields.re)
-            ip = None if fields["ip"] in (b"-", b"0.0.0.0") else fields["ip"].decode()
-            url, content_type = quote(fields["url"], _URL_SIGNS), quote(fields["content_type"], _URL_SIGNS + ' "')
-            yield ArcRecord(offset, url, ip, date, content_type, content, len(content) < length)
-            offset += len(content)
-        elif stray or line.strip():
-            stray += line
-        offset += len(line)
+    for stream in stretches:
+        while (line := stream.readline()) or stray:
+            is_version_block = line.startswith(VERSION_BLOCK.encode())
+            patterns = reversed(ARC_HEADERS.values()) if is_version_block else [header]
+            fields = next(filter(None, (pattern.fullmatch(line) for pattern in patterns)), None)
+            captured = fields and _timestamp(fields["date"].decode())
+            if stray and (captured or not line or len(stray) >= _PORTION):
+                yield ArcRecord(offset - len(stray), None, None, date, "application/octet-stream", bytes(stray))
+                stray.clear()
+            if captured:
+                date, length = captured, int(fields["length"])
+                content = _read(stream, length)
+                if is_version_block:
+                    header = ARC_HEADERS.get(content.partition(b" ")[0], fields.re)
+                ip = None if fields["ip"] in (b"-", b"0.0.0.0") else fields["ip"].decode()
+                url, content_type = quote(fields["url"], _URL_SIGNS), quote(fields["content_type"], _URL_SIGNS + ' "')
+                yield ArcRecord(offset, url, ip, date, content_type, content, len(content) < length)
+                offset += len(content)
+            elif stray or line.strip():
+                stray += line
+            offset += len(line)
 
 
 def warc_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
@@ -92,18 +84,27 @@ def warc_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (lines.encode(), block)
 
 
-def warc_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    """The fields, by lower-case name, and the block of each record of a WARC file."""
-    while line := stream.readline():
-        if not line.strip():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError(f"expected a WARC record, found {line[:40]!r}")
-        fields = {}
-        while line := stream.readline().strip():
-            name, _, value = line.decode(errors="replace").partition(":")
-            fields[name.lower()] = value.strip()
-        yield fields, _read(stream, int(fields.get("content-length", 0)))
+def warc_records(stretches: Iterable[BinaryIO]) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The fields, by lower-case name, and the block of each record of a WARC file. Stray bytes have no fields."""
+    stray = bytearray()
+    for stream in stretches:
+        while (line := stream.readline()) or stray:
+            opens_record = _WARC_VERSION.fullmatch(line)
+            if stray and (opens_record or not line or len(stray) >= _PORTION):
+                yield {}, bytes(stray)
+                stray.clear()
+            if opens_record:
+                fields = dict(_warc_fields(stream))
+                length = _WARC_LENGTH.fullmatch(fields.get("content-length", ""))
+                yield fields, _read(stream, int(length[0]) if length else 0)
+            elif stray or line.strip():
+                stray += line
+
+
+def _warc_fields(stream: BinaryIO) -> Iterator[tuple[str, str]]:
+    while line := stream.readline().strip():
+        name, _, value = line.decode(errors="replace").partition(":")
+        yield name.lower(), value.strip()
 
 
 def _timestamp(digits: str) -> str | None:

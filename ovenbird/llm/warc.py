@@ -21,12 +21,12 @@ from ovenbird.llm.archive_formats import (
     ArcRecord,
     arc_records,
     digest,
-    open_archive,
     split_http,
     warc_record,
     warc_records,
 )
 from ovenbird.llm.batches import SLICE_SIZE
+from ovenbird.llm.gzip_members import GZIP_BITS, read_stretches
 from ovenbird.llm.task_files import list_files, new_folder, publish_file
 from ovenbird.operators.joins import lookup, stack
 from ovenbird.operators.walks import map_batches
@@ -70,10 +70,11 @@ def convert_arc_to_warc(
     """Write a ``.warc.gz`` for each ARC file into a new folder, and return a row of counts for each.
 
     An HTTP response becomes a ``response``, any other capture a ``resource``, and a version block ``metadata``, as do
-    bytes that belong to no record. Of responses with equal payloads of at least ``min_revisit_bytes``, only the first
-    keeps it and the others become a ``revisit`` of that one. They are ordered by ``precedence``, an expression over
-    the columns of :func:`list_captures`, then by file and position. A record that the file cuts short is marked as
-    truncated and never deduplicated. Ids derive from the input, so converting again gives the same bytes.
+    damaged gzip members and other bytes that belong to no record. Of responses with equal payloads of at least
+    ``min_revisit_bytes``, only the first keeps it and the others become a ``revisit`` of that one. They are ordered by
+    ``precedence``, an expression over the columns of :func:`list_captures`, then by file and position. A record that
+    the file cuts short is marked as truncated and never deduplicated. Ids derive from the input, so converting again
+    gives the same bytes.
     """
     warc_folder = new_folder(spark, warc_folder)
     own = F.struct(F.array(precedence), "name", "offset", "record_id", "url", "date").alias("own")
@@ -96,7 +97,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
     """A row per record of the ``*.warc`` and ``*.warc.gz`` files under a folder.
 
     It has the file's ``name``, the record's main fields, its block as ``http_head`` and ``payload``, and ``intact``:
-    whether the block has the declared length and every declared SHA-1 digest holds.
+    whether the block has the declared length and every declared SHA-1 digest holds. Damaged gzip members and other
+    bytes that belong to no record come as rows without fields, which are not intact.
     """
     named = ", ".join(f"{column} string" for column in _FIELD_COLUMNS)
     schema = f"name string, {named}, http_head string, payload binary, intact boolean"
@@ -131,12 +133,11 @@ def _record_id(*origin: object) -> str:
 
 def _captures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
     for archive in _rows(batches):
-        with open_archive(archive["path"]) as stream:
-            for record in arc_records(stream):
-                fields, head, payload = _equivalent(archive["name"], record)
-                if fields["WARC-Type"] == "response" and not record.truncated:
-                    origin = archive["name"], record.offset, fields["WARC-Record-ID"], record.url, record.date
-                    yield len(head), (*origin, head.decode("latin-1"), len(payload), fields["WARC-Payload-Digest"])
+        for record in arc_records(read_stretches(archive["path"])):
+            fields, head, payload = _equivalent(archive["name"], record)
+            if fields["WARC-Type"] == "response" and not record.truncated:
+                origin = archive["name"], record.offset, fields["WARC-Record-ID"], record.url, record.date
+                yield len(head), (*origin, head.decode("latin-1"), len(payload), fields["WARC-Payload-Digest"])
 
 
 def _equivalent(name: str, record: ArcRecord) -> tuple[dict, bytes, bytes]:
@@ -171,24 +172,23 @@ def _warcinfo(name: str, date: str) -> tuple[dict, bytes]:
 def _converted(archive: dict, revisits: Iterator[dict]) -> Iterator[tuple[dict, bytes]]:
     """The fields and block of each WARC record of one archive. Its ``revisits`` come in the order of the file."""
     revisit = next(revisits, None)
-    with open_archive(archive["path"]) as stream:
-        for number, record in enumerate(arc_records(stream)):
-            if number == 0:
-                yield _warcinfo(archive["name"], record.date)
-            fields, head, _ = _equivalent(archive["name"], record)
-            if revisit is None or revisit["offset"] != record.offset:
-                yield fields, record.content
-                continue
-            reference = {
-                "WARC-Type": "revisit",
-                "WARC-Profile": REVISIT_PROFILE,
-                "WARC-Refers-To": revisit["record_id"],
-                "WARC-Refers-To-Target-URI": revisit["url"],
-                "WARC-Refers-To-Date": revisit["date"],
-                "WARC-Truncated": "length",
-            }
-            yield fields | reference, head
-            revisit = next(revisits, None)
+    for number, record in enumerate(arc_records(read_stretches(archive["path"]))):
+        if number == 0:
+            yield _warcinfo(archive["name"], record.date)
+        fields, head, _ = _equivalent(archive["name"], record)
+        if revisit is None or revisit["offset"] != record.offset:
+            yield fields, record.content
+            continue
+        reference = {
+            "WARC-Type": "revisit",
+            "WARC-Profile": REVISIT_PROFILE,
+            "WARC-Refers-To": revisit["record_id"],
+            "WARC-Refers-To-Target-URI": revisit["url"],
+            "WARC-Refers-To-Date": revisit["date"],
+            "WARC-Truncated": "length",
+        }
+        yield fields | reference, head
+        revisit = next(revisits, None)
 
 
 def _convert_files(folder: str, compression_level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -196,7 +196,7 @@ def _convert_files(folder: str, compression_level: int, batches: Iterator[pa.Rec
         records = revisits = stray_bytes = 0
         with publish_file(f"{folder}/{name}.warc.gz") as stream:
             for fields, block in _converted(next(rows), rows):
-                stream.write(zlib.compress(warc_record(fields, block), compression_level, wbits=16 + zlib.MAX_WBITS))
+                stream.write(zlib.compress(warc_record(fields, block), compression_level, GZIP_BITS))
                 records += 1
                 revisits += fields["WARC-Type"] == "revisit"
                 stray_bytes += len(block) * (fields["WARC-Type"] == "metadata" and not fields["WARC-Target-URI"])
@@ -205,12 +205,11 @@ def _convert_files(folder: str, compression_level: int, batches: Iterator[pa.Rec
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
     for archive in _rows(batches):
-        with open_archive(archive["path"]) as stream:
-            for fields, block in warc_records(stream):
-                is_http = fields.get("content-type", "").startswith("application/http")
-                head, payload = split_http(block) if is_http else (b"", block)
-                named, intact = map(fields.get, _FIELD_COLUMNS.values()), _intact(fields, block, payload)
-                yield len(block), (archive["name"], *named, head.decode("latin-1"), payload, intact)
+        for fields, block in warc_records(read_stretches(archive["path"])):
+            is_http = fields.get("content-type", "").startswith("application/http")
+            head, payload = split_http(block) if is_http else (b"", block)
+            named, intact = map(fields.get, _FIELD_COLUMNS.values()), _intact(fields, block, payload)
+            yield len(block), (archive["name"], *named, head.decode("latin-1"), payload, intact)
 
 
 def _intact(fields: dict[str, str], block: bytes, payload: bytes) -> bool:

@@ -34,14 +34,14 @@ def convert(spark, folder, archives, **options):
 def test_declared_lengths_decide_where_records_end(version):
     decoy = b"\n" + record(version, "http://decoy.example/", b"x")
     data = arc(version, record(version, "http://a.example/a b é", decoy, "19961231", "text/html; charset=utf-8"))
-    _, found = arc_records(BytesIO(data))
+    _, found = arc_records([BytesIO(data)])
     assert found[1:4] == ("http://a.example/a%20b%20%C3%A9", "192.0.2.7", "1996-12-31T00:00:00Z")
     assert found[4:] == ("text/html; charset=utf-8", decoy, False) and data[found.offset :].startswith(b"http://a.")
 
 
 def test_a_version_block_switches_the_header_format():
     data = arc(1, record(1, "http://one.example/", b"1")) + arc(2, record(2, "http://two.example/", b"22"))
-    assert [(found.content_type, found.content) for found in arc_records(BytesIO(data))][1::2] == [
+    assert [(found.content_type, found.content) for found in arc_records([BytesIO(data)])][1::2] == [
         ("text/html", b"1"),
         ("text/html", b"22"),
     ]
@@ -88,6 +88,23 @@ def test_damage_is_kept_and_harms_no_other_record(spark, tmp_path):
     ]
 
 
+@pytest.mark.side_by_side
+def test_broken_compression_harms_no_other_record(spark, tmp_path):
+    # Made-up damage: a member with a wrong checksum, and a download that stopped within the last member.
+    bad, good, cut = (
+        gzip.compress(record(2, f"http://{host}.example/", HEAD + b"0123456789"), compresslevel=0, mtime=0)
+        for host in ("bad", "good", "cut")
+    )
+    bad = bad.replace(b"6789", b"9876")
+    report, records = convert(spark, tmp_path, {"x.arc.gz": gzip.compress(arc(2)) + bad + good + cut[:-14]})
+    assert report == [("x.arc.gz.warc.gz", 5, 0, len(bad))]
+    assert [(row.record_type, row.url, row.payload, row.truncated) for row in records[2:]] == [
+        ("metadata", None, bad, None),
+        ("response", "http://good.example/", b"0123456789", None),
+        ("response", "http://cut.example/", b"01234", "unspecified"),
+    ]
+
+
 @pytest.mark.side_by_side
 def test_converting_again_gives_the_same_bytes(spark, tmp_path):
     for run in "ab":
@@ -103,6 +120,22 @@ def test_a_changed_block_is_not_intact(spark, tmp_path):
     assert [row.intact for row in warc.read_warc(spark, str(tmp_path)).collect()] == [True, False]
 
 
+@pytest.mark.side_by_side
+def test_reading_goes_on_after_bytes_that_are_no_record(spark, tmp_path):
+    # Made-up damage: stray text, a length that is no number, and bytes that are no gzip member.
+    good = gzip.compress(warc_record({"WARC-Type": "resource"}, b"payload"))
+    unreadable = gzip.compress(b"stray\nWARC/1.1\r\nContent-Length: many\r\n\r\n")
+    (tmp_path / "x.warc.gz").write_bytes(good + unreadable + good + b"junk" + good)
+    assert [(row.payload, row.intact) for row in warc.read_warc(spark, str(tmp_path)).collect()] == [
+        (b"payload", True),
+        (b"stray\n", False),
+        (b"", False),
+        (b"payload", True),
+        (b"junk", False),
+        (b"payload", True),
+    ]
+
+
 @pytest.mark.side_by_side
 def test_no_archives(spark, tmp_path):
     assert convert(spark, tmp_path, {}) == ([], [])
