@@ -14,7 +14,7 @@ from ovenbird.operators.joins import stack
 from ovenbird.operators.order_changes import LINE_KEY
 from ovenbird.operators.order_intake import DECISION_COLUMNS, as_batches, decide_orders, find_recipes
 from ovenbird.operators.orders import normalize_order_lines, of_first_line
-from ovenbird.operators.preparation import ingredients_used
+from ovenbird.operators.preparation import ingredients_used, stored_lines, stored_needs
 from ovenbird.operators.recipes import name_index
 from ovenbird.operators.verdicts import accepted, of_kind
 from ovenbird.plans.common import counting_lines, report
@@ -35,7 +35,7 @@ def stream_place_orders(spark: SparkSession, data_dir: str, out_dir: str, pace:
     lots: later ones look up their own orders in the keyed table ``last_lines``, and never read earlier decisions.
     """
     tables = Snapshot.open(spark, data_dir)
-    lines = materialize(counting_lines(tables))
+    lines = stored_lines(counting_lines(tables))
     names = materialize(name_index(tables["recetas"]))
 
     def step(state: Snapshot, requests: DataFrame) -> dict[str, Write]:
@@ -43,7 +43,7 @@ def stream_place_orders(spark: SparkSession, data_dir: str, out_dir: str, pace:
         verdicts = find_recipes(requests, tables["recetas"], names)
         balances = state["balances"] if started else stock_on_hand(tables["stock"])
         placed = state.read("last_lines", keys=accepted(verdicts).select("order_id")) if started else tables["ordenes"]
-        verdicts = decide_orders(verdicts, lines, balances, placed)
+        verdicts = decide_orders(verdicts, stored_needs(lines, balances), placed)
 
         used = ingredients_used(as_batches(verdicts), lines)
         changed = with_balance(used, balances) if started else balances.join(used, "ingrediente_id", "left")
