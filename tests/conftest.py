@@ -18,9 +18,12 @@ _OUTCOME = pytest.StashKey[Future]()
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session that refuses cartesian products, in a zone whose summer time exposes any dependence on it."""
+    """A local session that refuses cartesian products, in a zone whose summer time exposes any dependence on it.
+
+    A task that fails gets a second attempt, as it would on a cluster.
+    """
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
