@@ -13,6 +13,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenbird.operators.joins import lookup
 from ovenbird.operators.walks import walk_partitions
 
 # What may stand between quotes, where a quote is doubled as in RFC 4180. In the patterns, a comma is the separator.
@@ -52,19 +53,28 @@ def join_irregular_lines(lines: DataFrame) -> DataFrame:
     """Each ``record`` of a ``file`` that its irregular lines hold, without its ``header`` and blank lines.
 
     The lines come with their ``separator``, their header's ``width``, and ``block`` and ``number`` for their order.
+    A record of several lines begins and ends on lines with an odd number of quotes. Only what lies between a file's
+    first and last such line is taken in order by one task, so a file whose lines are all too wide stays spread out.
     """
-    ordered = lines.repartition("file").sortWithinPartitions("file", "block", "number")
-    steps = ordered.select("file", "header", "separator", "width", "line")
-    return walk_partitions(steps, _records, "file string, record string")
+    place = F.struct("block", "number")
+    unbalanced = F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, place)
+    marks = lines.groupBy("file").agg(
+        F.min(F.when(F.col("line") == F.col("header"), place)).alias("header_at"),
+        F.min(unbalanced).alias("first_opening"),
+        F.max(unbalanced).alias("last_closing"),
+    )
+    body = lookup(lines, marks, "file").where(~place.eqNullSafe(F.col("header_at")))
+    may_join = place.between(F.col("first_opening"), F.col("last_closing")).eqNullSafe(True)
+    ordered = body.where(may_join).repartition("file").sortWithinPartitions("file", "block", "number")
+    steps = ordered.select("file", "separator", "width", "line")
+    joined = walk_partitions(steps, _records, "file string, record string")
+    return joined.union(body.where(~may_join).select("file", "line")).where(F.btrim("record", F.lit(" \r")) != "")
 
 
 def _records(lines: Iterator[tuple]) -> Iterator[tuple]:
-    for (file, header, separator, width), rows in groupby(lines, itemgetter(0, 1, 2, 3)):
+    for (file, separator, width), rows in groupby(lines, itemgetter(0, 1, 2)):
         for record in _joined((row[-1] for row in rows), separator, width):
-            if record == header:
-                header = None
-            elif record.strip(" \r"):
-                yield file, record
+            yield file, record
 
 
 def _joined(lines: Iterable[str], separator: str, width: int) -> Iterator[str]:
