@@ -7,13 +7,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ovenbird.operators.walks import map_batches, ship_with_tasks
 
 # Bytes of text, or ids, that a task works on at once. Its working arrays are a small multiple of this.
 SLICE_SIZE = 1 << 22
 
+# Spark closes a batch with the row that fills it, so a little less than a slice is asked for.
+BATCH_BYTES = SLICE_SIZE - SLICE_SIZE // 16
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def bounds_of(values: pa.Array) -> np.ndarray:
     """Where each string or list starts when all are laid end to end, and where the last one ends."""
@@ -54,13 +59,40 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
     return (batch[span] for batch in batches for span in spans(bounds_of(batch[column])))
 
 
+def map_slices(
+    rows: DataFrame, column: str, step: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: str
+) -> DataFrame:
+    """Stream each partition through ``step``, :func:`sliced` by ``column``. It yields the columns of each result."""
+    _limit_batches(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        yield from step(sliced(batches, column))
+        _release_memory()
+
+    return map_batches(rows, run, schema)
+
+
 def map_documents(docs: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], schema: str) -> DataFrame:
     """``doc_id`` beside the columns of ``schema``, which ``compute`` derives from each slice of ``column``."""
 
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        return ((part["doc_id"], *compute(part[column])) for part in sliced(batches, column))
+    def step(parts: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        return ((part["doc_id"], *compute(part[column])) for part in parts)
+
+    return map_slices(docs.select("doc_id", column), column, step, f"doc_id long, {schema}")
+
+
+def text_function(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
+    """A function of a text column, whose values of type ``kind`` are those that ``compute`` gives for each slice."""
+    ship_with_tasks()
+    _limit_batches(spark)
+
+    @F.arrow_udf(kind)
+    def by_slices(texts: pa.Array) -> pa.Array:
+        values = pa.concat_arrays([compute(texts[span]) for span in spans(bounds_of(texts))])
+        _release_memory()
+        return values
 
-    return map_batches(docs.select("doc_id", column), step, f"doc_id long, {schema}")
+    return by_slices
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -78,3 +110,18 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
         return slot["built"]
 
     return built
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send about one slice at a time, unless the session names a size of its own.
+
+    Both the JVM and the worker hold a whole batch outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Return what Arrow's and NumPy's allocators keep for reuse, which an idle worker would hold for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from ovenbird.llm.batches import bounds_of, sliced, spans
+from ovenbird.llm.batches import map_slices, text_function
 from ovenbird.llm.texts import whole_text
-from ovenbird.operators.walks import map_batches, ship_with_tasks
 
 # The roles, each with the names that stand for it in speaker markers.
 ROLE_NAMES = {
@@ -71,7 +70,8 @@ def fit_transcript_model(labelled: DataFrame, smoothing: float = 0.1) -> Transcr
     """
     rows = labelled.where(F.isnotnull("openings")).select(whole_text("transcript").alias("transcript"), "openings")
     counts = np.full((_STATES + 1, _STATES + _FEATURE_STARTS[-1]), float(smoothing))
-    for cell, count in map_batches(rows, _count, "cell long, count long").groupBy("cell").sum("count").collect():
+    partial_counts = map_slices(rows, "transcript", _count, "cell long, count long")
+    for cell, count in partial_counts.groupBy("cell").sum("count").collect():
         counts.flat[cell] += count
     transitions, emissions = counts[:, :_STATES], counts[:_STATES, _STATES:]
     for role in range(len(ROLES)):
@@ -92,15 +92,12 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
     transcript has no turns. Rows are parsed on their own, so they need no id and may repeat. Of equally likely states
     the first in ``ROLES`` wins.
     """
-    ship_with_tasks()
-    chat_type = StructType.fromDDL(CHAT)
-    arrow_type = to_arrow_type(chat_type)
+    arrow_type = to_arrow_type(StructType.fromDDL(CHAT))
 
-    @F.arrow_udf(chat_type)
-    def parse_chat(texts: pa.Array) -> pa.Array:
-        parts = ([_render(_turns(model, text)) for text in texts[span].to_pylist()] for span in spans(bounds_of(texts)))
-        return pa.concat_arrays([pa.array(chats, arrow_type) for chats in parts])
+    def parse(texts: pa.Array) -> pa.Array:
+        return pa.array([_render(_turns(model, text)) for text in texts.to_pylist()], arrow_type)
 
+    parse_chat = text_function(transcripts.sparkSession, parse, CHAT)
     return transcripts.withColumn("chat", parse_chat(whole_text("transcript")))
 
 
@@ -152,7 +149,7 @@ def _lines(transcript: str) -> list[str]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     counts = np.zeros((_STATES + 1, _STATES + _FEATURE_STARTS[-1]), np.int64)
-    for row in (row for batch in sliced(batches, "transcript") for row in batch.to_pylist()):
+    for row in (row for batch in batches for row in batch.to_pylist()):
         opened = {opening["line"]: opening["role"] for opening in row["openings"] if opening}
         before, role = _STATES, None
         for number, features in zip(*_observe(_lines(row["transcript"]))):

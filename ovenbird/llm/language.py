@@ -16,9 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ovenbird.llm.batches import bounds_of, bytes_of, per_worker, sliced, spans
+from ovenbird.llm.batches import bounds_of, bytes_of, map_slices, per_worker, text_function
 from ovenbird.llm.texts import identified_texts, whole_text
-from ovenbird.operators.walks import map_batches
 from ovenbird.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -54,7 +53,7 @@ def fit_language_filters(
     if not 6 <= slot_bits <= _PROBE_BITS:
         raise ValueError(f"slot_bits must be from 6 to {_PROBE_BITS}")
     rows = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), whole_text().alias("text"))
-    partial_counts = map_batches(rows, _count_grams, "lang string, gram long, uses long")
+    partial_counts = map_slices(rows, "text", _count_grams, "lang string, gram long, uses long")
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("uses").alias("uses")))
     totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))
     ranked = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
@@ -110,12 +109,7 @@ def _slice_bits(languages: list[str], planes: np.ndarray) -> LanguageFilters:
 
 def _guess(spark: SparkSession, filters: LanguageFilters, text: Column) -> Column:
     shared = per_worker(spark, lambda: filters)
-
-    @F.arrow_udf("lang_pred string, score double")
-    def guess_language(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_decide(shared(), texts[span]) for span in spans(bounds_of(texts))])
-
-    return guess_language(text)
+    return text_function(spark, lambda texts: _decide(shared(), texts), "lang_pred string, score double")(text)
 
 
 def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -142,7 +136,7 @@ def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in sliced(batches, "text"):
+    for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             words, uses = pc.ascii_split_whitespace(texts).flatten().value_counts().flatten()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ovenbird.llm.batches import bounds_of, cut_bytes, per_worker, sliced, spans
+from ovenbird.llm.batches import bounds_of, cut_bytes, map_slices, per_worker, spans
 from ovenbird.llm.pfor import ShardReader, ShardWriter
 from ovenbird.llm.segments import SegmentEncoder, enclose
 from ovenbird.llm.task_files import new_folder, open_file, publish_file
@@ -32,6 +32,8 @@ from ovenbird.sources.scratch import materialize
 # A shard is closed once it holds this many ids. Documents are never divided between shards.
 SHARD_IDS = 1 << 26
 
+_SHARDS = "name string, first_doc_id long, last_doc_id long, n_tokens long"
+
 # A customary pre-tokeniser that keeps only words, digits and runs of signs, and the normalisers that go with it.
 _WORD_SPLITTER = {
     "type": "Split",
@@ -93,8 +95,7 @@ def _write(
         raise ValueError("percentile must be above 0 and at most 100")
     folder = new_folder(rows.sparkSession, folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        parts = sliced(batches, column)
+    def write(parts: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for number, first in enumerate(parts):
             name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}.pfor"
             with publish_file(f"{folder}/{name}") as stream:
@@ -108,7 +109,7 @@ def _write(
             yield [name], first["doc_id"][:1], part["doc_id"][-1:], [shard.size]
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", column)
-    shards = materialize(map_batches(ordered, write, "name string, first_doc_id long, last_doc_id long, n_tokens long"))
+    shards = materialize(map_slices(ordered, column, write, _SHARDS))
     running(shards, [], ["name"], start=total("n_tokens").before()).write.parquet(f"{folder}/manifest")
 
 
