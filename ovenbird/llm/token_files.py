@@ -70,19 +70,27 @@ def write_token_files(encoded: DataFrame, folder: str, percentile: float = 90) -
     _write(rows, "ids", lambda lists: lists, folder, percentile)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``packed_ids``, as little-endian uint32."""
+def read_token_files(
+    spark: SparkSession, folder: str, first_doc_id: int = -(2**63), last_doc_id: int = 2**63 - 1
+) -> DataFrame:
+    """Each document's ``doc_id``, ``start`` in the stream, ``n_tokens`` and ``packed_ids``, as little-endian uint32.
+
+    Given a range of documents, both ends included, only their shards are opened and only their blocks are read.
+    """
     folder = files.qualified(spark, folder)
-    manifest = spark.read.parquet(f"{folder}/manifest")
+    overlaps = (F.col("last_doc_id") >= first_doc_id) & (F.col("first_doc_id") <= last_doc_id)
+    manifest = spark.read.parquet(f"{folder}/manifest").where(overlaps)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(f"{folder}/{entry['name']}") as file:
                 shard = ShardReader(file)
-                for span in spans(shard.bounds):
-                    bounds = shard.bounds[span.start : span.stop + 1]
+                low, high = shard.doc_ids.searchsorted(first_doc_id), shard.doc_ids.searchsorted(last_doc_id, "right")
+                doc_ids, wanted = shard.doc_ids[low:high], shard.bounds[low : high + 1]
+                for span in spans(wanted):
+                    bounds = wanted[span.start : span.stop + 1]
                     packed = cut_bytes(shard.ids(bounds[0], bounds[-1]).astype("<u4"), 4 * (bounds - bounds[0]))
-                    yield shard.doc_ids[span], entry["start"] + bounds[:-1], np.diff(bounds), packed
+                    yield doc_ids[span], entry["start"] + bounds[:-1], np.diff(bounds), packed
 
     one_each = manifest.repartitionByRange(max(manifest.count(), 1), "name")
     return map_batches(one_each, read, "doc_id long, start long, n_tokens long, packed_ids binary")

@@ -71,7 +71,7 @@ def test_a_failed_attempt_publishes_nothing_and_the_next_one_does(tmp_path):
     assert target.read_bytes() == b"whole"
 
 
-def test_many_shards_form_one_stream(spark, tmp_path, monkeypatch, settings):
+def test_many_shards_form_one_stream_of_which_any_range_can_be_read(spark, tmp_path, monkeypatch, settings):
     monkeypatch.setattr(token_files, "SHARD_IDS", 4000)
     monkeypatch.setattr(batches, "SLICE_SIZE", 500)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
@@ -81,6 +81,12 @@ def test_many_shards_form_one_stream(spark, tmp_path, monkeypatch, settings):
     assert len(list(tmp_path.glob("ids/*.pfor"))) > 5
     assert rows_of(token_files.read_token_files(spark, f"{tmp_path}/ids")) == stream_of(encoded)
 
+    # Made-up damage to the last shard, which a range before it must never open.
+    max(tmp_path.glob("ids/*.pfor")).write_bytes(b"")
+    for first, last in [(-20, 60), (7, 7), (8, 7), (-99, -51)]:
+        in_range = [row for row in stream_of(encoded) if first <= row[0] <= last]
+        assert rows_of(token_files.read_token_files(spark, f"{tmp_path}/ids", first, last)) == in_range
+
 
 @pytest.mark.side_by_side
 def test_sample_corpus(spark, sample_dir, sample_documents):
