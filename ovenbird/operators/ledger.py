@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ovenbird.functions.dates import Moment, moment_literal, month_of
 from ovenbird.functions.numbers import sum_where
 from ovenbird.operators.changes import with_new_ids
+from ovenbird.operators.grouping import spread
 from ovenbird.operators.inventory import ingredient_columns, stock_on_hand, with_balance
 from ovenbird.operators.joins import lookup
 from ovenbird.operators.running import running, total
@@ -130,9 +131,8 @@ def outliers(ledger: DataFrame, factor: int = 20, min_entries: int = 5) -> DataF
 def _side_by_side(expected: DataFrame, issued: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sums of both frames' other columns per key, 0 where a side has nothing, in a single shuffle."""
     both = expected.unionByName(issued, allowMissingColumns=True)
-    return both.groupBy(*keys).agg(
-        *(F.zeroifnull(F.sum(name)).alias(name) for name in both.columns if name not in keys)
-    )
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in both.columns if name not in keys]
+    return spread(both, keys).groupBy(*keys).agg(*sums)
 
 
 def reconcile_order_issues(orders: DataFrame, stored_lines: DataFrame, ledger: DataFrame) -> DataFrame:
