@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import month_of
 from ovenbird.functions.text import list_items
+from ovenbird.operators.grouping import spread
 from ovenbird.operators.joins import lookup
 from ovenbird.sources.scratch import materialize
 
@@ -18,17 +19,21 @@ PERCENTILE_ACCURACY = 10_000
 YEAR_OF_WEEKS = 364
 
 
-def sales_cube(lines: DataFrame) -> DataFrame:
+def sales_cube(lines: DataFrame, line_count: int | None = None) -> DataFrame:
     """Sales, units and distinct orders by month, category and size, with every subtotal.
 
     ``level`` adds 4, 2 and 1 for month, category and size left out, which tells a subtotal from a null label.
+    ``line_count``, an upper bound on the number of lines, saves the pass that counts them to size the tasks.
 
     A distinct count over a cube would shuffle every line eight times. Instead, one of an order's cells is marked as
     opening each group that the order is in. Those marks add up, so the cube runs over the cell totals alone.
     """
     dimensions, levels = ["month", "pizza_category", "pizza_size"], range(8)
     sums = [F.sum(name).alias(name) for name in ("amount", "quantity_i")]
-    cells = lines.withColumn("month", month_of("order_date_std")).groupBy("order_id", *dimensions).agg(*sums)
+    line_count = lines.count() if line_count is None else line_count
+    cell = ["order_id", *dimensions]
+    narrow = lines.withColumn("month", month_of("order_date_std")).select(*cell, "amount", "quantity_i")
+    cells = spread(spread(narrow, cell, line_count).groupBy(cell).agg(*sums), ["order_id"], line_count)
 
     # Every subset of three dimensions is a prefix of one of their three rotations.
     opens = {}

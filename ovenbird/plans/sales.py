@@ -60,7 +60,8 @@ def merge_sales_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units and orders by month, category and size, with every subtotal."""
-    return report(sales_analysis.sales_cube(valid_lines(spark, data_dir)))
+    line_count = Snapshot.open(spark, data_dir)["ventas"].count()
+    return report(sales_analysis.sales_cube(valid_lines(spark, data_dir), line_count))
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
