@@ -1,7 +1,7 @@
 """Checks of the rules that files do not enforce: column constraints, logical keys, references and access."""
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,8 @@ from ovenbird.operators.joins import lookup
 from ovenbird.operators.orders import order_heads
 from ovenbird.operators.verdicts import of_kind
 from ovenbird.schemas import CONSTRAINTS, LEDGER, MAX_AMOUNT, PRIMARY_KEYS, TABLES
+from ovenbird.session import run_together
+from ovenbird.sources.scratch import materialize
 
 # The columns that should identify a row of each table, apart from its id.
 LOGICAL_KEYS = {
@@ -55,14 +57,19 @@ def repeated_keys(rows: DataFrame, table: str) -> DataFrame:
     parts = [trim_fold(name) if TABLES[table][name] == "string" else F.col(name) for name in LOGICAL_KEYS[table]]
     keyed = rows.select(F.col(PRIMARY_KEYS[table][0]).alias("id"), F.struct(*parts).alias("key"))
     groups = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
-    repeats = lookup(keyed, groups, "key", "inner").where("id > first_id")
+    repeats = lookup(keyed, materialize(groups), "key", "inner").where("id > first_id")
     return repeats.select(F.lit(table).alias("table_name"), "id", "first_id", "copies")
 
 
 def _with_lookalikes(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows whose hash of these columns is not unique. The rest need neither their text folded nor shuffled."""
+    """The rows whose hash of these columns is not unique. The rest need neither their text folded nor shuffled.
+
+    The repeated hashes are stored so that the planner sees how few they are. It would otherwise guess their size from
+    the table's, and shuffle every whole row to meet them.
+    """
     hashed = rows.withColumn("digest", F.xxhash64(*columns))
-    return lookup(hashed, hashed.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
+    repeated = materialize(hashed.groupBy("digest").count().where("count > 1").select("digest"))
+    return materialize(lookup(hashed, repeated, "digest", "left_semi").drop("digest"))
 
 
 def audit_duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -71,7 +78,8 @@ def audit_duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     keyed_rows["recetas"] = keyed_rows["recetas"].where("activa")
     keyed_rows["repartidores"] = keyed_rows["repartidores"].where(trim("correo") != "")
     keyed_rows[LEDGER] = _with_lookalikes(keyed_rows[LEDGER], "ingrediente_id", "cantidad", "fecha_movimiento")
-    return reduce(DataFrame.union, (repeated_keys(rows, name) for name, rows in keyed_rows.items()))
+    searches = {name: partial(repeated_keys, rows, name) for name, rows in keyed_rows.items()}
+    return reduce(DataFrame.union, run_together(keyed_rows[LEDGER].sparkSession, searches).values())
 
 
 def audit_references(tables: Mapping[str, DataFrame]) -> DataFrame:
