ingest_sales_exports: load exports without a scratch copy

Symptom: Loading a folder of exports went over the same lines again and again, 22,223,442 rows read for 2,899,154 lines.
Evidence: Every parsed line was stored, the copy was scanned three times for a few irregular lines and once more to write the table, and the folder was listed three times.
Fix: The header pass now notes in which files the order of lines matters; the others are parsed straight into the table, irregular lines are picked out once, and both passes share one listing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2094 -> 1188 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 8.72 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 10892 -> 5025 s, shuffle 9.48 -> 9.48 GB, spill 8.31 -> 8.32 GB, read 55.47 -> 51.16 GB, longest task 62 -> 70 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2008 -> 1108 s, shuffle 1.58 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 9.38 -> 8.69 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -56,8 +56,9 @@ def ingest_exports(spark: SparkSession, exports_dir: str, out_dir: str | None =
     into the same ``out_dir`` changes nothing, and is refused if any export has changed since.
     """
     listing = exports.listing_digest(spark, exports_dir)
-    described = exports.describe_exports(spark, exports_dir)
-    rows = exports.read_exports(spark, exports_dir, described)
+    lines = exports.text_lines(spark, exports_dir)
+    described = exports.describe_exports(spark, exports_dir, lines)
+    rows = exports.read_exports(spark, exports_dir, described, lines)
     nothing_yet = Snapshot(spark, files.qualified(spark, exports_dir))
     loaded = nothing_yet.publish(
         out_dir, "ingest_exports", {"ventas": replace(rows)}, lambda: {"files": listing}

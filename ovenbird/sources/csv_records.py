@@ -49,6 +49,16 @@ def is_well_formed(line: Column, separator: Column) -> Column:
     return ~line.contains('"') | (F.regexp_instr(_prepared(line, separator), pattern) > 0)
 
 
+def has_unbalanced_quote(line: Column) -> Column:
+    """Whether the line has an odd number of quotes, as the first and last line of a record of several lines do."""
+    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+
+def is_blank(line: Column) -> Column:
+    """Whether the line holds nothing but spaces and carriage returns."""
+    return F.ltrim(line, F.lit(" \r")) == ""
+
+
 def join_irregular_lines(lines: DataFrame) -> DataFrame:
     """Each ``record`` of a ``file`` that its irregular lines hold, without its ``header`` and blank lines.
 
@@ -57,7 +67,7 @@ def join_irregular_lines(lines: DataFrame) -> DataFrame:
     first and last such line is taken in order by one task, so a file whose lines are all too wide stays spread out.
     """
     place = F.struct("block", "number")
-    unbalanced = F.when(F.regexp_count("line", F.lit('"')) % 2 == 1, place)
+    unbalanced = F.when(has_unbalanced_quote(F.col("line")), place)
     marks = lines.groupBy("file").agg(
         F.min(F.when(F.col("line") == F.col("header"), place)).alias("header_at"),
         F.min(unbalanced).alias("first_opening"),
@@ -68,7 +78,7 @@ def join_irregular_lines(lines: DataFrame) -> DataFrame:
     ordered = body.where(may_join).repartition("file").sortWithinPartitions("file", "block", "number")
     steps = ordered.select("file", "separator", "width", "line")
     joined = walk_partitions(steps, _records, "file string, record string")
-    return joined.union(body.where(~may_join).select("file", "line")).where(F.btrim("record", F.lit(" \r")) != "")
+    return joined.union(body.where(~may_join).select("file", "line")).where(~is_blank(F.col("record")))
 
 
 def _records(lines: Iterator[tuple]) -> Iterator[tuple]:

@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ovenbird import schemas
-from ovenbird.functions.text import trim
+from ovenbird.functions.text import WHITE_SPACE, trim
 from ovenbird.operators.joins import lookup
 from ovenbird.sources import files
-from ovenbird.sources.csv_records import field_value, is_well_formed, join_irregular_lines, raw_fields
+from ovenbird.sources.csv_records import (
+    field_value,
+    has_unbalanced_quote,
+    is_blank,
+    is_well_formed,
+    join_irregular_lines,
+    raw_fields,
+)
 from ovenbird.sources.scratch import materialize
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -39,23 +46,51 @@ def read_sales_csv(
 
     The text is read once and the result stored. To store other ``columns`` instead, let ``derive`` add them.
     """
-    header = _opening_lines(spark, path).limit(1).selectExpr("coalesce(max(line), '') AS header")
+    lines = text_lines(spark, path)
+    header = _opening_lines(lines).where("opening IS NOT NULL").limit(1).selectExpr("coalesce(max(line), '') AS header")
     layout = header.withColumns(_layout(F.lit(separator) if separator else detect_separator(F.col("header")))).first()
     constants = {name: F.lit(value) for name, value in layout.asDict().items()}
-    return _read(spark, path, lambda rows: rows.withColumns(constants), derive, columns).drop("file")
+    return _read(lines, lambda rows: rows.withColumns(constants), derive, columns).drop("file")
 
 
-def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per ``file`` under ``folder``, with its ``header``, its layout and its export's name, ``archivo``."""
-    headers = _opening_lines(spark, folder).groupBy("file").agg(F.min_by("line", "number").alias("header"))
-    columns = {**_layout(detect_separator(F.col("header"))), "archivo": _export_name(spark, folder)}
-    return materialize(headers.withColumns(columns))
+def describe_exports(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
+    """One row per ``file`` under ``folder``, with its ``header``, its layout and its export's name, ``archivo``.
+
+    ``order_matters`` is false where each line can be read without regard to the others, because no quote is
+    unbalanced and no later line equals the header. ``lines``, the folder's :func:`text_lines`, saves listing it again.
+    """
+    lines = text_lines(spark, folder) if lines is None else lines
+    line, header = F.col("line"), F.col("header")
+    headers = _opening_lines(lines).groupBy("file").agg(
+        F.min_by("line", "opening").alias("header"),
+        F.bool_or(has_unbalanced_quote(line)).alias("unbalanced"),
+        F.count_if(_looks_like_header(line)).alias("lookalikes"),
+    )
+    # The header is known only after the scan. If it is the one line that looks like a header, no other can equal it.
+    header_is_unique = _looks_like_header(header) & (F.col("lookalikes") == 1)
+    columns = {
+        **_layout(detect_separator(header)),
+        "archivo": _export_name(spark, folder),
+        "order_matters": F.col("unbalanced") | ~header_is_unique,
+    }
+    return materialize(headers.where(F.isnotnull(header)).withColumns(columns).drop("unbalanced", "lookalikes"))
 
 
-def read_exports(spark: SparkSession, folder: str, described: DataFrame) -> DataFrame:
-    """The rows of all files that :func:`describe_exports` found, each with its export's name, in a single scan."""
-    rows = _read(spark, folder, lambda lines: lookup(lines, described.drop("archivo"), "file", "inner"))
-    return rows.withColumn("archivo", _export_name(spark, folder)).drop("file")
+def read_exports(spark: SparkSession, folder: str, described: DataFrame, lines: DataFrame | None = None) -> DataFrame:
+    """The rows of all files that :func:`describe_exports` found, each with its export's name.
+
+    Files in which the order of lines matters are stored first, to set their irregular lines apart. The others are
+    parsed straight from the text whenever the result is used. ``lines`` saves listing the folder again.
+    """
+    lines = text_lines(spark, folder) if lines is None else lines
+    line, columns = F.col("line"), [*schemas.EXPORT_COLUMNS, "archivo"]
+    # Stored apart, so that the planner knows when one kind of file is rare and does not shuffle all lines to meet it.
+    ordered, unordered = (materialize(described.where(kind)) for kind in ("order_matters", "NOT order_matters"))
+    # Under a header of one column, a blank line is a record of the right width.
+    is_record = (line != F.col("header")) & (~is_blank(line) | (F.col("width") == 1))
+    direct = _parsed(lookup(lines, unordered, "file", "inner").where(is_record))
+    stored = _read(lines, lambda rows: lookup(rows, ordered, "file", "inner"), columns=columns)
+    return direct.select(columns).union(stored.select(columns))
 
 
 def listing_digest(spark: SparkSession, folder: str) -> int:
@@ -64,7 +99,8 @@ def listing_digest(spark: SparkSession, folder: str) -> int:
     return listed.agg(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
+def text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` of the files that lie under ``path`` now, with its ``file`` and the start of its ``block``."""
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "value AS line", "_metadata.file_path AS file", "_metadata.file_block_start AS block"
     )
@@ -75,8 +111,15 @@ def _numbered(lines: DataFrame) -> DataFrame:
     return lines.withColumn("number", F.monotonically_increasing_id())
 
 
-def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
-    return _numbered(_lines(spark, path).where((F.col("block") == 0) & (trim("line") != "")))
+def _opening_lines(lines: DataFrame) -> DataFrame:
+    """The lines, numbered in ``opening`` where they could be their file's header. The lowest number is the header."""
+    may_open = (F.col("block") == 0) & (F.ltrim("line", F.lit(WHITE_SPACE)) != "")
+    return _numbered(lines).withColumn("opening", F.when(may_open, F.col("number")))
+
+
+def _looks_like_header(line: Column) -> Column:
+    """Whether the line names the one column without which an export has no valid sale."""
+    return line.contains("order_date")
 
 
 def _layout(separator: Column) -> dict[str, Column]:
@@ -86,27 +129,31 @@ def _layout(separator: Column) -> dict[str, Column]:
     return {"separator": separator, "width": F.size(names), "places": places.cast("array<int>")}
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Add ``fields`` and the export columns to lines that come with their file's layout."""
+    values = {
+        name: field_value(F.get("fields", F.col("places")[place])) for place, name in enumerate(schemas.EXPORT_COLUMNS)
+    }
+    return lines.withColumn("fields", raw_fields(F.col("line"), F.col("separator"))).withColumns(values)
+
+
 def _read(
-    spark: SparkSession,
-    path: str,
+    text: DataFrame,
     with_layout: AddColumns,
     derive: AddColumns | None = None,
     columns: Sequence[str] = schemas.EXPORT_COLUMNS,
 ) -> DataFrame:
     line, separator = F.col("line"), F.col("separator")
-    values = [
-        field_value(F.get("fields", F.col("places")[place])).alias(name)
-        for place, name in enumerate(schemas.EXPORT_COLUMNS)
-    ]
 
     def stored(rows: DataFrame, irregular: Column) -> DataFrame:
-        split = with_layout(rows).withColumn("fields", raw_fields(line, separator))
-        parsed = split.select("file", *values, irregular.alias("irregular"))
+        parsed = _parsed(with_layout(rows)).withColumn("irregular", irregular)
         return materialize((derive(parsed) if derive else parsed).select("file", *columns, "irregular"))
 
     is_regular = (F.size("fields") == F.col("width")) & is_well_formed(line, separator) & (line != F.col("header"))
-    lines = stored(_numbered(_lines(spark, path)), F.when(~is_regular, F.struct("block", "number", "line")))
-    records = join_irregular_lines(with_layout(lines.select("file", "irregular.*").where("line IS NOT NULL")))
+    lines = stored(_numbered(text), F.when(~is_regular, F.struct("block", "number", "line")))
+    # Joining goes over the irregular lines three times, so they are picked out from among all lines only once.
+    irregular_lines = materialize(lines.select("file", "irregular.*").where("line IS NOT NULL"))
+    records = join_irregular_lines(with_layout(irregular_lines))
     joined = stored(records.withColumnRenamed("record", "line"), F.lit(True))
     return lines.where("irregular IS NULL").drop("irregular").union(joined.drop("irregular"))
 
