sales_etl: stop rescanning the lines for each KPI

Symptom: The sales job read 25,691,602 rows for an export of 2,899,154 lines.
Evidence: The row counts and each of the five KPIs scanned all stored lines, and the search for the header read 2,137,551 lines to find one.
Fix: One pass sums the lines per category, name, size and hour, and the row counts and those four KPIs are finished from its small result; the header search stops at the first line it finds.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1016 -> 1052 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 5.01 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 4489 -> 4458 s, shuffle 1.61 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 50.07 -> 29.41 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 872 -> 1018 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 7.84 -> 4.99 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -88,9 +88,31 @@ KPIS = {
 }
 
 
-def all_kpis(lines: DataFrame) -> dict[str, DataFrame]:
-    """The five KPI tables of these valid lines, by name."""
-    return {name: kpi.compute(lines) for name, kpi in KPIS.items()}
+def label_totals(sales: DataFrame) -> DataFrame:
+    """The exact sums and number of cleaned ``lines`` per label of each KPI that counts no orders, in one pass.
+
+    ``grouped_by`` names a row's label column. In each grouping, the lines that are not ``valid`` form a single row.
+    """
+    labels = [kpi.label for kpi in KPIS.values() if not kpi.counts_orders]
+    labelled = sales.withColumns({label: F.when(F.col("valid"), F.col(label)) for label in labels})
+    return labelled.groupingSets([["valid", label] for label in labels], "valid", *labels).agg(
+        F.coalesce(*(F.when(F.grouping(label) == 0, label) for label in labels)).alias("grouped_by"),
+        F.sum("amount").alias("amount"),
+        F.sum("quantity_i").alias("quantity_i"),
+        F.count("*").alias("lines"),
+    )
+
+
+def all_kpis(lines: DataFrame, totals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five KPI tables of these valid lines, by name.
+
+    Given ``totals``, the valid rows of :func:`label_totals`, only the KPI that counts orders goes over the lines.
+    """
+
+    def source(kpi: Kpi) -> DataFrame:
+        return lines if totals is None or kpi.counts_orders else totals.where(F.col("grouped_by") == kpi.label)
+
+    return {name: kpi.compute(source(kpi)) for name, kpi in KPIS.items()}
 
 
 def stack_kpis(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import at_time, export_date, export_time, hour_on
 from ovenbird.functions.evaluation import computed_once
-from ovenbird.functions.numbers import to_number, to_truncated_int
+from ovenbird.functions.numbers import sum_where, to_number, to_truncated_int
 from ovenbird.functions.text import non_empty
 from ovenbird.schemas import EXPORT_COLUMNS
 
@@ -52,9 +52,14 @@ def valid_sales(sales: DataFrame) -> DataFrame:
     return sales.where("valid")
 
 
-def row_quality_counts(sales: DataFrame) -> DataFrame:
-    """One row with the number of cleaned lines and of valid ones."""
-    return sales.agg(F.count("*").alias("total_rows"), F.count_if("valid").alias("valid_rows"))
+def row_quality_counts(sales: DataFrame, weight: str | None = None) -> DataFrame:
+    """One row with the number of cleaned lines and of valid ones.
+
+    Where a row of ``sales`` stands for several lines, ``weight`` names the column that says how many.
+    """
+    lines = F.col(weight) if weight else F.lit(1)
+    total, valid = F.zeroifnull(F.sum(lines)), sum_where(F.col("valid"), lines)
+    return sales.agg(total.alias("total_rows"), valid.alias("valid_rows"))
 
 
 def merge_corrections(export: DataFrame) -> tuple[DataFrame, DataFrame]:

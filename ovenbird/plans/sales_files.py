@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ovenbird.operators import kpis, sales
 from ovenbird.plans.common import report
 from ovenbird.sources import exports, files, kpi_folders
+from ovenbird.sources.scratch import materialize
 from ovenbird.sources.snapshots import Snapshot, replace
 
 log = logging.getLogger(__name__)
@@ -34,9 +35,11 @@ def run_sales_etl(spark: SparkSession, data_path: str, out_dir: str, month_first
     """
     clean = partial(sales.clean_sales, month_first=month_first)
     lines = exports.read_sales_csv(spark, data_path, derive=clean, columns=KPI_INPUTS)
-    counts = sales.row_quality_counts(lines).first()
+    totals = materialize(kpis.label_totals(lines))
+    # Each grouping covers all lines, and that by hour has at most 25 rows.
+    counts = sales.row_quality_counts(totals.where("grouped_by = 'order_hour'"), weight="lines").first()
     log.info("%s: total_rows=%d valid_rows=%d", data_path, counts.total_rows, counts.valid_rows)
-    tables = kpis.all_kpis(sales.valid_sales(lines))
+    tables = kpis.all_kpis(sales.valid_sales(lines), sales.valid_sales(totals))
     if not counts.valid_rows:
         kpi_folders.mark_empty(spark, out_dir)
         return report(kpis.stack_kpis(tables))

@@ -47,7 +47,9 @@ def read_sales_csv(
     The text is read once and the result stored. To store other ``columns`` instead, let ``derive`` add them.
     """
     lines = text_lines(spark, path)
-    header = _opening_lines(lines).where("opening IS NOT NULL").limit(1).selectExpr("coalesce(max(line), '') AS header")
+    # Taking the first row stops the scan at the header. The empty one is reached only if the export has none.
+    opening = _opening_lines(lines).where("opening IS NOT NULL").selectExpr("line AS header")
+    header = opening.union(spark.sql("SELECT ''"))
     layout = header.withColumns(_layout(F.lit(separator) if separator else detect_separator(F.col("header")))).first()
     constants = {name: F.lit(value) for name, value in layout.asDict().items()}
     return _read(lines, lambda rows: rows.withColumns(constants), derive, columns).drop("file")

@@ -1,12 +1,13 @@
 """How often the CSV jobs go over their lines. All exports, and the damage done to them, are made up for the tests."""
 
+import logging
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from ovenbird.plans import sales_files
-from ovenbird.sources import exports
+from ovenbird.sources import exports, kpi_folders
 from ovenbird.sources.scratch import materialize
 from ovenbird.sources.snapshots import Snapshot
 from tests.support.compare import rows_of
@@ -86,3 +87,54 @@ def test_rows_equal_those_of_minding_the_order_in_every_file(spark, settings, tm
     assert set(rows_of(described, "order_matters")) == {(False,), (True,)}
     in_order = exports.read_exports(spark, folder, described.withColumn("order_matters", F.lit(True)))
     assert rows_of(exports.read_exports(spark, folder, described)) == rows_of(in_order)
+
+
+def test_one_task_finds_the_header_of_an_export_of_many_blocks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "64"})
+    context, folder = spark.sparkContext, export_folder(tmp_path, sales=["", HEADER, *SALES])
+    context.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        lines = exports.read_sales_csv(spark, folder)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.count() == len(SALES)
+    tracker = context.statusTracker()
+    header_job = tracker.getJobInfo(min(tracker.getJobIdsForGroup(folder)))
+    assert [tracker.getStageInfo(stage).numTasks for stage in header_job.stageIds] == [1]
+
+
+def test_only_the_daily_kpis_go_over_the_lines_again(spark, tmp_path, monkeypatch):
+    scanned = {}
+
+    def recording(_, tables, out_dir):
+        scanned.update({name: spark.read.parquet(*table.inputFiles()).count() for name, table in tables.items()})
+
+    monkeypatch.setattr(kpi_folders, "write_kpis", recording)
+    sales_files.run_sales_etl(spark, export_folder(tmp_path, sales=[HEADER, *SALES]), str(tmp_path / "out"))
+    assert [name for name, rows in scanned.items() if rows >= len(SALES)] == ["daily_kpis"]
+
+
+def test_kpis_keep_null_labels_and_repeats_and_are_rounded_once(spark, tmp_path, caplog):
+    lines = [
+        f"{HEADER},quantity,pizza_name,pizza_category,pizza_size",
+        *["1,2025-01-01,0.002,1,A,Classic,M"] * 2,
+        "1,2025-01-01,0.001,2,B,Classic,",
+        ',2025-01-01,-3,,,"",M',
+        "2,soon,100,1,A,Classic,M",
+        "3,2025-01-01,,1,Unpriced,Unpriced,L",
+        ",,,,,,",
+    ]
+    with caplog.at_level(logging.INFO, "ovenbird"):
+        report = sales_files.run_sales_etl(spark, export_folder(tmp_path, sales=lines), str(tmp_path / "out"))
+    assert "total_rows=7 valid_rows=4" in caplog.text
+    assert rows_of(report, "kpi", "label", "sales", "qty", "orders") == [
+        ("daily_kpis", "2025-01-01", -3, 4, 1),
+        ("hourly_sales", "0", -3, 4, None),
+        ("sales_by_category", None, -3, None, None),
+        ("sales_by_category", "Classic", 0.01, 4, None),
+        ("sales_by_size", None, 0, 2, None),
+        ("sales_by_size", "M", -3, 2, None),
+        ("top_pizzas", None, -3, None, None),
+        ("top_pizzas", "A", 0, 2, None),
+        ("top_pizzas", "B", 0, 2, None),
+    ]
