sales_cube: shuffle the lines once instead of twice

Symptom: The cube shuffled 118 MB for a table of 0.05 GB.
Evidence: A first shuffle by order and cell cost 59 MB and only took 2,873,169 lines down to 2,616,580, which were then shuffled again by order.
Fix: The lines go straight to one shuffle by order and its sorts carry narrower rows; lines without an order are spread by their own id, and very large orders, found by the counting pass, are summed per cell first in a scan of their own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 559 -> 469 s, shuffle 1.33 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.37 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 386 -> 319 MB; at 6 GB of input CPU 2293 -> 1849 s, shuffle 9.05 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 2.14 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 553 -> 480 s, shuffle 1.33 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.37 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 386 -> 319 MB.

@@ -3,10 +3,17 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
 
+# A key is hot if its rows alone fill more than this share of a task.
+HOT_SHARE = 0.1
+
+# The size of the sketch that finds hot keys. Its counts are off by at most about one in 4,000 of all rows.
+TRACKED_KEYS = 10_000
+
 
 def spread(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
     """The rows, partitioned by ``keys`` into tasks of about ``ROWS_PER_TASK``, for an aggregate or window to follow.
@@ -17,3 +24,13 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int | None = None) -> Da
     """
     tasks = math.ceil((rows.count() if count is None else count) / ROWS_PER_TASK)
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def count_and_hot_keys(rows: DataFrame, key: Column) -> tuple[int, list]:
+    """The number of rows and, from the same pass, the hot values of ``key``.
+
+    The values come from a sketch of fixed size, so they may steer a plan but must not decide a result.
+    """
+    frequent = F.call_function("approx_top_k", key, F.lit(TRACKED_KEYS), F.lit(TRACKED_KEYS))
+    hot = F.filter(frequent, lambda entry: entry["count"] > HOT_SHARE * ROWS_PER_TASK)
+    return tuple(rows.agg(F.count("*"), hot["item"]).first())

@@ -1,11 +1,13 @@
 """Deeper cuts of the valid sales lines: subtotals, trends, toppings and mergeable estimates."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ovenbird.functions.dates import month_of
-from ovenbird.functions.text import list_items
-from ovenbird.operators.grouping import spread
+from ovenbird.functions.text import list_items, non_empty
+from ovenbird.operators.grouping import count_and_hot_keys, spread
 from ovenbird.operators.joins import lookup
 from ovenbird.sources.scratch import materialize
 
@@ -19,36 +21,51 @@ PERCENTILE_ACCURACY = 10_000
 YEAR_OF_WEEKS = 364
 
 
-def sales_cube(lines: DataFrame, line_count: int | None = None) -> DataFrame:
+def order_key() -> Column:
+    """A key, never null, that brings an order's lines together and keeps lines without an order apart."""
+    return F.coalesce(non_empty("order_id"), F.col("order_details_id"), F.lit(""))
+
+
+def sales_cube(lines: DataFrame, line_count: int | None = None, large_orders: Sequence[str] | None = None) -> DataFrame:
     """Sales, units and distinct orders by month, category and size, with every subtotal.
 
     ``level`` adds 4, 2 and 1 for month, category and size left out, which tells a subtotal from a null label.
-    ``line_count``, an upper bound on the number of lines, saves the pass that counts them to size the tasks.
+    ``line_count``, an upper bound on the number of lines, and ``large_orders``, the hot values of :func:`order_key`,
+    together save the pass that sizes the tasks. Neither changes the result.
 
-    A distinct count over a cube would shuffle every line eight times. Instead, one of an order's cells is marked as
-    opening each group that the order is in. Those marks add up, so the cube runs over the cell totals alone.
+    A distinct count over a cube would shuffle every line eight times. Instead, the lines are shuffled once, by order,
+    and one of them is marked as opening each group that the order is in. Those marks add up, so the cube runs over the
+    cell totals alone. Large orders are summed per cell first, in a scan of their own, so that they swamp no task.
     """
     dimensions, levels = ["month", "pizza_category", "pizza_size"], range(8)
     sums = [F.sum(name).alias(name) for name in ("amount", "quantity_i")]
-    line_count = lines.count() if line_count is None else line_count
-    cell = ["order_id", *dimensions]
-    narrow = lines.withColumn("month", month_of("order_date_std")).select(*cell, "amount", "quantity_i")
-    cells = spread(spread(narrow, cell, line_count).groupBy(cell).agg(*sums), ["order_id"], line_count)
-
-    # Every subset of three dimensions is a prefix of one of their three rotations.
+    if line_count is None or large_orders is None:
+        line_count, large_orders = count_and_hot_keys(lines, order_key())
+    cell = ["order_id", "has_order", *dimensions]
+    keys = {"order_id": order_key(), "has_order": F.isnotnull("order_id"), "month": month_of("order_date_std")}
+    narrow = lines.withColumns(keys).select(*cell, "amount", "quantity_i")
+    if large_orders:
+        is_large = F.col("order_id").isin(*large_orders)
+        narrow = narrow.where(~is_large).union(narrow.where(is_large).groupBy(cell).agg(*sums))
+    marked = spread(narrow, ["order_id"], line_count)
+
+    # Every subset of three dimensions is a prefix of one of their three rotations. Each sort hands the next only one
+    # number per line: the length of the shortest prefix in which the line differs from the one before it.
     opens = {}
     for turn in range(3):
         rotated = dimensions[turn:] + dimensions[:turn]
-        in_order = Window.partitionBy("order_id").orderBy(*rotated)
-        level, differs = 7, F.row_number().over(in_order) == 1
-        opens.setdefault(level, differs)
-        for name in rotated:
+        in_order = Window.partitionBy("order_id", "has_order").orderBy(*rotated)
+        level, new_from = 7, F.when(F.row_number().over(in_order) == 1, 0)
+        opens.setdefault(level, F.col(f"new_from_{turn}") == 0)
+        for length, name in enumerate(rotated, 1):
             level -= 4 >> dimensions.index(name)
-            differs |= ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
-            opens.setdefault(level, differs)
+            if level not in opens:
+                new_from = new_from.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), length)
+                opens[level] = F.col(f"new_from_{turn}") <= length
+        marked = marked.withColumn(f"new_from_{turn}", new_from)
 
-    marked = cells.withColumns(
-        {f"opens_{level}": (F.isnotnull("order_id") & opens[level]).cast("int") for level in levels}
+    marked = marked.withColumns(
+        {f"opens_{level}": F.when(F.col("has_order") & opens[level], 1).otherwise(0) for level in levels}
     )
     sums += [F.sum(f"opens_{level}").alias(f"opens_{level}") for level in levels]
     cube = marked.groupBy(dimensions).agg(*sums).cube(dimensions).agg(F.grouping_id().cast("int").alias("level"), *sums)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenbird.operators import baskets, kpis, sales, sales_analysis
+from ovenbird.operators import baskets, grouping, kpis, sales, sales_analysis
 from ovenbird.plans.common import cleaned_lines, report, valid_lines
 from ovenbird.sources.snapshots import Snapshot, append, replace
 
@@ -60,8 +60,9 @@ def merge_sales_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units and orders by month, category and size, with every subtotal."""
-    line_count = Snapshot.open(spark, data_dir)["ventas"].count()
-    return report(sales_analysis.sales_cube(valid_lines(spark, data_dir), line_count))
+    export = Snapshot.open(spark, data_dir)["ventas"]
+    line_count, large_orders = grouping.count_and_hot_keys(export, sales_analysis.order_key())
+    return report(sales_analysis.sales_cube(valid_lines(spark, data_dir), line_count, large_orders))
 
 
 def sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
